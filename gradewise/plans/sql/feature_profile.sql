@@ -4,7 +4,7 @@ WITH t AS (
   UNION ALL SELECT 'holdout_assays', fixed_acidity, volatile_acidity, citric_acid, residual_sugar, chlorides, free_sulfur_dioxide, total_sulfur_dioxide, density, ph, sulphates, alcohol FROM holdout_assays
   UNION ALL SELECT 'incoming_assays', fixed_acidity, volatile_acidity, citric_acid, residual_sugar, chlorides, free_sulfur_dioxide, total_sulfur_dioxide, density, ph, sulphates, alcohol FROM incoming_assays
 ), u AS (
-  UNPIVOT INCLUDE NULLS t ON fixed_acidity, volatile_acidity, citric_acid, residual_sugar, chlorides, free_sulfur_dioxide, total_sulfur_dioxide, density, ph, sulphates, alcohol INTO NAME feature VALUE v
+  FROM t UNPIVOT INCLUDE NULLS (v FOR feature IN (fixed_acidity, volatile_acidity, citric_acid, residual_sugar, chlorides, free_sulfur_dioxide, total_sulfur_dioxide, density, ph, sulphates, alcohol))
 )
 SELECT table_name, feature,
        CAST(count(*) AS BIGINT) AS n_rows,
