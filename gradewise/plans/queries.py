@@ -29,7 +29,7 @@ from gradewise.sources.export import read_predictions, write_predictions as expo
 from gradewise.sources.models import load_model as load_saved, save_model as save_to
 from gradewise.sources.storage import join_path, new_work_dir
 from gradewise.sources import delimited
-from gradewise.sources.tables import ASSAY_SCHEMA, HOLDOUT, INCOMING, LINES, TRAINING, read_table
+from gradewise.sources.tables import ASSAY_SCHEMA, HOLDOUT, INCOMING, LINES, TRAINING, read_table, with_prediction
 
 
 def _tables(spark: SparkSession, base_dir: str, names=(TRAINING, HOLDOUT, INCOMING)) -> dict[str, DataFrame]:
@@ -227,7 +227,7 @@ def write_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     # An older export of another shape already sits at the path and is replaced.
     export_predictions(read_table(spark, base_dir, HOLDOUT).select("assay_id"), path)
     export_predictions(export, path)
-    schema = ASSAY_SCHEMA.add("prediction", "double")
+    schema = with_prediction(ASSAY_SCHEMA)
     return read_predictions(spark, path, schema)
 
 

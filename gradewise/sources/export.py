@@ -37,9 +37,17 @@ def csv_write_options(sep: str = ",") -> dict[str, str]:
             "quoteAll": "false"}
 
 
+# On reading, an unquoted empty field is NULL and a quoted one (``""``) the
+# empty string.  The reader maps a field to NULL when it equals ``nullValue``,
+# and it sees both kinds of field as "" unless ``nullValue`` is a marker that
+# never occurs in text; the parser then returns that marker for unquoted
+# empty fields only.
+_NULL_MARKER = "\u0000"
+
+
 def csv_read_options(sep: str = ",") -> dict[str, str]:
     return {**_COMMON, "sep": sep, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-            "multiLine": "true", "mode": "FAILFAST", "emptyValue": ""}
+            "multiLine": "true", "mode": "FAILFAST", "emptyValue": "", "nullValue": _NULL_MARKER}
 
 
 def write_predictions(df: DataFrame, path: str, sep: str = ",") -> str:

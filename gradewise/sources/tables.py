@@ -48,3 +48,8 @@ ASSAY_SCHEMA = T.StructType([
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A Parquet table ``<base_dir>/<name>.parquet``."""
     return spark.read.parquet(table_path(base_dir, name))
+
+
+def with_prediction(schema: T.StructType) -> T.StructType:
+    """A copy of ``schema`` with a trailing ``prediction double`` field (the original is untouched)."""
+    return T.StructType([*schema.fields, T.StructField("prediction", T.DoubleType(), True)])
