@@ -22,10 +22,16 @@ from gradewise.functions.metrics import metrics_from_confusion, per_grade_counts
 
 def confusion_counts(scored: DataFrame, label: str = LABEL, prediction: str = "prediction",
                      keys: Sequence[str] = ()) -> DataFrame:
-    """``(keys..., quality, prediction, n_rows)`` over rows with both a label and a prediction."""
-    rows = scored.where(F.col(label).isNotNull() & F.col(prediction).isNotNull())
-    return (rows.groupBy(*keys, F.col(label).alias("quality"), F.col(prediction).cast("double").alias("prediction"))
-            .agg(F.count(F.lit(1)).alias("n_rows")))
+    """``(keys..., quality, prediction, n_rows)`` over rows with both a label and a prediction.
+
+    Rows are grouped first and the NULL label or prediction cells dropped
+    afterwards: a filter on the prediction placed before the grouping would
+    be pushed below the scoring projection and make Spark evaluate the model
+    twice per row.
+    """
+    counts = (scored.groupBy(*keys, F.col(label).alias("quality"), F.col(prediction).cast("double").alias("prediction"))
+              .agg(F.count(F.lit(1)).alias("n_rows")))
+    return counts.where(F.col("quality").isNotNull() & F.col("prediction").isNotNull())
 
 
 def accuracy(scored: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
@@ -109,30 +115,45 @@ def dataset_metrics(datasets: Mapping[str, DataFrame], label: str = LABEL,
 
     Each input holds scored rows with a ``prediction`` column that is NULL for
     rows that could not be scored.  Output columns: ``dataset, n_scored,
-    n_quarantined, n_rows, n_correct, accuracy, f1``.  All datasets are
-    counted in one job: the inputs are tagged, unioned and aggregated once.
+    n_quarantined, n_rows, n_correct, accuracy, f1``.  The inputs are tagged,
+    unioned and counted in one aggregation; every figure is then derived
+    from those few cells in a single chain, so each input is scanned and
+    scored exactly once.
     """
     spark = next(iter(datasets.values())).sparkSession
     tagged = None
     for name, df in datasets.items():
-        part = df.select(F.lit(name).alias("dataset"), F.col(label).alias("quality"),
-                         F.col(prediction).cast("double").alias("prediction"))
+        part = df.select(F.lit(name).alias("dataset"), F.col(label).cast("int").alias("y"),
+                         F.col(prediction).cast("int").alias("p"))
         tagged = part if tagged is None else tagged.unionByName(part)
-    cells = tagged.groupBy("dataset", "quality", "prediction").agg(F.count(F.lit(1)).alias("n_rows"))
-    counts = cells.groupBy("dataset").agg(
-        F.sum(F.when(F.col("prediction").isNotNull(), F.col("n_rows"))).alias("n_scored"),
-        F.sum(F.when(F.col("prediction").isNull(), F.col("n_rows"))).alias("n_quarantined"),
-    )
-    measured = metrics_from_confusion(cells, ["dataset"])
+    cells = tagged.groupBy("dataset", "y", "p").agg(F.count(F.lit(1)).alias("n"))
+    y, p, n = F.col("y"), F.col("p"), F.col("n")
+    zero = F.lit(0).cast("bigint")
+    measured = y.isNotNull() & p.isNotNull()
+    contrib = F.explode(F.array(
+        F.struct(y.alias("grade"), F.when(measured, n).otherwise(zero).alias("support"),
+                 F.when(measured & (y == p), n).otherwise(zero).alias("tp"), zero.alias("predicted"),
+                 F.when(p.isNotNull(), n).otherwise(zero).alias("scored"),
+                 F.when(p.isNull(), n).otherwise(zero).alias("quarantined")),
+        F.struct(p.alias("grade"), zero.alias("support"), zero.alias("tp"),
+                 F.when(measured, n).otherwise(zero).alias("predicted"), zero.alias("scored"),
+                 zero.alias("quarantined")),
+    )).alias("c")
+    per_grade = (cells.select("dataset", contrib).groupBy("dataset", F.col("c.grade").alias("grade"))
+                 .agg(*[F.sum(f"c.{k}").alias(k) for k in ("support", "tp", "predicted", "scored", "quarantined")]))
+    support = F.col("support")
+    per_dataset = per_grade.groupBy("dataset").agg(
+        F.sum("scored").alias("n_scored"), F.sum("quarantined").alias("n_quarantined"),
+        F.sum("support").alias("n_rows"), F.sum("tp").alias("n_correct"),
+        F.sum(F.when(support > 0, support * F.try_divide(2.0 * F.col("tp"), support + F.col("predicted"))))
+        .alias("_f1_weighted"))
     names = spark.createDataFrame([(n, i) for i, n in enumerate(datasets)], "dataset string, _order int")
-    return (names.join(counts, "dataset", "left").join(measured, "dataset", "left")
-            .orderBy("_order")
+    return (names.join(per_dataset, "dataset", "left").orderBy("_order")
             .select("dataset",
-                    F.coalesce("n_scored", F.lit(0)).cast("bigint").alias("n_scored"),
-                    F.coalesce("n_quarantined", F.lit(0)).cast("bigint").alias("n_quarantined"),
-                    F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-                    F.coalesce("n_correct", F.lit(0)).cast("bigint").alias("n_correct"),
-                    "accuracy", "f1"))
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                      for c in ("n_scored", "n_quarantined", "n_rows", "n_correct")],
+                    F.when(F.col("n_rows") > 0, F.col("n_correct") / F.col("n_rows")).alias("accuracy"),
+                    F.when(F.col("n_rows") > 0, F.col("_f1_weighted") / F.col("n_rows")).alias("f1")))
 
 
 def write_metrics_table(report: DataFrame, path: str) -> None:

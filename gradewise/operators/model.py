@@ -66,7 +66,8 @@ def grade_pipeline(features: Sequence[str] = FEATURES, label: str = LABEL, **cla
     return Pipeline(stages=[assembler(features), scaler(), classifier(label, **classifier_params)])
 
 
-def spread_for_fit(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION) -> DataFrame:
+def spread_for_fit(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITION,
+                   n_rows: int | None = None) -> DataFrame:
     """Give an iterative fit a sensible number of partitions.
 
     L-BFGS makes one pass over the cached training rows per iteration, so the
@@ -81,30 +82,32 @@ def spread_for_fit(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITI
     current = df.rdd.getNumPartitions()
     if current >= cores:
         return df
-    target = min(cores, max(1, -(-df.count() // rows_per_partition)))
+    n_rows = df.count() if n_rows is None else n_rows
+    target = min(cores, max(1, -(-n_rows // rows_per_partition)))
     return df.repartition(target) if target > current else df
 
 
-def check_labels(rows: DataFrame, label: str = LABEL, max_grade: int = MAX_GRADE) -> None:
+def check_labels(rows: DataFrame, label: str = LABEL, max_grade: int = MAX_GRADE) -> int:
     """Refuse labels that cannot be class slots before the classifier sizes its model.
 
     Labels are used directly as slots ``0..max``, so a negative label, or a
     stray huge one that would ask for millions of slots, stops the fit with
-    a clear message.  Only the label column is read.
+    a clear message.  Only the label column is read; returns the row count.
     """
-    lo, hi, n = rows.agg(F.min(label), F.max(label), F.count(label)).first()
-    if not n:
+    lo, hi, n = rows.agg(F.min(label), F.max(label), F.count(F.lit(1))).first()
+    if not n or hi is None:
         raise ValueError("no labelled rows left to fit")
     if lo < 0 or hi > max_grade:
         raise ValueError(f"label {label!r} must lie in 0..{max_grade} to be a class slot; found {lo}..{hi}")
+    return n
 
 
 def fit_grade_model(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL,
                     **classifier_params) -> PipelineModel:
     """Fit the three-stage unit on rows that are already filtered for fitting."""
     rows = train.select(*features, label)
-    check_labels(rows, label)
-    return grade_pipeline(features, label, **classifier_params).fit(spread_for_fit(rows))
+    n_rows = check_labels(rows, label)
+    return grade_pipeline(features, label, **classifier_params).fit(spread_for_fit(rows, n_rows=n_rows))
 
 
 def fit_scaler(train: DataFrame, features: Sequence[str] = FEATURES) -> StandardScalerModel:
@@ -163,26 +166,24 @@ def score_all(model: PipelineModel, df: DataFrame, keep: Sequence[str] | None =
     Invalid readings are replaced by 0 only to keep the vector stages from
     failing; their prediction is then masked, so no row is lost or guessed.
     Output: the ``keep`` columns (default: all input columns), ``usable`` and
-    ``prediction``.
+    ``prediction``.  The validity test is computed once per row in its own
+    projection and referenced by name, so the generated code stays small.
     """
     features = model_features(model)
     keep = list(df.columns) if keep is None else list(keep)
-    usable = all_valid(features)
-    filled = df.select(
-        *[F.col(c) for c in keep if c not in features],
+    needed = list(dict.fromkeys([*keep, *features]))
+    checked = df.select(*needed, all_valid(features).alias("usable"))
+    usable = F.col("usable")
+    filled = checked.select(
+        *keep, "usable",
         *[F.when(usable, F.col(f)).otherwise(F.lit(0.0)).alias(f"__in_{f}") for f in features],
-        *[F.col(f) for f in features if f in keep],
-        usable.alias("usable"),
     )
     # Point the assembler at the filled copies without changing the model.
     assembled = VectorAssembler(inputCols=[f"__in_{f}" for f in features], outputCol=ASSEMBLED,
                                 handleInvalid="error")
     rest = PipelineModel(stages=[s for s in model.stages if not isinstance(s, VectorAssembler)])
     scored = rest.transform(assembled.transform(filled))
-    return scored.select(
-        *keep, "usable",
-        F.when(F.col("usable"), F.col(PREDICTION)).alias(PREDICTION),
-    )
+    return scored.select(*keep, "usable", F.when(usable, F.col(PREDICTION)).alias(PREDICTION))
 
 
 def with_arrays(scored: DataFrame) -> DataFrame:
