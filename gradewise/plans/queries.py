@@ -82,6 +82,24 @@ def quarantine_invalid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("table_name", "assay_id", "reason", "bad_column")
 
 
+def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined rows per table, reason and first bad column, with their share of the table.
+
+    A compact view of export quality: which readings labs leave empty or
+    unreadable, and how often grades are missing.
+    """
+    parts = []
+    for name in (TRAINING, HOLDOUT, INCOMING):
+        tagged = prepare.with_quarantine_reason(read_table(spark, base_dir, name))
+        parts.append(tagged.groupBy("reason", "bad_column").agg(F.count(F.lit(1)).alias("n_rows"))
+                     .select(F.lit(name).alias("table_name"), "reason", "bad_column", "n_rows"))
+    counts = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    total = F.sum("n_rows").over(Window.partitionBy("table_name"))
+    return (counts.select("table_name", "reason", "bad_column", F.col("n_rows").cast("bigint"),
+                          (F.col("n_rows") / total).alias("share"))
+            .where(F.col("reason").isNotNull()))
+
+
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The eleven readings of each usable training assay as one array of doubles."""
     usable = prepare.usable_rows(read_table(spark, base_dir, TRAINING))
@@ -172,6 +190,25 @@ def fit_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
             .select(F.col("slot").cast("int"), F.coalesce("share", F.lit(0.0)).alias("share"), "mean_probability"))
 
 
+def model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fitted model as a table: per class slot and feature, the coefficient on the
+    scaled reading, the training deviation and the slot's intercept.
+
+    Lets a reviewer see which readings drive each grade without loading the
+    model; the values come from the stages the saved model stores.
+    """
+    model = grade_model(spark, base_dir)
+    lr = model.stages[-1]
+    std = mdl.stage_of(model, StandardScalerModel).std.toArray().tolist()
+    weights = lr.coefficientMatrix.toArray().tolist()
+    intercepts = lr.interceptVector.toArray().tolist()
+    features = mdl.model_features(model)
+    rows = [(slot, f, j + 1, float(weights[slot][j]), float(std[j]), float(intercepts[slot]))
+            for slot in range(len(intercepts)) for j, f in enumerate(features)]
+    return spark.createDataFrame(rows, "slot int, feature string, position int, coefficient double, "
+                                       "stddev double, intercept double")
+
+
 def fit_full_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion counts of the fitted three-stage unit on its own fitted rows.
 
