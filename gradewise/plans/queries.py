@@ -13,13 +13,14 @@ is what was written.
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StandardScalerModel, VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StandardScalerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradewise.functions.columns import FEATURES, LABEL, all_valid, utc_wall_clock
+from gradewise.functions.columns import FEATURES, LABEL, utc_wall_clock
 from gradewise.operators import metrics as M
 from gradewise.operators import model as mdl
 from gradewise.operators import prepare, profile
@@ -36,9 +37,31 @@ def _tables(spark: SparkSession, base_dir: str, names=(TRAINING, HOLDOUT, INCOMI
     return {n: read_table(spark, base_dir, n) for n in names}
 
 
-def grade_model(spark: SparkSession, base_dir: str):
-    """Fit the grade model on the training assays of ``base_dir``."""
-    return jobs.fit_model(read_table(spark, base_dir, TRAINING))
+_FITTED: dict[tuple, PipelineModel] = {}
+
+
+def table_fingerprint(df: DataFrame) -> tuple:
+    """Row count and two order-independent sums of row hashes: one pass, a few bytes per task."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns])
+    row = df.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.pmod(h, F.lit(2147483647)))).first()
+    return tuple(row)
+
+
+def grade_model(spark: SparkSession, base_dir: str) -> PipelineModel:
+    """The grade model fitted on the training assays of ``base_dir``.
+
+    Every report is defined over the same model, so within one Spark
+    application the model is fitted once per training-table content and
+    shared: the key is the table's path and a fingerprint computed from all
+    its rows, so changed data is refitted.  Sharing also keeps reports
+    consistent with each other (the misclassified rows are exactly the
+    holdout errors of the training report).
+    """
+    train = read_table(spark, base_dir, TRAINING)
+    key = (spark.sparkContext.applicationId, base_dir, table_fingerprint(train))
+    if key not in _FITTED:
+        _FITTED[key] = jobs.fit_model(train)
+    return _FITTED[key]
 
 
 def _scored_holdout(spark: SparkSession, base_dir: str, labelled_only: bool = False):
@@ -224,14 +247,13 @@ def fit_full_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def save_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the grade model over an existing model and return the stored deviations."""
-    train = read_table(spark, base_dir, TRAINING)
-    rows = prepare.fit_rows(train)
+    rows = prepare.fit_rows(read_table(spark, base_dir, TRAINING))
     path = new_work_dir(spark, "model")
     # An earlier, different model at the path: the scaling stage alone.
     earlier = mdl.grade_pipeline().copy()
     earlier.setStages(earlier.getStages()[:2])
     save_to(earlier.fit(rows.select(*FEATURES)), path)
-    save_to(jobs.fit_model(train), path)
+    save_to(grade_model(spark, base_dir), path)
     reloaded = load_saved(path)
     return _scaler_rows(spark, mdl.stage_of(reloaded, StandardScalerModel), mdl.model_features(reloaded))
 
@@ -282,20 +304,28 @@ def write_scored_table(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- reports
 
 def train_and_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fit without grade 3, save the model, and report train and holdout metrics."""
+    """Fit without grade 3, save the model, and report train and holdout metrics.
+
+    This is the training job, so it always fits; the model it fits becomes
+    the one the other reports of this application share.
+    """
     work = new_work_dir(spark, "training")
+    train = read_table(spark, base_dir, TRAINING)
     result = jobs.train_and_validate(
-        spark, read_table(spark, base_dir, TRAINING), read_table(spark, base_dir, HOLDOUT),
+        spark, train, read_table(spark, base_dir, HOLDOUT),
         model_path=join_path(work, "model"), report_path=join_path(work, "report"))
+    _FITTED[(spark.sparkContext.applicationId, base_dir, table_fingerprint(train))] = result.model
     return result.report
 
 
 def score_and_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Score every incoming delivery with the saved model, export and measure."""
+    """Score every incoming delivery with the saved model, export and measure.
+
+    The model is saved first, then the scoring job loads it from storage and
+    never refits.
+    """
     work = new_work_dir(spark, "scoring")
-    model_path = join_path(work, "model")
-    jobs.train_and_validate(spark, read_table(spark, base_dir, TRAINING), read_table(spark, base_dir, HOLDOUT),
-                            model_path=model_path)
+    model_path = save_to(grade_model(spark, base_dir), join_path(work, "model"))
     return jobs.score_and_export(spark, read_table(spark, base_dir, INCOMING), model_path,
                                  out_path=join_path(work, "export"), report_path=join_path(work, "report"))
 
@@ -363,7 +393,7 @@ def calibration_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
     fitted on; the per-slot means come from one vector aggregate.
     """
     train = read_table(spark, base_dir, TRAINING)
-    model = jobs.fit_model(train)
+    model = grade_model(spark, base_dir)
     holdout = read_table(spark, base_dir, HOLDOUT).where(F.col(LABEL).isNotNull())
     scored = mdl.score_usable(model, holdout)
     observed = scored.groupBy(F.col(LABEL).alias("grade")).agg(F.count(F.lit(1)).alias("n_rows"))
