@@ -72,20 +72,18 @@ def _root_pattern(root: str) -> str:
     return r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?" + "\\Q" + path + "\\E/(.*)$"
 
 
-def read_lines(spark: SparkSession, root: str, with_header: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """All text files under ``root`` as ``(file_name, line_no, line)``.
 
     ``file_name`` is the path relative to ``root``; ``line`` keeps a trailing
     carriage return, and blank lines are kept, so line numbers match the file.
-    With ``with_header`` a ``header`` column carries line 1 of the row's file.
 
     Numbering does not shuffle the lines.  Within one input split, rows keep
     file order and ``monotonically_increasing_id`` is consecutive, so a line's
     number is its id minus the split's first id, plus the lines of the
     file's earlier splits.  Only the per-split summary (one row per split,
-    also holding the split's first line, which for a file's first split is
-    its header) is aggregated and joined back, broadcast by adaptive
-    execution while it is small.
+    fixed-width columns so it is a hash aggregate) is aggregated and joined
+    back, broadcast by adaptive execution while it is small.
     """
     scan = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
             .select(F.col("_metadata.file_path").alias("path"),
@@ -93,21 +91,14 @@ def read_lines(spark: SparkSession, root: str, with_header: bool = False) -> Dat
                     F.monotonically_increasing_id().alias("seq"),
                     F.col("value").alias("line")))
     splits = scan.groupBy("path", "block_start").agg(F.min("seq").alias("first_seq"),
-                                                     F.count(F.lit(1)).alias("n_lines"),
-                                                     F.min_by("line", "seq").alias("first_line"))
+                                                     F.count(F.lit(1)).alias("n_lines"))
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    file_start = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, 0)
-    splits = splits.select(
-        "path", "block_start", "first_seq",
-        F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)).alias("offset"),
-        F.first("first_line").over(file_start).alias("header"))
+    splits = splits.withColumn("offset", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
     decoded = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
-    out = [F.regexp_extract(decoded, _root_pattern(root), 1).alias("file_name"),
-           (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("int").alias("line_no"),
-           "line"]
-    if with_header:
-        out.append("header")
-    return scan.join(splits, ["path", "block_start"]).select(*out)
+    return (scan.join(splits, ["path", "block_start"])
+            .select(F.regexp_extract(decoded, _root_pattern(root), 1).alias("file_name"),
+                    (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("int").alias("line_no"),
+                    "line"))
 
 
 def file_headers(lines: DataFrame, sep: str = ";") -> DataFrame:
@@ -139,15 +130,12 @@ def role_of(file_name: Column) -> Column:
 def _data_lines(lines: DataFrame, sep: str) -> DataFrame:
     """Non-blank data lines with their file's cleaned header names and split fields.
 
-    Lines that already carry their file's ``header`` (see :func:`read_lines`)
-    need no join; otherwise line 1 of each file is joined back by file name.
+    Line 1 of each file is joined back by file name: one row per file, which
+    adaptive execution broadcasts while small and shuffles otherwise.
     """
     body = _strip_one_cr(F.col("line"))
     data = lines.where((F.col("line_no") > 1) & (_trim_all(body) != ""))
-    if "header" in lines.columns:
-        data = data.withColumn("names", F.transform(header_fields(F.col("header"), sep), clean_header_field))
-    else:
-        data = data.join(file_headers(lines, sep).select("file_name", "names"), "file_name")
+    data = data.join(file_headers(lines, sep).select("file_name", "names"), "file_name")
     return data.withColumn("fields", F.split(body, _sep_regex(sep), -1))
 
 
@@ -186,7 +174,7 @@ def parse_lines(lines: DataFrame, features: Sequence[str] = FEATURES, label: str
 def read_delimited(spark: SparkSession, root: str, features: Sequence[str] = FEATURES,
                    label: str | None = LABEL, sep: str = ";") -> DataFrame:
     """Read every export file under ``root`` into one typed table."""
-    return parse_lines(read_lines(spark, root, with_header=True), features, label, sep)
+    return parse_lines(read_lines(spark, root), features, label, sep)
 
 
 def quarantine_lines(lines: DataFrame, label: str = LABEL, sep: str = ";") -> DataFrame:

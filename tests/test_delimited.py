@@ -91,17 +91,3 @@ def test_staged_lines_round_trip(spark, scratch):
     back = delimited.read_lines(spark, scratch)
     assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
 
-
-def test_header_column_matches_line_one_across_splits(spark, scratch):
-    lines = ["h1;h2"] + [f"{i};{i}" for i in range(2000)]
-    write(scratch, "lab/train/big.csv", lines)
-    write(scratch, "lab/train/other.csv", ["x;y", "1;2"])
-    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
-    try:
-        got = delimited.read_lines(spark, scratch, with_header=True).collect()
-    finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    assert {r.header for r in got if r.file_name.endswith("big.csv")} == {"h1;h2"}
-    assert {r.header for r in got if r.file_name.endswith("other.csv")} == {"x;y"}
-    assert sorted(r.line_no for r in got if r.file_name.endswith("big.csv")) == list(range(1, 2002))
