@@ -156,6 +156,17 @@ def dataset_metrics(datasets: Mapping[str, DataFrame], label: str = LABEL,
                     F.when(F.col("n_rows") > 0, F.col("_f1_weighted") / F.col("n_rows")).alias("f1")))
 
 
+def metrics_report(datasets: Mapping[str, DataFrame], label: str = LABEL, path: str | None = None,
+                   prediction: str = "prediction") -> DataFrame:
+    """``dataset, n_scored, n_rows, accuracy, f1`` per named scored dataset, written to
+    ``path`` (replacing the previous report) when given and read back from there."""
+    report = dataset_metrics(datasets, label, prediction).select("dataset", "n_scored", "n_rows", "accuracy", "f1")
+    if path is None:
+        return report
+    write_metrics_table(report, path)
+    return report.sparkSession.read.parquet(path)
+
+
 def write_metrics_table(report: DataFrame, path: str) -> None:
     """Write a metrics report as a Parquet table, replacing the previous report."""
     report.coalesce(1).write.mode("overwrite").parquet(path)

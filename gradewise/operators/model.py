@@ -110,6 +110,16 @@ def fit_grade_model(train: DataFrame, features: Sequence[str] = FEATURES, label:
     return grade_pipeline(features, label, **classifier_params).fit(spread_for_fit(rows, n_rows=n_rows))
 
 
+def assemble_features(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Usable rows with their readings packed into the ``features`` vector, in feature order."""
+    return assembler(features).transform(df.where(all_valid(features)))
+
+
+def scale_features(scaler_model: StandardScalerModel, df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Usable rows with ``scaled_features``: each reading divided by its training deviation."""
+    return scaler_model.transform(assemble_features(df, features))
+
+
 def fit_scaler(train: DataFrame, features: Sequence[str] = FEATURES) -> StandardScalerModel:
     """Fit only the scaling stage (one aggregation pass over the rows)."""
     return scaler().fit(assembler(features).transform(train.select(*features)))

@@ -125,8 +125,7 @@ def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The eleven readings of each usable training assay as one array of doubles."""
-    usable = prepare.usable_rows(read_table(spark, base_dir, TRAINING))
-    packed = mdl.assembler().transform(usable.select("assay_id", *FEATURES))
+    packed = mdl.assemble_features(read_table(spark, base_dir, TRAINING).select("assay_id", *FEATURES))
     return packed.select("assay_id", vector_to_array(F.col(mdl.ASSEMBLED), "float64").alias("features"))
 
 
@@ -184,8 +183,8 @@ def fit_scaler(spark: SparkSession, base_dir: str) -> DataFrame:
 def scale_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable holdout readings divided by the training deviations, not centred."""
     scaler = mdl.fit_scaler(prepare.fit_rows(read_table(spark, base_dir, TRAINING)))
-    holdout = prepare.usable_rows(read_table(spark, base_dir, HOLDOUT)).select("assay_id", *FEATURES)
-    scaled = scaler.transform(mdl.assembler().transform(holdout))
+    holdout = read_table(spark, base_dir, HOLDOUT).select("assay_id", *FEATURES)
+    scaled = mdl.scale_features(scaler, holdout)
     return scaled.select("assay_id", vector_to_array(F.col(mdl.SCALED), "float64").alias("scaled"))
 
 
@@ -340,10 +339,8 @@ def metrics_report(spark: SparkSession, base_dir: str) -> DataFrame:
         "incoming": incoming.where(F.col(LABEL).isNotNull()),
         "incoming_unlabelled": incoming.where(F.col(LABEL).isNull()),
     }
-    report = M.dataset_metrics({k: mdl.score_all(model, v, keep=[LABEL]) for k, v in datasets.items()})
-    path = new_work_dir(spark, "report")
-    M.write_metrics_table(report.select("dataset", "n_scored", "n_rows", "accuracy", "f1"), path)
-    return spark.read.parquet(path)
+    scored = {k: mdl.score_all(model, v, keep=[LABEL]) for k, v in datasets.items()}
+    return M.metrics_report(scored, path=new_work_dir(spark, "report"))
 
 
 def metrics_by_color(spark: SparkSession, base_dir: str) -> DataFrame:
