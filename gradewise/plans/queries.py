@@ -216,7 +216,7 @@ def model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
     """The fitted model as a table: per class slot and feature, the coefficient on the
     scaled reading, the training deviation and the slot's intercept.
 
-    Lets a reviewer see which readings drive each grade without loading the
+    Lets an analyst see which readings drive each grade without loading the
     model; the values come from the stages the saved model stores.
     """
     model = grade_model(spark, base_dir)

@@ -1,4 +1,7 @@
-"""Small builders of assay rows for tests."""
+"""Small builders of assay rows for tests.
+
+All readings, grades, wineries and timestamps here are made up for the tests.
+"""
 
 from __future__ import annotations
 
