@@ -40,9 +40,12 @@ def _tables(spark: SparkSession, base_dir: str, names=(TRAINING, HOLDOUT, INCOMI
 _FITTED: dict[tuple, PipelineModel] = {}
 
 
-def table_fingerprint(df: DataFrame) -> tuple:
-    """Row count and two order-independent sums of row hashes: one pass, a few bytes per task."""
-    h = F.xxhash64(*[F.col(c) for c in df.columns])
+def table_fingerprint(df: DataFrame, columns=(*FEATURES, LABEL)) -> tuple:
+    """Row count and two order-independent sums of row hashes over the columns a fit reads.
+
+    One columnar pass over those columns only, a few bytes per task.
+    """
+    h = F.xxhash64(*[F.col(c) for c in columns])
     row = df.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.pmod(h, F.lit(2147483647)))).first()
     return tuple(row)
 
