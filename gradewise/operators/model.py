@@ -70,21 +70,23 @@ def spread_for_fit(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITI
                    n_rows: int | None = None) -> DataFrame:
     """Give an iterative fit a sensible number of partitions.
 
-    L-BFGS makes one pass over the cached training rows per iteration, so the
-    cached partition count is the fit's parallelism.  A large input already
-    has at least as many partitions as cores and is left alone: no count and
-    no shuffle are added at scale.  A small table stored as one row group
-    arrives as one or two partitions; it is counted and spread round-robin
-    to about ``rows_per_partition`` rows per partition, at most one per core,
-    since below that size each iteration's task overhead outweighs the work.
+    L-BFGS makes one pass over the cached training rows per evaluation, so
+    the cached partition count is the fit's parallelism and each partition
+    costs a task per evaluation.  Small inputs are sized to about
+    ``rows_per_partition`` rows per partition, at most one per core: one or
+    two large row groups are spread round-robin, and many tiny partitions
+    (small files) are merged without a shuffle.  Inputs whose partitions
+    already hold at least that many rows, as at scale, are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     current = df.rdd.getNumPartitions()
-    if current >= cores:
-        return df
     n_rows = df.count() if n_rows is None else n_rows
     target = min(cores, max(1, -(-n_rows // rows_per_partition)))
-    return df.repartition(target) if target > current else df
+    if current < target:
+        return df.repartition(target)
+    if current > target and n_rows < current * rows_per_partition:
+        return df.coalesce(target)
+    return df
 
 
 def check_labels(rows: DataFrame, label: str = LABEL, max_grade: int = MAX_GRADE) -> int:
