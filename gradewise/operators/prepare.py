@@ -97,13 +97,16 @@ def feature_selection_report(spark: SparkSession, df: DataFrame, label: str = LA
 
 
 def schema_checks(df: DataFrame, table_name: str, features: Sequence[str] = FEATURES,
-                  label: str = LABEL) -> list[tuple]:
-    """``(table_name, column, present, spark_type, ok)`` for each required column."""
+                  label: str | None = LABEL) -> list[tuple]:
+    """``(table_name, column, present, spark_type, ok)`` for each required column.
+
+    Features must be numeric and the label (when one is required) an integer.
+    """
     types = {f.name: f.dataType for f in df.schema.fields}
+    required = [(f, NUMERIC_TYPES) for f in features] + ([(label, INTEGER_TYPES)] if label is not None else [])
     out = []
-    for name in [*features, label]:
+    for name, allowed in required:
         dtype = types.get(name)
-        allowed = INTEGER_TYPES if name == label else NUMERIC_TYPES
         out.append((table_name, name, dtype is not None,
                     dtype.simpleString() if dtype is not None else None,
                     dtype is not None and isinstance(dtype, allowed)))
@@ -123,12 +126,11 @@ def validate_schemas(spark: SparkSession, tables: dict[str, DataFrame], features
 def require_valid_schemas(tables: dict[str, DataFrame], features: Sequence[str] = FEATURES,
                           label: str | None = LABEL) -> None:
     """Raise before any fit or write when a table lacks a feature or the label,
-    or holds one with a wrong type.  Every problem is named."""
+    or holds one with a wrong type.  Every problem is named.  ``label=None``
+    checks the features only (scoring unlabelled rows)."""
     problems = []
     for name, df in tables.items():
-        for table, column, present, spark_type, ok in schema_checks(df, name, features, label or LABEL):
-            if column == (label or LABEL) and label is None:
-                continue
+        for table, column, present, spark_type, ok in schema_checks(df, name, features, label):
             if not present:
                 problems.append(f"{table}.{column} is missing")
             elif not ok:

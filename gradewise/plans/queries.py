@@ -25,6 +25,7 @@ from gradewise.operators import metrics as M
 from gradewise.operators import model as mdl
 from gradewise.operators import prepare, profile
 from gradewise.operators.deliveries import latest_deliveries as latest_of
+from gradewise.operators.deliveries import resend_corrections as corrections_of
 from gradewise.plans import jobs
 from gradewise.sources.export import read_predictions, write_predictions as export_predictions
 from gradewise.sources.models import load_model as load_saved, save_model as save_to
@@ -169,6 +170,11 @@ def latest_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_of(read_table(spark, base_dir, INCOMING))
 
 
+def resend_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often, and by how much, a resent delivery changes each reading or the grade."""
+    return corrections_of(read_table(spark, base_dir, INCOMING))
+
+
 # -------------------------------------------------------------- model stages
 
 def _scaler_rows(spark: SparkSession, scaler: StandardScalerModel, features=FEATURES) -> DataFrame:
@@ -367,6 +373,16 @@ def metrics_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.metrics_by(scored, ["month"])
 
 
+def metrics_by_winery_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy and weighted F1 on labelled incoming deliveries per winery and UTC month,
+    to see which producer drifts first."""
+    model = grade_model(spark, base_dir)
+    incoming = read_table(spark, base_dir, INCOMING).where(F.col(LABEL).isNotNull())
+    scored = mdl.score_usable(model, incoming).withColumn(
+        "month", F.date_format(utc_wall_clock(spark, "measured_at"), "yyyy-MM"))
+    return M.metrics_by(scored, ["winery_id", "month"])
+
+
 def prediction_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted against true grade mix on holdout and incoming rows."""
     model = grade_model(spark, base_dir)
