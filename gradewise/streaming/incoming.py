@@ -38,6 +38,19 @@ SCORED_COLUMNS = ("assay_id", "delivery_no", "arrived_at", LABEL, "prediction")
 KEY = ("assay_id", "delivery_no")
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on executor disks instead of the JVM heap.
+
+    Call once, before the first streaming query of the session starts; a
+    checkpoint keeps the provider it was created with.  Worth it for
+    :func:`start_dedup`, whose state holds every delivery key ever seen.
+    """
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def read_incoming_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Incoming deliveries as a stream, oldest files first, with a declared schema."""
     reader = spark.readStream.schema(INCOMING_SCHEMA).format("parquet")

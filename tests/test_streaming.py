@@ -110,3 +110,17 @@ def test_latest_predictions_upsert_and_replay(spark, tmp_path, model_path):
     scored = mdl.score_all(mdl_load(model_path), table).select(*S.SCORED_COLUMNS)
     S.upsert_latest(spark, scored, path, n_buckets=4)
     assert sorted(S.read_latest_predictions(spark, path).collect()) == sorted(before)
+
+
+def test_dedup_with_rocksdb_state(tmp_path):
+    from pyspark.sql import SparkSession
+
+    spark = SparkSession.getActiveSession()
+    old = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    try:
+        S.use_rocksdb_state_store(spark)
+        sink = f"{tmp_path}/sink"
+        table = run_in_phases(spark, tmp_path, lambda s, c: S.start_dedup(spark, s, sink, c, available_now=True))
+        assert spark.read.parquet(sink).count() == table.distinct().count()
+    finally:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
