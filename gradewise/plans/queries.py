@@ -41,13 +41,17 @@ def _tables(spark: SparkSession, base_dir: str, names=(TRAINING, HOLDOUT, INCOMI
 _FITTED: dict[tuple, PipelineModel] = {}
 
 
-def table_fingerprint(df: DataFrame, columns=(*FEATURES, LABEL)) -> tuple:
-    """Row count and two order-independent sums of row hashes over the columns a fit reads.
+def table_fingerprint(df: DataFrame) -> tuple:
+    """Identity of a file-based table: its files with their sizes and modification times.
 
-    One columnar pass over those columns only, a few bytes per task.
+    Only Spark's per-file metadata columns are selected, so no column data is
+    decoded; the distinct files are reduced to a count and two order-free
+    hashes, so nothing but one row reaches the driver.
     """
-    h = F.xxhash64(*[F.col(c) for c in columns])
-    row = df.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.pmod(h, F.lit(2147483647)))).first()
+    files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"),
+                      F.col("_metadata.file_modification_time").alias("t")).distinct()
+    h = F.xxhash64("p", "s", "t")
+    row = files.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.pmod(h, F.lit(2147483647)))).first()
     return tuple(row)
 
 
@@ -55,9 +59,9 @@ def grade_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     """The grade model fitted on the training assays of ``base_dir``.
 
     Every report is defined over the same model, so within one Spark
-    application the model is fitted once per training-table content and
-    shared: the key is the table's path and a fingerprint computed from all
-    its rows, so changed data is refitted.  Sharing also keeps reports
+    application the model is fitted once per training table and shared: the
+    key is the table's path and the identity of its files (names, sizes,
+    modification times), so rewritten data is refitted.  Sharing also keeps reports
     consistent with each other (the misclassified rows are exactly the
     holdout errors of the training report).
     """
