@@ -2,9 +2,10 @@
 
 Every function takes ``(spark, base_dir)``: ``base_dir`` holds the Parquet
 tables ``wine_assays``, ``holdout_assays``, ``incoming_assays`` and
-``delimited_lines``.  Functions that need the grade model fit it on the
-whole of ``wine_assays`` exactly as :func:`gradewise.plans.jobs.train_and_validate`
-does (usable rows with a grade other than 3), then score.
+``delimited_lines``.  Functions that need the grade model use the one
+:func:`grade_model` fits on the whole of ``wine_assays`` exactly as
+:func:`gradewise.plans.jobs.train_and_validate` does (usable rows with a
+grade other than 3), shared by all reports of an application.
 
 Outputs that a job must write (models, exports, reports) go to fresh folders
 under the session's checkpoint folder and are read back, so what is returned

@@ -3,6 +3,8 @@ from __future__ import annotations
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from gradewise.functions.columns import FEATURES
 from gradewise.operators import prepare
@@ -67,3 +69,12 @@ def test_quarantine_split_writes_two_tables(spark, scratch):
     prepare.write_quarantine_split(assays(spark, rows), path)
     assert prepare.read_quarantine_split(spark, path, "usable").count() == 2
     assert [r.reason for r in prepare.read_quarantine_split(spark, path, "quarantined").collect()] == ["null_label"]
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet='ab "é_', min_size=1, max_size=6), min_size=1, max_size=4, unique=True))
+def test_cleaning_is_idempotent_and_removes_every_quote(names):
+    cleaned = [prepare.clean_name(n) for n in names]
+    assert all('"' not in c for c in cleaned)
+    assert [prepare.clean_name(c) for c in cleaned] == cleaned
+    assert [c for c in cleaned] == [n.replace('"', "") for n in names]
