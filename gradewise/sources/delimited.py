@@ -72,8 +72,35 @@ def _root_pattern(root: str) -> str:
     return r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?" + "\\Q" + path + "\\E/(.*)$"
 
 
+def read_file_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All text files under ``root`` as ``(file_name, line_no, line, header)``, one file per row read.
+
+    Each file is read whole (``wholetext``), split on line feeds and exploded
+    with its positions, so line numbers are exact and every line carries its
+    file's first line as ``header``: one narrow scan, no aggregate, no join
+    and no shuffle, however many files there are.  Suited to export files
+    (a few thousand lines each); for files too large to hold as one value use
+    :func:`read_lines`.  Lines keep a trailing carriage return; blank lines
+    are kept.
+    """
+    files = (spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
+    raw = F.split(F.col("value"), "\n", -1)
+    lines = (F.when(F.col("value") == "", F.array().cast("array<string>"))
+             .when(F.col("value").endswith("\n"), F.slice(raw, 1, F.size(raw) - 1))
+             .otherwise(raw))
+    decoded = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
+    per_file = files.select(F.regexp_extract(decoded, _root_pattern(root), 1).alias("file_name"),
+                            lines.alias("lines"))
+    # The header is taken before exploding, so exploded rows never carry the
+    # file's whole line array.
+    with_header = per_file.select("file_name", F.element_at("lines", 1).alias("header"), "lines")
+    return (with_header.select("file_name", "header", F.posexplode("lines").alias("pos", "line"))
+            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "header"))
+
+
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All text files under ``root`` as ``(file_name, line_no, line)``.
+    """All text files under ``root`` as ``(file_name, line_no, line)``, for files of any size.
 
     ``file_name`` is the path relative to ``root``; ``line`` keeps a trailing
     carriage return, and blank lines are kept, so line numbers match the file.
@@ -85,7 +112,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     fixed-width columns so it is a hash aggregate) is aggregated and joined
     back, broadcast by adaptive execution while it is small.
     """
-    scan = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    scan = (spark.read.option("recursiveFileLookup", "true").text(root, lineSep="\n")
             .select(F.col("_metadata.file_path").alias("path"),
                     F.col("_metadata.file_block_start").alias("block_start"),
                     F.monotonically_increasing_id().alias("seq"),
@@ -127,16 +154,23 @@ def role_of(file_name: Column) -> Column:
     return F.element_at(F.split(file_name, "/"), -2)
 
 
-def _data_lines(lines: DataFrame, sep: str) -> DataFrame:
-    """Non-blank data lines with their file's cleaned header names and split fields.
+def _with_names(lines: DataFrame, sep: str) -> DataFrame:
+    """Non-blank data lines with their file's cleaned header ``names``.
 
-    Line 1 of each file is joined back by file name: one row per file, which
-    adaptive execution broadcasts while small and shuffles otherwise.
+    Lines read by :func:`read_file_lines` carry their file's header; for
+    other line tables, line 1 of each file is joined back by file name (one
+    row per file, which adaptive execution broadcasts while small).
     """
     body = _strip_one_cr(F.col("line"))
     data = lines.where((F.col("line_no") > 1) & (_trim_all(body) != ""))
-    data = data.join(file_headers(lines, sep).select("file_name", "names"), "file_name")
-    return data.withColumn("fields", F.split(body, _sep_regex(sep), -1))
+    if "header" in lines.columns:
+        return data.withColumn("names", F.transform(header_fields(F.col("header"), sep), clean_header_field))
+    return data.join(file_headers(lines, sep).select("file_name", "names"), "file_name")
+
+
+def _data_lines(lines: DataFrame, sep: str) -> DataFrame:
+    """Non-blank data lines with header ``names`` and their split ``fields``."""
+    return _with_names(lines, sep).withColumn("fields", F.split(_strip_one_cr(F.col("line")), _sep_regex(sep), -1))
 
 
 def _field(name: str) -> Column:
@@ -172,9 +206,14 @@ def parse_lines(lines: DataFrame, features: Sequence[str] = FEATURES, label: str
 
 
 def read_delimited(spark: SparkSession, root: str, features: Sequence[str] = FEATURES,
-                   label: str | None = LABEL, sep: str = ";") -> DataFrame:
-    """Read every export file under ``root`` into one typed table."""
-    return parse_lines(read_lines(spark, root), features, label, sep)
+                   label: str | None = LABEL, sep: str = ";", whole_files: bool = True) -> DataFrame:
+    """Read every export file under ``root`` into one typed table.
+
+    ``whole_files`` reads each file as one value (no shuffle at all); set it
+    to False for files too large for that.
+    """
+    lines = read_file_lines(spark, root) if whole_files else read_lines(spark, root)
+    return parse_lines(lines, features, label, sep)
 
 
 def quarantine_lines(lines: DataFrame, label: str = LABEL, sep: str = ";") -> DataFrame:
@@ -209,10 +248,7 @@ def infer_column_types(lines: DataFrame, sep: str = ";") -> DataFrame:
     ``(role, column)``, so each task sends a few flags, not its fields.
     """
     headers = file_headers(lines, sep).withColumn("role", role_of(F.col("file_name")))
-    body = _strip_one_cr(F.col("line"))
-    data = (lines.where((F.col("line_no") > 1) & (_trim_all(body) != ""))
-            .join(headers, "file_name")
-            .select("role", "names", F.split(body, _sep_regex(sep), -1).alias("fields")))
+    data = _data_lines(lines, sep).select(role_of(F.col("file_name")).alias("role"), "names", "fields")
     cells = data.select("role", F.posexplode("names").alias("pos", "column"), "fields").select(
         "role", "column", F.try_element_at(F.col("fields"), (F.col("pos") + 1).cast("int")).alias("v"))
     filled = F.col("v").isNotNull() & (F.col("v") != "")

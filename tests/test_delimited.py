@@ -91,3 +91,29 @@ def test_staged_lines_round_trip(spark, scratch):
     back = delimited.read_lines(spark, scratch)
     assert back.exceptAll(table).count() == 0 and table.exceptAll(back).count() == 0
 
+
+
+def test_whole_file_reading_equals_split_reading(spark, scratch):
+    write(scratch, "lab/train/a.csv", ["h;x\r", "1;2\r", "", "  ", "3;4\r"])
+    write(scratch, "lab/holdout/b.csv", ["only header"])
+    os.makedirs(os.path.join(scratch, "lab/score"), exist_ok=True)
+    with open(os.path.join(scratch, "lab/score/c.csv"), "w", encoding="utf-8") as fh:
+        fh.write("x;y\n5;6")  # no line feed after the last line
+    with open(os.path.join(scratch, "lab/score/empty.csv"), "w", encoding="utf-8"):
+        pass
+    whole = delimited.read_file_lines(spark, scratch)
+    split = delimited.read_lines(spark, scratch)
+    assert sorted(whole.drop("header").collect()) == sorted(split.collect())
+    headers = {(r.file_name, r.header) for r in whole.collect()}
+    assert headers == {("lab/train/a.csv", "h;x\r"), ("lab/holdout/b.csv", "only header"), ("lab/score/c.csv", "x;y")}
+
+
+def test_both_readers_parse_the_same_rows(spark, scratch):
+    names = HEADER.split(";")
+    order = list(reversed(range(len(names))))
+    write(scratch, "lab/train/a.csv", [HEADER, "1;2;3;4;5;6;7;8;9;10;11;5", "NA;1"])
+    write(scratch, "lab/train/b.csv", [";".join(f'"{names[i]}"' for i in order) + "\r",
+                                       ";".join(str(12 - i) for i in range(12)) + "\r"])
+    a = delimited.read_delimited(spark, scratch)
+    b = delimited.read_delimited(spark, scratch, whole_files=False)
+    assert sorted(a.collect(), key=repr) == sorted(b.collect(), key=repr) and a.count() == 3
