@@ -248,12 +248,12 @@ def model_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_full_model(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion counts of the fitted three-stage unit on its own fitted rows.
 
-    The unit is saved and reloaded before scoring, so what is measured is the
-    reusable artefact, not the in-memory object.
+    The unit (packing, scaling and classifier fitted together by one
+    ``Pipeline.fit``) is saved and reloaded before scoring, so what is
+    measured is the reusable artefact, not the in-memory object.
     """
     rows = prepare.fit_rows(read_table(spark, base_dir, TRAINING))
-    model = mdl.fit_grade_model(rows)
-    path = save_to(model, new_work_dir(spark, "model"))
+    path = save_to(grade_model(spark, base_dir), new_work_dir(spark, "model"))
     scored = mdl.score(load_saved(path), rows)
     return M.confusion_counts(scored)
 
