@@ -37,6 +37,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
 LINES_SCHEMA = "file_name string, line_no int, line string"
 
+# Files up to this size are read as one value each; larger ones by splits.
+WHOLE_FILE_LIMIT = 64 * 1024 * 1024
+
 
 def _strip_one_cr(c: Column) -> Column:
     return F.regexp_replace(c, "\r$", "")
@@ -72,7 +75,7 @@ def _root_pattern(root: str) -> str:
     return r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?" + "\\Q" + path + "\\E/(.*)$"
 
 
-def read_file_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_file_lines(spark: SparkSession, root: str, max_bytes: int | None = None) -> DataFrame:
     """All text files under ``root`` as ``(file_name, line_no, line, header)``, one file per row read.
 
     Each file is read whole (``wholetext``), split on line feeds and exploded
@@ -81,10 +84,13 @@ def read_file_lines(spark: SparkSession, root: str) -> DataFrame:
     and no shuffle, however many files there are.  Suited to export files
     (a few thousand lines each); for files too large to hold as one value use
     :func:`read_lines`.  Lines keep a trailing carriage return; blank lines
-    are kept.
+    are kept.  ``max_bytes`` restricts the read to files up to that size;
+    larger files are pruned from the listing and never opened.
     """
-    files = (spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
-             .select(F.col("_metadata.file_path").alias("path"), F.col("value")))
+    files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
+    if max_bytes is not None:
+        files = files.where(F.col("_metadata.file_size") <= max_bytes)
+    files = files.select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     raw = F.split(F.col("value"), "\n", -1)
     lines = (F.when(F.col("value") == "", F.array().cast("array<string>"))
              .when(F.col("value").endswith("\n"), F.slice(raw, 1, F.size(raw) - 1))
@@ -99,7 +105,7 @@ def read_file_lines(spark: SparkSession, root: str) -> DataFrame:
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "header"))
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, min_bytes: int | None = None) -> DataFrame:
     """All text files under ``root`` as ``(file_name, line_no, line)``, for files of any size.
 
     ``file_name`` is the path relative to ``root``; ``line`` keeps a trailing
@@ -110,9 +116,13 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     number is its id minus the split's first id, plus the lines of the
     file's earlier splits.  Only the per-split summary (one row per split,
     fixed-width columns so it is a hash aggregate) is aggregated and joined
-    back, broadcast by adaptive execution while it is small.
+    back, broadcast by adaptive execution while it is small.  ``min_bytes``
+    restricts the read to files of at least that size (others are pruned).
     """
-    scan = (spark.read.option("recursiveFileLookup", "true").text(root, lineSep="\n")
+    text = spark.read.option("recursiveFileLookup", "true").text(root, lineSep="\n")
+    if min_bytes is not None:
+        text = text.where(F.col("_metadata.file_size") >= min_bytes)
+    scan = (text
             .select(F.col("_metadata.file_path").alias("path"),
                     F.col("_metadata.file_block_start").alias("block_start"),
                     F.monotonically_increasing_id().alias("seq"),
@@ -128,6 +138,20 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
                     "line"))
 
 
+def read_export_lines(spark: SparkSession, root: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
+    """``(file_name, line_no, line, header)`` for every file under ``root``, routed by size.
+
+    Files up to ``whole_file_limit`` bytes (every ordinary export) are read
+    whole; a larger file, even one holding a third of all lines, is read by
+    splits across many tasks, and its header joins its lines through a table
+    of one row per large file.  Each file is listed by one branch only.
+    """
+    small = read_file_lines(spark, root, max_bytes=whole_file_limit)
+    large = read_lines(spark, root, min_bytes=whole_file_limit + 1)
+    headers = large.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
+    return small.unionByName(large.join(headers, "file_name"))
+
+
 def file_headers(lines: DataFrame, sep: str = ";") -> DataFrame:
     """``(file_name, raw_names, names)`` from line 1 of every file."""
     raw = header_fields(F.col("line"), sep)
@@ -209,10 +233,10 @@ def read_delimited(spark: SparkSession, root: str, features: Sequence[str] = FEA
                    label: str | None = LABEL, sep: str = ";", whole_files: bool = True) -> DataFrame:
     """Read every export file under ``root`` into one typed table.
 
-    ``whole_files`` reads each file as one value (no shuffle at all); set it
-    to False for files too large for that.
+    By default files are routed by size (:func:`read_export_lines`);
+    ``whole_files=False`` reads every file by splits.
     """
-    lines = read_file_lines(spark, root) if whole_files else read_lines(spark, root)
+    lines = read_export_lines(spark, root) if whole_files else read_lines(spark, root)
     return parse_lines(lines, features, label, sep)
 
 

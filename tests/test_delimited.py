@@ -117,3 +117,15 @@ def test_both_readers_parse_the_same_rows(spark, scratch):
     a = delimited.read_delimited(spark, scratch)
     b = delimited.read_delimited(spark, scratch, whole_files=False)
     assert sorted(a.collect(), key=repr) == sorted(b.collect(), key=repr) and a.count() == 3
+
+
+def test_large_files_are_read_by_splits_with_the_same_result(spark, scratch):
+    names = HEADER.split(";")
+    big = [";".join(f'"{n}"' for n in reversed(names))] + [";".join(str(i % 9 + 1) for _ in names) for i in range(400)]
+    write(scratch, "lab/train/big.csv", big)
+    write(scratch, "lab/train/small.csv", [HEADER, ";".join(["2"] * 12)])
+    limit = os.path.getsize(os.path.join(scratch, "lab/train/small.csv"))
+    routed = delimited.read_export_lines(spark, scratch, whole_file_limit=limit)
+    whole = delimited.read_file_lines(spark, scratch)
+    assert sorted(routed.collect(), key=repr) == sorted(whole.collect(), key=repr)
+    assert delimited.read_file_lines(spark, scratch, max_bytes=limit).select("file_name").distinct().count() == 1
