@@ -378,6 +378,18 @@ def metrics_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.metrics_by(scored, ["month"])
 
 
+def score_latest_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest delivery of every incoming assay with its predicted grade, in one batch.
+
+    The daily hand-over table: one row per assay, NULL prediction where a
+    reading of that delivery is NULL or NaN.  It is what the streaming
+    upsert of latest predictions converges to.
+    """
+    latest = latest_of(read_table(spark, base_dir, INCOMING))
+    keep = ["assay_id", "delivery_no", "arrived_at", LABEL]
+    return mdl.score_all(grade_model(spark, base_dir), latest, keep=keep).select(*keep, "prediction")
+
+
 def metrics_by_winery_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accuracy and weighted F1 on labelled incoming deliveries per winery and UTC month,
     to see which producer drifts first."""
