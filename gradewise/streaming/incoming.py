@@ -173,26 +173,56 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def upsert_latest(spark: SparkSession, changes: DataFrame, table_path: str, n_buckets: int) -> None:
+def _write_completed(spark: SparkSession, path: str) -> bool:
+    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
+    try:
+        spark.read.format("binaryFile").load(f"{path}/_SUCCESS")
+        return True
+    except AnalysisException:
+        return False
+
+
+def _staged_batch(spark: SparkSession, staging: str) -> int | None:
+    """Batch id whose merged rows sit, completely written, in a staging slot."""
+    if not _write_completed(spark, staging):
+        return None
+    return spark.read.parquet(staging).agg(F.max("_batch_id")).first()[0]
+
+
+def upsert_latest(spark: SparkSession, changes: DataFrame, table_path: str, n_buckets: int,
+                  batch_id: int | None = None) -> None:
     """Merge rows into a table keyed by ``assay_id``: a greater ``delivery_no`` wins.
 
     The table is partitioned into ``n_buckets`` hash buckets of the key.  Only
     buckets the changes touch are read, merged and rewritten (dynamic
-    partition overwrite); the merged rows are checkpointed to the shared
-    checkpoint folder first, so the rewrite never reads the files it
-    replaces.  Merging is idempotent: applying the same changes again
-    writes the same rows.
+    partition overwrite).  The merged buckets are first written in full to a
+    staging slot inside the table folder (``_staging``, hidden from readers),
+    tagged with the batch id; the rewrite then copies from there, so it never
+    reads the files it replaces.  If the job dies while buckets are being
+    swapped, the replayed batch finds its own staged rows and applies them
+    again instead of merging with a half-swapped table.  Two slots alternate,
+    so staging never holds more than two batches.  Merging is idempotent:
+    applying the same changes again writes the same rows.
     """
-    checkpoint_root(spark)
-    bucket = F.pmod(F.xxhash64("assay_id"), F.lit(n_buckets)).cast("int")
-    incoming = latest_deliveries(changes).withColumn("bucket", bucket)
-    if _table_exists(spark, table_path):
-        touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-        current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
-        merged = latest_deliveries(current.unionByName(incoming))
+    if batch_id is None:
+        checkpoint_root(spark)
+    staging = f"{table_path.rstrip('/')}/_staging/slot={batch_id % 2}" if batch_id is not None else None
+    if staging is not None and _staged_batch(spark, staging) == batch_id:
+        merged = spark.read.parquet(staging).drop("_batch_id")
     else:
-        merged = incoming
-    merged = merged.checkpoint(eager=True)
+        bucket = F.pmod(F.xxhash64("assay_id"), F.lit(n_buckets)).cast("int")
+        incoming = latest_deliveries(changes).withColumn("bucket", bucket)
+        if _table_exists(spark, table_path):
+            touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
+            current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
+            merged = latest_deliveries(current.unionByName(incoming))
+        else:
+            merged = incoming
+        if staging is not None:
+            merged.withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(staging)
+            merged = spark.read.parquet(staging).drop("_batch_id")
+        else:
+            merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table_path))
 
@@ -205,13 +235,14 @@ def start_latest_predictions(spark: SparkSession, source_dir: str, model_path: s
 
     Each micro-batch is scored and merged into the keyed table with
     :func:`upsert_latest`.  The checkpoint records committed batches; a batch
-    replayed after a failure merges to the same result.
+    replayed after a failure, even one that stopped halfway through swapping
+    buckets, ends with the same table.
     """
     scored = scored_stream(spark, source_dir, model_path, list(SCORED_COLUMNS[:-1]), max_files_per_trigger)
     rows = scored.select(*SCORED_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, batch, table_path, n_buckets)
+        upsert_latest(spark, batch, table_path, n_buckets, batch_id)
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     return _start(writer, available_now, processing_time)

@@ -124,3 +124,18 @@ def test_dedup_with_rocksdb_state(tmp_path):
         assert spark.read.parquet(sink).count() == table.distinct().count()
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
+
+
+def test_replayed_batch_reapplies_its_staged_rows(spark, tmp_path, model_path):
+    path = f"{tmp_path}/latest"
+    b1, b2, _ = batches()
+    scored = lambda rows: mdl.score_all(mdl_load(model_path), deliveries(spark, rows)).select(*S.SCORED_COLUMNS)
+    S.upsert_latest(spark, scored(b1), path, n_buckets=4, batch_id=0)
+    S.upsert_latest(spark, scored(b2), path, n_buckets=4, batch_id=1)
+    after = sorted(S.read_latest_predictions(spark, path).collect())
+    # A replay of batch 1 after a stop in the middle of its bucket swap finds its staged rows.
+    S.upsert_latest(spark, scored(b2), path, n_buckets=4, batch_id=1)
+    assert sorted(S.read_latest_predictions(spark, path).collect()) == after
+    assert {r.assay_id: r.delivery_no for r in after} == {1: 2, 2: 1, 3: 1, 4: 1}
+    staged = spark.read.parquet(f"{path}/_staging/slot=1").agg(F.max("_batch_id")).first()[0]
+    assert staged == 1
