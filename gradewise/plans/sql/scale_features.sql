@@ -17,19 +17,19 @@ WITH fit AS (
   SELECT stddev_samp(fixed_acidity) AS fixed_acidity, stddev_samp(volatile_acidity) AS volatile_acidity, stddev_samp(citric_acid) AS citric_acid, stddev_samp(residual_sugar) AS residual_sugar, stddev_samp(chlorides) AS chlorides, stddev_samp(free_sulfur_dioxide) AS free_sulfur_dioxide, stddev_samp(total_sulfur_dioxide) AS total_sulfur_dioxide, stddev_samp(density) AS density, stddev_samp(ph) AS ph, stddev_samp(sulphates) AS sulphates, stddev_samp(alcohol) AS alcohol FROM fit
 )
 SELECT h.assay_id, [
-    CASE WHEN s.fixed_acidity = 0 THEN 0.0 ELSE h.fixed_acidity * (1.0 / s.fixed_acidity) END,
-    CASE WHEN s.volatile_acidity = 0 THEN 0.0 ELSE h.volatile_acidity * (1.0 / s.volatile_acidity) END,
-    CASE WHEN s.citric_acid = 0 THEN 0.0 ELSE h.citric_acid * (1.0 / s.citric_acid) END,
-    CASE WHEN s.residual_sugar = 0 THEN 0.0 ELSE h.residual_sugar * (1.0 / s.residual_sugar) END,
-    CASE WHEN s.chlorides = 0 THEN 0.0 ELSE h.chlorides * (1.0 / s.chlorides) END,
-    CASE WHEN s.free_sulfur_dioxide = 0 THEN 0.0 ELSE h.free_sulfur_dioxide * (1.0 / s.free_sulfur_dioxide) END,
-    CASE WHEN s.total_sulfur_dioxide = 0 THEN 0.0 ELSE h.total_sulfur_dioxide * (1.0 / s.total_sulfur_dioxide) END,
-    CASE WHEN s.density = 0 THEN 0.0 ELSE h.density * (1.0 / s.density) END,
-    CASE WHEN s.ph = 0 THEN 0.0 ELSE h.ph * (1.0 / s.ph) END,
-    CASE WHEN s.sulphates = 0 THEN 0.0 ELSE h.sulphates * (1.0 / s.sulphates) END,
-    CASE WHEN s.alcohol = 0 THEN 0.0 ELSE h.alcohol * (1.0 / s.alcohol) END
+    CASE WHEN (SELECT fixed_acidity FROM s) = 0 THEN 0.0 ELSE h.fixed_acidity * (1.0 / (SELECT fixed_acidity FROM s)) END,
+    CASE WHEN (SELECT volatile_acidity FROM s) = 0 THEN 0.0 ELSE h.volatile_acidity * (1.0 / (SELECT volatile_acidity FROM s)) END,
+    CASE WHEN (SELECT citric_acid FROM s) = 0 THEN 0.0 ELSE h.citric_acid * (1.0 / (SELECT citric_acid FROM s)) END,
+    CASE WHEN (SELECT residual_sugar FROM s) = 0 THEN 0.0 ELSE h.residual_sugar * (1.0 / (SELECT residual_sugar FROM s)) END,
+    CASE WHEN (SELECT chlorides FROM s) = 0 THEN 0.0 ELSE h.chlorides * (1.0 / (SELECT chlorides FROM s)) END,
+    CASE WHEN (SELECT free_sulfur_dioxide FROM s) = 0 THEN 0.0 ELSE h.free_sulfur_dioxide * (1.0 / (SELECT free_sulfur_dioxide FROM s)) END,
+    CASE WHEN (SELECT total_sulfur_dioxide FROM s) = 0 THEN 0.0 ELSE h.total_sulfur_dioxide * (1.0 / (SELECT total_sulfur_dioxide FROM s)) END,
+    CASE WHEN (SELECT density FROM s) = 0 THEN 0.0 ELSE h.density * (1.0 / (SELECT density FROM s)) END,
+    CASE WHEN (SELECT ph FROM s) = 0 THEN 0.0 ELSE h.ph * (1.0 / (SELECT ph FROM s)) END,
+    CASE WHEN (SELECT sulphates FROM s) = 0 THEN 0.0 ELSE h.sulphates * (1.0 / (SELECT sulphates FROM s)) END,
+    CASE WHEN (SELECT alcohol FROM s) = 0 THEN 0.0 ELSE h.alcohol * (1.0 / (SELECT alcohol FROM s)) END
   ] AS scaled
-FROM holdout_assays h, s
+FROM holdout_assays h
 WHERE h.fixed_acidity IS NOT NULL AND NOT isnan(h.fixed_acidity)
   AND h.volatile_acidity IS NOT NULL AND NOT isnan(h.volatile_acidity)
   AND h.citric_acid IS NOT NULL AND NOT isnan(h.citric_acid)
