@@ -93,3 +93,21 @@ def test_dataset_metrics_keeps_empty_dataset(spark):
     rep = {r.dataset: r for r in M.dataset_metrics({"a": a, "empty": empty}).collect()}
     assert (rep["a"].n_scored, rep["a"].n_quarantined, rep["a"].n_rows) == (2, 1, 1)
     assert rep["empty"].n_rows == 0 and rep["empty"].accuracy is None and rep["empty"].f1 is None
+
+
+def test_metrics_equal_sparks_evaluator_on_scored_holdout(spark):
+    from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+
+    from conftest import data_dir
+    from gradewise.operators import model as mdl
+    from gradewise.plans import jobs
+    from gradewise.sources.tables import HOLDOUT, TRAINING, read_table
+
+    base = data_dir("sf0.001")
+    model = jobs.fit_model(read_table(spark, base, TRAINING))
+    scored = mdl.score_usable(model, read_table(spark, base, HOLDOUT).where("quality IS NOT NULL"))
+    evaluator = MulticlassClassificationEvaluator(labelCol="quality", predictionCol="prediction")
+    assert M.accuracy(scored).first().accuracy == pytest.approx(
+        evaluator.evaluate(scored, {evaluator.metricName: "accuracy"}), abs=1e-12)
+    assert M.weighted_f1(scored).first().f1 == pytest.approx(
+        evaluator.evaluate(scored, {evaluator.metricName: "f1"}), abs=1e-12)
