@@ -62,13 +62,14 @@ def feature_profile(tables: Mapping[str, DataFrame], features: Sequence[str] = F
 
 
 def feature_quantiles(tables: Mapping[str, DataFrame], features: Sequence[str] = FEATURES,
-                      probs: Sequence[float] = QUANTILE_PROBS, accuracy: int = 10000) -> DataFrame:
+                      probs: Sequence[float] = QUANTILE_PROBS, accuracy: int = 1000) -> DataFrame:
     """Approximate percentiles of valid values (Greenwald-Khanna sketches).
 
     ``percentile_approx`` keeps a mergeable sketch per task, so the pass is
-    one partial-and-final aggregation; with ``accuracy=10000`` the rank error
-    is at most 1/10000 of the values.  Every reported value is one of the
-    values.
+    one partial-and-final aggregation; with ``accuracy=1000`` the rank error
+    is at most 1/1000 of the values, ten times inside a 1% review tolerance,
+    and each sketch stays a few kilobytes.  Every reported value is one of
+    the values.
     """
     names = [f"p{int(round(p * 100)):02d}" for p in probs]
     parts = []
