@@ -135,3 +135,32 @@ def approx_distinct(tables: Mapping[str, DataFrame], key: str = "assay_id", rsd:
              .select(F.lit(name).alias("table_name"), "n_rows", "approx_distinct")
              for name, df in tables.items()]
     return _union_all(parts)
+
+
+def feature_drift(scored_rows: DataFrame, reference: DataFrame, key: str,
+                  features: Sequence[str] = FEATURES) -> DataFrame:
+    """Per (key, feature): count, mean and sample stddev of valid readings, the
+    reference mean and stddev, and the shift of the mean in reference stddevs.
+
+    Both sides are one aggregation pass each (all features at once); only the
+    aggregated rows are unpivoted and joined, by feature name.
+    """
+    def stats(df: DataFrame, keys: list[str]) -> DataFrame:
+        aggs = []
+        for f in features:
+            v = valid_or_null(f)
+            aggs += [F.count(v).alias(f"{f}__n"), F.avg(v).alias(f"{f}__mean"), F.stddev_samp(v).alias(f"{f}__std")]
+        row = df.groupBy(*keys).agg(*aggs)
+        structs = [F.struct(F.lit(f).alias("feature"), F.col(f"{f}__n").alias("n"),
+                            F.col(f"{f}__mean").alias("mean"), F.col(f"{f}__std").alias("std"))
+                   for f in features]
+        return row.select(*keys, F.explode(F.array(*structs)).alias("s")).select(*keys, "s.*")
+
+    current = stats(scored_rows, [key])
+    base = stats(reference, []).select("feature", F.col("mean").alias("reference_mean"),
+                                       F.col("std").alias("reference_stddev"))
+    return current.join(base, "feature").select(
+        key, "feature", F.col("n").cast("bigint").alias("n_rows"), "mean", F.col("std").alias("stddev"),
+        "reference_mean", "reference_stddev",
+        F.when(F.col("reference_stddev") > 0,
+               (F.col("mean") - F.col("reference_mean")) / F.col("reference_stddev")).alias("shift"))

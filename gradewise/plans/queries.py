@@ -400,6 +400,20 @@ def metrics_by_winery_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.metrics_by(scored, ["winery_id", "month"])
 
 
+def feature_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly mean of each reading on incoming deliveries against the fitted training rows.
+
+    ``shift`` is the month's mean minus the training mean, in training
+    standard deviations: the input side of drift, next to the accuracy of
+    :func:`metrics_by_month`.  Months are UTC months of measurement over all
+    deliveries; readings count where they are valid.
+    """
+    incoming = read_table(spark, base_dir, INCOMING).withColumn(
+        "month", F.date_format(utc_wall_clock(spark, "measured_at"), "yyyy-MM"))
+    reference = prepare.fit_rows(read_table(spark, base_dir, TRAINING))
+    return profile.feature_drift(incoming, reference, "month")
+
+
 def prediction_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted against true grade mix on holdout and incoming rows."""
     model = grade_model(spark, base_dir)
