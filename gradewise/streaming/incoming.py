@@ -59,9 +59,29 @@ def read_incoming_stream(spark: SparkSession, source_dir: str, max_files_per_tri
     return reader.load(source_dir)
 
 
-def _start(writer, available_now: bool, processing_time: str, path: str | None = None) -> StreamingQuery:
+# State partitions for aggregations whose state is bounded by design (grade
+# pairs, hours times grades): a handful of state stores hold it all.
+SMALL_STATE_PARTITIONS = 8
+
+
+def _start(writer, available_now: bool, processing_time: str, path: str | None = None,
+           spark: SparkSession | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` fixes its shuffle (state store) partitions.
+
+    A streaming query copies the session's settings when it starts and its
+    checkpoint keeps the partition count for life, so the setting is changed
+    only around ``start`` and restored at once.
+    """
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    return writer.start(path) if path is not None else writer.start()
+    if state_partitions is None or spark is None:
+        return writer.start(path) if path is not None else writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start(path) if path is not None else writer.start()
+    finally:
+        spark.conf.set(key, previous)
 
 
 def scored_stream(spark: SparkSession, source_dir: str, model_path: str, keep: Sequence[str] | None = None,
@@ -125,7 +145,8 @@ def _overwrite_table(path: str):
 
 def start_running_confusion(spark: SparkSession, source_dir: str, model_path: str, table_path: str,
                             checkpoint_dir: str, available_now: bool = False, processing_time: str = "1 minute",
-                            max_files_per_trigger: int | None = None) -> StreamingQuery:
+                            max_files_per_trigger: int | None = None,
+                            state_partitions: int | None = SMALL_STATE_PARTITIONS) -> StreamingQuery:
     """Keep confusion counts of labelled, usable deliveries in checkpointed state.
 
     The state is one row per (grade, prediction) pair; after each batch the
@@ -138,7 +159,7 @@ def start_running_confusion(spark: SparkSession, source_dir: str, model_path: st
               .agg(F.count(F.lit(1)).alias("n_rows")))
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_overwrite_table(table_path)))
-    return _start(writer, available_now, processing_time)
+    return _start(writer, available_now, processing_time, spark=spark, state_partitions=state_partitions)
 
 
 def running_metrics(spark: SparkSession, table_path: str) -> DataFrame:
@@ -149,7 +170,8 @@ def running_metrics(spark: SparkSession, table_path: str) -> DataFrame:
 
 def start_hourly_counts(spark: SparkSession, source_dir: str, model_path: str, table_path: str,
                         checkpoint_dir: str, available_now: bool = False, processing_time: str = "1 minute",
-                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+                        max_files_per_trigger: int | None = None,
+                        state_partitions: int | None = SMALL_STATE_PARTITIONS) -> StreamingQuery:
     """Count usable deliveries per (UTC hour of measurement, predicted grade).
 
     Late deliveries count in their hour however late they come: there is no
@@ -162,7 +184,7 @@ def start_hourly_counts(spark: SparkSession, source_dir: str, model_path: str, t
               .agg(F.count(F.lit(1)).alias("n_rows")))
     writer = (counts.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir)
               .foreachBatch(_overwrite_table(table_path)))
-    return _start(writer, available_now, processing_time)
+    return _start(writer, available_now, processing_time, spark=spark, state_partitions=state_partitions)
 
 
 def _table_exists(spark: SparkSession, path: str) -> bool:

@@ -139,3 +139,16 @@ def test_replayed_batch_reapplies_its_staged_rows(spark, tmp_path, model_path):
     assert {r.assay_id: r.delivery_no for r in after} == {1: 2, 2: 1, 3: 1, 4: 1}
     staged = spark.read.parquet(f"{path}/_staging/slot=1").agg(F.max("_batch_id")).first()[0]
     assert staged == 1
+
+
+def test_small_state_jobs_pin_their_partitions_and_restore_the_session(spark, tmp_path, model_path):
+    path = f"{tmp_path}/hourly"
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    run_in_phases(spark, tmp_path, lambda s, c: S.start_hourly_counts(
+        spark, s, model_path, path, c, available_now=True, state_partitions=3))
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    import glob
+    import os
+
+    state = [d for d in glob.glob(f"{tmp_path}/checkpoint/state/0/*") if os.path.basename(d).isdigit()]
+    assert len(state) == 3
