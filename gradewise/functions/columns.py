@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The eleven lab readings of an assay, in the order the model packs them.
@@ -72,11 +72,6 @@ def first_bad_feature(features: Sequence[str] = FEATURES) -> Column:
     return F.coalesce(*checks)
 
 
-def grade_of(prediction: str = "prediction") -> Column:
-    """A predicted slot (a double such as ``5.0``) as an integer grade."""
-    return F.col(prediction).cast("int")
-
-
 def utc_wall_clock(spark: SparkSession, name: str) -> Column:
     """A TIMESTAMP column as its UTC wall-clock time (TIMESTAMP_NTZ).
 
@@ -90,8 +85,3 @@ def utc_wall_clock(spark: SparkSession, name: str) -> Column:
 def utc_hour_start(name: str) -> Column:
     """Start of the UTC hour holding the instant, as a TIMESTAMP."""
     return F.timestamp_seconds(F.floor(F.unix_seconds(F.col(name)) / 3600) * 3600)
-
-
-def missing_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
-    present = set(df.columns)
-    return [n for n in names if n not in present]

@@ -35,8 +35,6 @@ NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # An integer: optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
-LINES_SCHEMA = "file_name string, line_no int, line string"
-
 # Files up to this size are read as one value each; larger ones by splits.
 WHOLE_FILE_LIMIT = 64 * 1024 * 1024
 

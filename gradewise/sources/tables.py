@@ -16,7 +16,6 @@ TRAINING = "wine_assays"
 HOLDOUT = "holdout_assays"
 INCOMING = "incoming_assays"
 LINES = "delimited_lines"
-ASSAY_TABLES = (TRAINING, HOLDOUT, INCOMING)
 
 _FEATURE_FIELDS = [T.StructField(f, T.DoubleType(), True) for f in FEATURES]
 

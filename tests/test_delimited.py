@@ -2,7 +2,6 @@ from __future__ import annotations
 
 import os
 
-import pytest
 
 from gradewise.functions.columns import FEATURES
 from gradewise.sources import delimited
