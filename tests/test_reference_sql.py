@@ -1,4 +1,5 @@
-"""Reports with reference SQL equal it (DuckDB) on the smallest test tables."""
+"""Reports with reference SQL equal it (DuckDB) on the smallest tables and on the odd ones
+(NULLs, repeated rows and repeated keys)."""
 
 from __future__ import annotations
 
@@ -29,9 +30,10 @@ def _rows(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", available())
-def test_report_equals_reference_sql(spark, name):
-    base = data_dir("sf0.001")
+def test_report_equals_reference_sql(spark, name, scale):
+    base = data_dir(scale)
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
     for t in TABLES:
