@@ -26,3 +26,23 @@ def test_export_round_trips_exactly_and_replaces(spark, scratch):
         with open(f"{path}/{part}", encoding="utf-8") as fh:
             first = fh.readline()
         assert first.startswith("id,note,x,at,prediction")
+
+
+def test_export_round_trips_arbitrary_text(spark, scratch):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    # Made-up notes: arbitrary text with separators, quotes, line breaks, backslashes and accents.
+    alphabet = st.sampled_from(list('ab ,;"\\\n\r\té€'))
+    notes = st.lists(st.one_of(st.none(), st.text(alphabet=alphabet, max_size=12)), min_size=1, max_size=8)
+    counter = iter(range(10_000))
+
+    @settings(max_examples=20, deadline=None)
+    @given(notes)
+    def check(values):
+        df = spark.createDataFrame([(i, v, float(i), None, 1.0) for i, v in enumerate(values)], SCHEMA)
+        path = f"{scratch}/prop-{next(counter)}"
+        write_predictions(df, path)
+        assert sorted(read_predictions(spark, path, SCHEMA).collect()) == sorted(df.collect())
+
+    check()
