@@ -26,9 +26,9 @@ from gradewise.llm.suffixes import common_prefix_reaches, suffix_order
 from gradewise.sources.tables import read_table
 
 SPAN_BYTES = 100
-GROUP_BYTES = 32
+GROUP_BYTES = 16
 #: Bytes of a text looked at together, and bytes of whole keys sorted together.
-SLICE_BYTES, SORT_BYTES = 4 << 20, 6 << 20
+SLICE_BYTES, SORT_BYTES = 4 << 20, 2 << 20
 PLACE = np.uint64((1 << 24) - 1)
 
 
@@ -112,15 +112,16 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            found, parts = _Found(), []
+            found, columns, texts = _Found(), [], []
             for row in block.to_pylist():
                 text, (starts, numbers, keys) = row["text"], segments(row["text"], length)
                 hit = np.isin(starts, np.frombuffer(row["positions"], np.int32))
-                part = pd.DataFrame({"key": keys[hit].view(np.int64), "start": starts[hit], "number": numbers[hit]})
-                part["text"] = [text[i:i + n + length - 1] for i, n in zip(part["start"], part["number"])]
-                parts.append(part.assign(row_key=row["row_key"], doc_id=LAST_ID if row["doc_id"] is None else row["doc_id"]))
-            frame = pd.concat(parts, ignore_index=True)
-            frame["digest"] = [xxhash.xxh3_64_intdigest(x) for x in frame["text"]]
+                starts, numbers = starts[hit], numbers[hit]
+                doc_id = LAST_ID if row["doc_id"] is None else row["doc_id"]
+                columns.append((keys[hit].view(np.int64), np.full(len(starts), row["row_key"]), np.full(len(starts), doc_id), starts, numbers))
+                texts += [text[i:j] for i, j in zip(starts.tolist(), (starts + numbers + length - 1).tolist())]
+            frame = pd.DataFrame({name: np.concatenate(x) for name, x in zip(names, zip(*columns))} | {"text": texts})
+            frame["digest"] = [xxhash.xxh3_64_intdigest(x) for x in texts]
             frame = _unlike(frame, found)
             out = [(int(b), x[names].to_numpy(np.int64).T.tobytes(), b"".join(x["text"]), 0, None)
                    for b, x in frame.groupby(frame["key"].to_numpy().view(np.uint64) % np.uint64(buckets))]

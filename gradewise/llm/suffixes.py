@@ -15,12 +15,13 @@ import numpy as np
 
 #: Suffixes taken from the queues at once at most.
 STRETCH = 1 << 18
+START = np.zeros(1, np.int64)
 
 
 def _queue(n: int) -> np.ndarray:
     """``n`` places marked empty (-1), on disk; the file has no name and goes with the array."""
     with tempfile.TemporaryFile() as f:
-        places = np.memmap(f, np.int32, "w+", shape=max(n, 1))
+        places = np.memmap(f, np.int32, "w+", shape=max(n, 1)).view(np.ndarray)
     places[:] = -1
     return places
 
@@ -37,21 +38,25 @@ def _drain(queue: np.ndarray, heads: np.ndarray, text: np.ndarray, follows: np.n
     """Read ``queue`` from its start and put each suffix's predecessor, where ``follows`` allows it, at its character's head."""
     at, stretch = 0, STRETCH
     while at < len(queue):
-        part = np.asarray(queue[at:at + stretch])
+        part = queue[at:at + stretch]
         empty = part < 0
         taken = int(empty.argmax()) if empty.any() else len(part)
         before = part[:taken] - 1
         before = before[before >= 0]
         before = before[follows[before]]
+        at += taken
+        stretch = min(STRETCH, max(256, 2 * taken))
+        if not len(before):
+            continue
         chars = text[before]
-        order = np.argsort(chars, kind="stable")
+        order = chars.argsort(kind="stable")
         chars = chars[order]
-        place = _within(chars)
-        queue[heads[chars] + place] = before[order]
-        last = np.append(chars[1:] != chars[:-1], True) if len(chars) else np.zeros(0, bool)
-        heads[chars[last]] += place[last] + 1
-        at += taken
-        stretch = min(STRETCH, max(64, 2 * taken))
+        lead = np.flatnonzero(chars[1:] != chars[:-1]) + 1
+        lead = np.concatenate((START, lead))
+        many = np.diff(lead, append=len(chars))
+        distinct = chars[lead]
+        queue[np.repeat(heads[distinct] - lead, many) + np.arange(len(chars))] = before[order]
+        heads[distinct] += many
 
 
 def _induced(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, span: int) -> np.ndarray:
@@ -64,7 +69,7 @@ def _induced(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, span: int)
     queue[(starts + falling_of)[chars[order]] + _within(chars[order])] = seeds[order]
     _drain(queue, starts.copy(), text, ~rising)
     is_falling = ~rising[queue]
-    falling = np.asarray(queue)[is_falling]
+    falling = np.array(queue[is_falling])
     # The rising suffixes follow from the end of the order, so their queues are kept back to front.
     rising_of = np.bincount(text[rising], minlength=span)
     total = (falling_of + rising_of)[::-1]
@@ -74,7 +79,7 @@ def _induced(text: np.ndarray, rising: np.ndarray, seeds: np.ndarray, span: int)
     queue[(starts + rising_of)[text[back]] + _within(text[back])] = back
     queue[starts[0]] = len(text) - 1
     _drain(queue, starts, text, rising)
-    return np.asarray(queue)[::-1]
+    return np.array(queue[::-1])
 
 
 def suffix_order(text: np.ndarray, span: int) -> np.ndarray:
