@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.llm.common import blocks
-from gradewise.llm.repeats import LAST_ID, Entries, Groups, keyed, marked, mixed
+from gradewise.llm.repeats import LAST_ID, Entries, Groups, decoded, keyed, marked, mixed
 from gradewise.sources.tables import read_table
 
 WINDOW_WORDS = 13
@@ -36,28 +36,28 @@ def window_keys(text: bytes | None, width: int) -> tuple[int, np.ndarray]:
 
 
 def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
-    """``(row_key, positions)``: where windows of ``width`` words start that also start in a document with a smaller id."""
+    """``(row_key, hits)``: where windows of ``width`` words start that also start in a document with a smaller id."""
     block = (width + 1) // 2
 
     def anchors(row: dict) -> Entries:
         n, keys = window_keys(row["text"], block)
         at = np.arange(len(keys))
-        return Entries(n, at, keys, (at % block != 0).astype(np.int64))  # value 0: an indexed block
+        return Entries(n, at, keys, ((at % block != 0).astype(np.int64),))  # value 0: an indexed block
 
-    def hit(values: np.ndarray, groups: Groups) -> np.ndarray:
-        return (groups.size > 1) & (values[groups.first] == 0)
+    def hit(values: list[np.ndarray], groups: Groups) -> np.ndarray:
+        return 2 * ((groups.size > 1) & (values[0][groups.first] == 0))
 
     def around(row: dict) -> Entries:
         n, keys = window_keys(row["text"], width)
         near = np.zeros(len(keys) + width, bool)
-        hits = np.frombuffer(row["positions"], np.int32)
+        hits = decoded(row["hits"])[0]
         for back in range(width - block + 1):
             near[np.maximum(hits - back, 0)] = True
         at = np.flatnonzero(near[:len(keys)])
-        return Entries(n, at, keys[at], np.full(len(at), LAST_ID if row["doc_id"] is None else row["doc_id"]))
+        return Entries(n, at, keys[at], (np.full(len(at), LAST_ID if row["doc_id"] is None else row["doc_id"]),))
 
-    def later(values: np.ndarray, groups: Groups) -> np.ndarray:
-        return values > values[groups.first]
+    def later(values: list[np.ndarray], groups: Groups) -> np.ndarray:
+        return 2 * (values[0] > values[0][groups.first])
 
     hits = marked(rows, anchors, hit, key_bytes=5)
     return marked(rows.join(hits, "row_key").sortWithinPartitions("row_key"), around, later)
@@ -75,11 +75,11 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Data
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             kept, counts = [], []
-            for text, positions in zip(block.column("text").to_pylist(), block.column("positions").to_pylist()):
+            for text, hits in zip(block.column("text").to_pylist(), block.column("hits").to_pylist()):
                 words = (text or b"").split()
-                if positions:
+                if hits:
                     edges = np.zeros(len(words) + width + 1, np.int32)
-                    starts = np.frombuffer(positions, np.int32)
+                    starts = decoded(hits)[0]
                     edges[starts] += 1
                     edges[starts + width] -= 1
                     stays = np.cumsum(edges)[:len(words)] == 0
@@ -93,7 +93,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = WINDOW_WORDS) -> Data
                                    "n_words": pa.array(total, pa.int64()), "n_removed": pa.array(removed, pa.int64())})
 
     joined = rows.join(repeated_windows(rows, width), "row_key", "left")
-    return joined.select("doc_id", "text", "positions").mapInArrow(cut, "doc_id long, text binary, n_words long, n_removed long")
+    return joined.select("doc_id", "text", "hits").mapInArrow(cut, "doc_id long, text binary, n_words long, n_removed long")
 
 
 def documents_without_passages(spark: SparkSession, base_dir: str) -> DataFrame:

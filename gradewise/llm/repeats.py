@@ -1,6 +1,6 @@
 """Finding equal stretches of text across a corpus by exchanging their hashes.
 
-Every document is turned into entries: a position, a 64-bit key of the text there and a value that orders
+Every document is turned into entries: a position, a 64-bit key of the text there and values that order
 entries of equal key.  Keys are dealt into buckets, where equal ones meet.  What travels is packed arrays, a few
 bytes per entry, not a row each.  Entries that a block of documents can settle by itself stay
 there, so a stretch that millions of documents share is sent once per block and not once per document.
@@ -29,11 +29,11 @@ class Entries(NamedTuple):
     span: int
     positions: np.ndarray
     keys: np.ndarray
-    values: np.ndarray
+    values: tuple[np.ndarray, ...]
 
 
 class Groups(NamedTuple):
-    """Entries sorted by key and value; ``first`` and ``size`` give each entry's group."""
+    """Entries sorted by key and values; ``first`` and ``size`` give each entry's group of equal keys."""
 
     order: np.ndarray
     leads: np.ndarray
@@ -41,8 +41,8 @@ class Groups(NamedTuple):
     size: np.ndarray
 
 
-def grouped(keys: np.ndarray, values: np.ndarray) -> Groups:
-    order = np.lexsort((values, keys))
+def grouped(keys: np.ndarray, values: list[np.ndarray]) -> Groups:
+    order = np.lexsort((*reversed(values), keys))
     ranked = keys[order]
     leads = np.ones(len(keys), bool)
     leads[1:] = ranked[1:] != ranked[:-1]
@@ -74,15 +74,21 @@ def keyed(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     return docs.select(F.xxhash64(doc_id, text).alias("row_key"), doc_id.alias("doc_id"), text.cast("binary").alias("text"), *carry)
 
 
-def marked(rows: DataFrame, entries: Callable[[dict], Entries], mark: Callable[[np.ndarray, Groups], np.ndarray], key_bytes: int = 8) -> DataFrame:
-    """``(row_key, positions)`` of the entries that ``mark`` picks among all entries of equal key in the corpus.
+def decoded(hits: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and codes of the ``hits`` of :func:`marked`."""
+    numbers = np.frombuffer(hits, np.int64)
+    return numbers >> 16, numbers & 0xFFFF
 
-    ``rows`` has ``row_key`` and ``text``, and ``entries`` gets each row.  ``mark`` gets the sorted values and their groups.
-    It must pick an entry of a part of the corpus only if it would pick it in the whole, where the
-    part's first entry stands for all that were picked.  With fewer ``key_bytes`` unequal keys may rarely count as equal.
+
+def marked(rows: DataFrame, entries: Callable[[dict], Entries], mark: Callable[[list[np.ndarray], Groups], np.ndarray], key_bytes: int = 8) -> DataFrame:
+    """``(row_key, hits)``: the entries to which ``mark`` gives a code, judged among all entries of equal key in the corpus.
+
+    ``rows`` has ``row_key`` and ``text``, and ``entries`` gets each row.  ``mark`` gets the sorted values and their groups, and returns
+    codes below 65536; 0 is no hit.  An even code must hold for the whole corpus if it holds for a part of it, where the
+    part's first entry stands for all others with even codes.  With fewer ``key_bytes`` unequal keys may rarely count as equal.
     """
     buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    schema = "bucket int, block long, keys binary, vals binary, positions binary, row_keys binary, starts binary"
+    schema = "bucket int, block long, keys binary, vals array<binary>, positions binary, row_keys binary, starts binary"
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -90,18 +96,20 @@ def marked(rows: DataFrame, entries: Callable[[dict], Entries], mark: Callable[[
             found = [entries(row) for row in block.to_pylist()]
             starts = np.cumsum([0, *[x.span for x in found]])
             positions = np.concatenate([x.positions + s for x, s in zip(found, starts)])
-            keys, values = np.concatenate([x.keys for x in found]), np.concatenate([x.values for x in found])
+            keys, values = np.concatenate([x.keys for x in found]), [np.concatenate(x) for x in zip(*[x.values for x in found])]
             groups = grouped(keys, values)
-            picked = mark(values[groups.order], groups)
-            sent = groups.order[~picked | groups.leads]
+            codes = mark([x[groups.order] for x in values], groups)
+            settled = (codes > 0) & (codes % 2 == 0)
+            sent = groups.order[~settled | groups.leads]
             bucket = keys[sent] % np.uint64(buckets)
             sent = sent[np.argsort(bucket.astype(np.uint16 if buckets < 65536 else np.uint64), kind="stable")]
             cuts = np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))
-            out = [(b, number, _packed(keys[part], 0, key_bytes), _packed(values[part], 0, 8), _packed(positions[part], 4, 4), None, None)
+            out = [(b, number, _packed(keys[part], 0, key_bytes), [_packed(x[part], 0, 8) for x in values], _packed(positions[part], 4, 4), None, None)
                    for b, part in enumerate(np.split(sent, cuts[:-1])) if len(part)]
             own = np.array(block.column("row_key").to_pylist(), np.int64)
-            out.append((number % buckets, number, None, None, _packed(positions[groups.order[picked]], 4, 4), own.tobytes(), starts.astype(np.int64).tobytes()))
-            types = (pa.int32(), pa.int64(), *[pa.binary()] * 5)
+            known = positions[groups.order[settled]] << 16 | codes[settled]
+            out.append((number % buckets, number, None, None, _packed(known, 0, 8), own.tobytes(), starts.astype(np.int64).tobytes()))
+            types = (pa.int32(), pa.int64(), pa.binary(), pa.list_(pa.binary()), *[pa.binary()] * 3)
             yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out), types)], ["bucket", "block", "keys", "vals", "positions", "row_keys", "starts"])
             number += 1
 
@@ -116,22 +124,23 @@ def marked(rows: DataFrame, entries: Callable[[dict], Entries], mark: Callable[[
             return
         sizes = frame["positions"].map(len).to_numpy() // 4
         keys = np.concatenate([_unpacked(x, 0, key_bytes) for x in frame["keys"]])
-        values = np.concatenate([_unpacked(x, 0, 8) for x in frame["vals"]]).astype(np.int64)
+        values = [np.concatenate([_unpacked(x, 0, 8) for x in column]).astype(np.int64) for column in zip(*frame["vals"])]
         groups = grouped(keys, values)
-        picked = np.zeros(len(keys), bool)
-        picked[groups.order[mark(values[groups.order], groups)]] = True
-        for block, data, part in zip(frame["block"], frame["positions"], np.split(picked, np.cumsum(sizes)[:-1])):
+        codes = np.zeros(len(keys), np.int64)
+        codes[groups.order] = mark([x[groups.order] for x in values], groups)
+        for block, data, part in zip(frame["block"], frame["positions"], np.split(codes, np.cumsum(sizes)[:-1])):
             if part.any():
-                yield pd.DataFrame({"block": [block], "positions": [_packed(_unpacked(data, 4, 4)[part], 4, 4)], "row_keys": [None], "starts": [None]})
+                hits = (_unpacked(data, 4, 4).astype(np.int64) << 16 | part)[part > 0]
+                yield pd.DataFrame({"block": [block], "positions": [_packed(hits, 0, 8)], "row_keys": [None], "starts": [None]})
 
     def by_document(group: pd.DataFrame) -> pd.DataFrame:
         listing = group[group["row_keys"].notna()].iloc[0]
         own, starts = np.frombuffer(listing["row_keys"], np.int64), np.frombuffer(listing["starts"], np.int64)
-        positions = np.unique(np.concatenate([_unpacked(x, 4, 4) for x in group["positions"]]).astype(np.int64))
-        cuts = np.searchsorted(positions, starts)
-        rows = [(k, (positions[i:j] - s).astype(np.int32).tobytes()) for k, s, i, j in zip(own, starts, cuts, cuts[1:]) if j > i]
-        return pd.DataFrame(rows, columns=["row_key", "positions"])
+        hits = np.unique(np.concatenate([_unpacked(x, 0, 8) for x in group["positions"]]).astype(np.int64))
+        cuts = np.searchsorted(hits, starts << 16)
+        rows = [(k, (hits[i:j] - (s << 16)).tobytes()) for k, s, i, j in zip(own, starts, cuts, cuts[1:]) if j > i]
+        return pd.DataFrame(rows, columns=["row_key", "hits"])
 
     dealt = rows.mapInArrow(deal, schema).repartitionById(buckets, F.col("bucket"))
     settled = dealt.mapInPandas(settle, "block long, positions binary, row_keys binary, starts binary")
-    return settled.groupBy("block").applyInPandas(by_document, "row_key long, positions binary").dropDuplicates(["row_key"])
+    return settled.groupBy("block").applyInPandas(by_document, "row_key long, hits binary").dropDuplicates(["row_key"])

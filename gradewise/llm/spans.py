@@ -3,9 +3,10 @@
 Suffix arrays are built shard by shard, so equal stretches of ``length`` bytes must meet in one shard.  Each
 stretch is dealt by its smallest byte groups under two orders, which depend on its bytes alone.
 Neighbouring stretches mostly share them and travel together as one segment.  Segments whose key occurs
-only once in the corpus cannot repeat and stay where they are.  In a shard, equal segments are reduced to the
-first, the suffixes of the others are sorted, and neighbours with a common prefix of ``length`` bytes or
-more are repeats; all but the earliest are removed.
+only once in the corpus cannot repeat.  Equal segments are reduced to the first before anything travels: their
+digests show that the others repeat as a whole.  Where unlike segments share a key, their text goes to the key's
+shard, its suffixes are sorted, and neighbours with a common prefix of ``length`` bytes or more are
+repeats; all but the earliest are removed.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gradewise.llm.common import blocks
-from gradewise.llm.repeats import LAST_ID, Entries, Groups, keyed, marked, mixed
+from gradewise.llm.repeats import LAST_ID, Entries, Groups, decoded, keyed, marked, mixed
 from gradewise.llm.suffixes import common_prefix_reaches, suffix_order
 from gradewise.sources.tables import read_table
 
@@ -30,6 +31,7 @@ GROUP_BYTES = 16
 #: Bytes of a text looked at together, and bytes of whole keys sorted together.
 SLICE_BYTES, SORT_BYTES = 4 << 20, 2 << 20
 PLACE = np.uint64((1 << 24) - 1)
+DIGEST = (1 << 40) - 1
 
 
 def segments(text: bytes | None, length: int = SPAN_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,43 +91,45 @@ class _Found:
         return runs[leads, 0], [x.astype(np.int32).tobytes() for x in np.split(runs[:, 1:], leads[1:])] if len(runs) else []
 
 
-def _unlike(frame: pd.DataFrame, found: _Found) -> pd.DataFrame:
-    """The first of each set of equal segments; the others are repeats as a whole.  A row met twice counts once."""
-    frame = frame.sort_values(["doc_id", "row_key", "start"], ignore_index=True).drop_duplicates(["row_key", "start"])
-    again = frame.duplicated(["key", "digest"])
-    found.add(*(frame.loc[again, c].to_numpy() for c in ("row_key", "start", "number")))
-    return frame[~again]
-
-
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """``(row_key, runs)``: packed pairs of a place and a number of places where stretches start that occur earlier."""
     buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def entries(row: dict) -> Entries:
-        starts, _, keys = segments(row["text"], length)
-        return Entries(len(row["text"] or b""), starts, keys, np.zeros(len(keys), np.int64))
-
-    def shared(values: np.ndarray, groups: Groups) -> np.ndarray:
-        return groups.size > 1
-
-    names = ["key", "row_key", "doc_id", "start", "number"]
+        text, (starts, numbers, keys) = row["text"] or b"", segments(row["text"], length)
+        digests = np.fromiter((xxhash.xxh3_64_intdigest(text[i:j]) & DIGEST for i, j in zip(starts.tolist(), (starts + numbers + length - 1).tolist())), np.int64, len(starts))
+        # Equal segments are equally long, so their number of stretches may stand in the digest.
+        return Entries(len(text), starts, keys, (digests << 8 | numbers, np.full(len(starts), LAST_ID if row["doc_id"] is None else row["doc_id"]), starts))
+
+    def compared(values: list[np.ndarray], groups: Groups) -> np.ndarray:
+        """Twice the number of stretches for a segment that occurs earlier, one more for one whose key has unlike segments."""
+        digests, doc_ids, starts = values
+        lead = groups.leads | (digests != np.roll(digests, 1))
+        first = np.maximum.accumulate(np.where(lead, np.arange(len(lead)), 0))
+        later = (doc_ids != doc_ids[first]) | (starts != starts[first])
+        unlike = digests[groups.first] != digests[groups.first + groups.size - 1]
+        return np.where(later | unlike, 2 * (digests & 0xFF) + ~later, 0)
+
+    numbers = ["key", "row_key", "doc_id", "start", "number"]
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             found, columns, texts = _Found(), [], []
             for row in block.to_pylist():
-                text, (starts, numbers, keys) = row["text"], segments(row["text"], length)
-                hit = np.isin(starts, np.frombuffer(row["positions"], np.int32))
-                starts, numbers = starts[hit], numbers[hit]
-                doc_id = LAST_ID if row["doc_id"] is None else row["doc_id"]
-                columns.append((keys[hit].view(np.int64), np.full(len(starts), row["row_key"]), np.full(len(starts), doc_id), starts, numbers))
-                texts += [text[i:j] for i, j in zip(starts.tolist(), (starts + numbers + length - 1).tolist())]
-            frame = pd.DataFrame({name: np.concatenate(x) for name, x in zip(names, zip(*columns))} | {"text": texts})
-            frame["digest"] = [xxhash.xxh3_64_intdigest(x) for x in texts]
-            frame = _unlike(frame, found)
-            out = [(int(b), x[names].to_numpy(np.int64).T.tobytes(), b"".join(x["text"]), 0, None)
-                   for b, x in frame.groupby(frame["key"].to_numpy().view(np.uint64) % np.uint64(buckets))]
-            out += [(int(k) % buckets, None, None, int(k), runs) for k, runs in zip(*found.rows())]
+                starts, codes = decoded(row["hits"])
+                is_open, many = codes % 2 == 1, codes >> 1
+                found.add(np.full(np.count_nonzero(~is_open), row["row_key"]), starts[~is_open], many[~is_open])
+                if is_open.any():
+                    starts, many = starts[is_open], many[is_open]
+                    own, _, keys = segments(row["text"], length)
+                    doc_id = LAST_ID if row["doc_id"] is None else row["doc_id"]
+                    columns.append((keys[np.searchsorted(own, starts)].view(np.int64), np.full(len(starts), row["row_key"]), np.full(len(starts), doc_id), starts, many))
+                    texts += [row["text"][i:j] for i, j in zip(starts.tolist(), (starts + many + length - 1).tolist())]
+            out = [(int(k) % buckets, None, None, int(k), runs) for k, runs in zip(*found.rows())]
+            if columns:
+                frame = pd.DataFrame({name: np.concatenate(x) for name, x in zip(numbers, zip(*columns))} | {"text": texts})
+                out += [(int(b), x[numbers].to_numpy(np.int64).T.tobytes(), b"".join(x["text"]), 0, None)
+                        for b, x in frame.groupby(frame["key"].to_numpy().view(np.uint64) % np.uint64(buckets))]
             if out:
                 types = (pa.int32(), pa.binary(), pa.binary(), pa.int64(), pa.binary())
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out), types)], ["bucket", "segments", "text", "row_key", "runs"])
@@ -135,21 +139,19 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
         for batch in frames:
             settled = batch["segments"].isna()
             yield batch.loc[settled, ["row_key", "runs"]]
-            for numbers, text in zip(batch.loc[~settled, "segments"], batch.loc[~settled, "text"]):
-                part = pd.DataFrame(np.frombuffer(numbers, np.int64).reshape(len(names), -1).T, columns=names)
+            for data, text in zip(batch.loc[~settled, "segments"], batch.loc[~settled, "text"]):
+                part = pd.DataFrame(np.frombuffer(data, np.int64).reshape(len(numbers), -1).T, columns=numbers)
                 ends = np.cumsum(part["number"] + length - 1).tolist()
-                part["text"] = [text[i:j] for i, j in zip([0, *ends], ends)]
-                part["digest"] = [xxhash.xxh3_64_intdigest(x) for x in part["text"]]
-                parts.append(part)
+                parts.append(part.assign(text=[text[i:j] for i, j in zip([0, *ends], ends)]))
         if not parts:
             return
-        frame = _unlike(pd.concat(parts, ignore_index=True), found).sort_values("key", kind="stable")
+        frame = pd.concat(parts, ignore_index=True).drop_duplicates(["row_key", "start"]).sort_values("key", kind="stable")  # a row may repeat
         sizes = frame["number"].to_numpy() + length - 1
         key_leads = np.flatnonzero(np.diff(frame["key"].to_numpy(), prepend=frame["key"].iloc[0] - 1))
         load = (np.cumsum(sizes) - sizes)[key_leads] // SORT_BYTES
         cuts = key_leads[np.flatnonzero(np.diff(load, prepend=load[0]))]
         for some in np.split(np.arange(len(frame)), cuts):
-            part = frame.iloc[some].sort_values(["doc_id", "row_key", "start"])
+            part = frame.iloc[some].sort_values(["doc_id", "start", "row_key"])
             sizes = part["number"].to_numpy() + length - 1
             repeated = _repeats(np.frombuffer(b"".join(part["text"]), np.uint8), sizes, length)
             edges = np.flatnonzero(np.diff(repeated, prepend=False, append=False))
@@ -160,8 +162,7 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
         keys, runs = found.rows()
         yield pd.DataFrame({"row_key": keys, "runs": runs})
 
-    hits = marked(rows, entries, shared, key_bytes=5)
-    candidates = rows.join(hits, "row_key").sortWithinPartitions("row_key")
+    candidates = rows.join(marked(rows, entries, compared, key_bytes=5), "row_key").sortWithinPartitions("row_key")
     dealt = candidates.mapInArrow(deal, "bucket int, segments binary, text binary, row_key long, runs binary").repartitionById(buckets, F.col("bucket"))
     return dealt.mapInPandas(settle, "row_key long, runs binary").groupBy("row_key").agg(F.collect_list("runs").alias("runs"))
 
