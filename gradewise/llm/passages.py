@@ -59,7 +59,7 @@ def repeated_windows(rows: DataFrame, width: int) -> DataFrame:
     def later(values: list[np.ndarray], groups: Groups) -> np.ndarray:
         return 2 * (values[0] > values[0][groups.first])
 
-    hits = marked(rows, anchors, hit, key_bytes=5)
+    hits = marked(rows, anchors, hit, key_bytes=4)
     return marked(rows.join(hits, "row_key").sortWithinPartitions("row_key"), around, later)
 
 
