@@ -32,6 +32,8 @@ from gradewise.functions.columns import FEATURES, LABEL
 
 # A number: optional sign, digits, optionally '.' and digits.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+# Any decimal number, also without digits on one side of the point or with an exponent.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integer: optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -40,7 +42,7 @@ WHOLE_FILE_LIMIT = 64 * 1024 * 1024
 
 
 def _strip_one_cr(c: Column) -> Column:
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def _trim_all(c: Column) -> Column:
@@ -70,7 +72,14 @@ def _root_pattern(root: str) -> str:
     elif path.startswith("file:"):
         path = path[len("file:"):]
     path = "/" + path.strip("/")
-    return r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?" + "\\Q" + path + "\\E/(.*)$"
+    return r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?(?://[^/]*)?" + "\\Q" + path + "\\E(?:/(.*))?$"
+
+
+def _relative_name(path: Column, root: str) -> Column:
+    """The path below ``root``, or the file's own name when ``root`` is the file."""
+    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    below = F.regexp_extract(decoded, _root_pattern(root), 1)
+    return F.when(below == "", F.element_at(F.split(decoded, "/"), -1)).otherwise(below)
 
 
 def read_file_lines(spark: SparkSession, root: str, max_bytes: int | None = None) -> DataFrame:
@@ -88,13 +97,13 @@ def read_file_lines(spark: SparkSession, root: str, max_bytes: int | None = None
     files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     if max_bytes is not None:
         files = files.where(F.col("_metadata.file_size") <= max_bytes)
-    files = files.select(F.col("_metadata.file_path").alias("path"), F.col("value"))
+    # Reading by lines drops a byte-order mark, so it is dropped here too.
+    files = files.select(F.col("_metadata.file_path").alias("path"), F.regexp_replace("value", "^\ufeff", "").alias("value"))
     raw = F.split(F.col("value"), "\n", -1)
     lines = (F.when(F.col("value") == "", F.array().cast("array<string>"))
              .when(F.col("value").endswith("\n"), F.slice(raw, 1, F.size(raw) - 1))
              .otherwise(raw))
-    decoded = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
-    per_file = files.select(F.regexp_extract(decoded, _root_pattern(root), 1).alias("file_name"),
+    per_file = files.select(_relative_name(F.col("path"), root).alias("file_name"),
                             lines.alias("lines"))
     # The header is taken before exploding, so exploded rows never carry the
     # file's whole line array.
@@ -129,9 +138,8 @@ def read_lines(spark: SparkSession, root: str, min_bytes: int | None = None) ->
                                                      F.count(F.lit(1)).alias("n_lines"))
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("offset", F.coalesce(F.sum("n_lines").over(earlier), F.lit(0)))
-    decoded = F.url_decode(F.replace(F.col("path"), F.lit("+"), F.lit("%2B")))
     return (scan.join(splits, ["path", "block_start"])
-            .select(F.regexp_extract(decoded, _root_pattern(root), 1).alias("file_name"),
+            .select(_relative_name(F.col("path"), root).alias("file_name"),
                     (F.col("offset") + F.col("seq") - F.col("first_seq") + 1).cast("int").alias("line_no"),
                     "line"))
 
@@ -172,8 +180,8 @@ def header_report(lines: DataFrame, sep: str = ";") -> DataFrame:
 
 
 def role_of(file_name: Column) -> Column:
-    """The folder a file sits in (``train``, ``holdout`` or ``score``)."""
-    return F.element_at(F.split(file_name, "/"), -2)
+    """The folder a file sits in (``train``, ``holdout`` or ``score``); NULL for a file in no folder."""
+    return F.try_element_at(F.split(file_name, "/"), F.lit(-2))
 
 
 def _with_names(lines: DataFrame, sep: str) -> DataFrame:
@@ -202,7 +210,8 @@ def _field(name: str) -> Column:
 
 def parse_number(field: Column) -> Column:
     t = _trim_all(field)
-    return F.when(t.rlike(NUMBER_PATTERN), t.cast("double"))
+    value = F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_integer(field: Column) -> Column:

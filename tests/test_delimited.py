@@ -128,3 +128,26 @@ def test_large_files_are_read_by_splits_with_the_same_result(spark, scratch):
     whole = delimited.read_file_lines(spark, scratch)
     assert sorted(routed.collect(), key=repr) == sorted(whole.collect(), key=repr)
     assert delimited.read_file_lines(spark, scratch, max_bytes=limit).select("file_name").distinct().count() == 1
+
+
+def test_both_readers_give_equal_rows(spark, scratch):
+    text = "﻿" + HEADER + "\r\n" + ";".join(["1.5"] * 11 + ["6"]) + "\r\n" + ";".join([".5", "1e-3", "NaN", "1d", "1e999", *["2"] * 6, "5"])
+    write(scratch, "lab/train/a.csv", [])
+    with open(os.path.join(scratch, "lab/train/a.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write(text)
+    rows = [sorted(map(tuple, delimited.parse_lines(delimited.read_export_lines(spark, scratch, limit)).collect()), key=str) for limit in (1, 64 << 20)]
+    assert rows[0] == rows[1]
+    assert rows[0][0][2:7] == (0.5, 0.001, None, None, None) and rows[0][1][2] == 1.5
+
+
+def test_one_file_or_a_flat_folder_has_no_role(spark, scratch):
+    write(scratch, "a.csv", [HEADER, ";".join(["1"] * 11 + ["6"])])
+    for root in (scratch, f"{scratch}/a.csv"):
+        for whole in (True, False):
+            row = delimited.read_delimited(spark, root, whole_files=False).first() if not whole else delimited.read_delimited(spark, root).first()
+            assert (row.file_name, row.role, row.fixed_acidity, row.quality) == ("a.csv", None, 1.0, 6)
+
+
+def test_only_one_carriage_return_is_dropped(spark):
+    lines = spark.createDataFrame([("f", 1, "a;b\r\r")], "file_name string, line_no int, line string")
+    assert [r.clean_name for r in delimited.header_report(lines).orderBy("position").collect()] == ["a", "b\r"]
