@@ -18,6 +18,7 @@ runs per row.
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -45,10 +46,10 @@ def use_rocksdb_state_store(spark: SparkSession) -> None:
     """Keep streaming state in RocksDB on executor disks instead of the JVM heap.
 
     Call once, before the first streaming query of the session starts; a
-    checkpoint keeps the provider it was created with.  Worth it for
-    :func:`start_dedup`, whose state holds every delivery key ever seen.
+    checkpoint keeps the provider it was created with.  :func:`start_dedup`,
+    whose state holds every delivery key ever seen, always uses it.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    spark.conf.set(STATE_STORE, ROCKSDB_PROVIDER)
 
 
 def read_incoming_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,24 +65,32 @@ def read_incoming_stream(spark: SparkSession, source_dir: str, max_files_per_tri
 SMALL_STATE_PARTITIONS = 8
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STARTING = threading.Lock()
+
+
 def _start(writer, available_now: bool, processing_time: str, path: str | None = None,
-           spark: SparkSession | None = None, state_partitions: int | None = None) -> StreamingQuery:
-    """Start a query; ``state_partitions`` fixes its shuffle (state store) partitions.
+           spark: SparkSession | None = None, state_partitions: int | None = None,
+           state_store: str | None = None) -> StreamingQuery:
+    """Start a query; ``state_partitions`` and ``state_store`` fix where its state lives.
 
     A streaming query copies the session's settings when it starts and its
-    checkpoint keeps the partition count for life, so the setting is changed
-    only around ``start`` and restored at once.
+    checkpoint keeps them for life, so they are changed only around ``start``
+    and restored at once.  Queries of this module start one at a time, so
+    none picks up another's settings.
     """
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-    if state_partitions is None or spark is None:
-        return writer.start(path) if path is not None else writer.start()
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return writer.start(path) if path is not None else writer.start()
-    finally:
-        spark.conf.set(key, previous)
+    wanted = {"spark.sql.shuffle.partitions": state_partitions, STATE_STORE: state_store}
+    wanted = {k: str(v) for k, v in wanted.items() if v is not None and spark is not None}
+    with _STARTING:
+        previous = {k: spark.conf.get(k) for k in wanted}
+        try:
+            for k, v in wanted.items():
+                spark.conf.set(k, v)
+            return writer.start(path) if path is not None else writer.start()
+        finally:
+            for k, v in previous.items():
+                spark.conf.set(k, v)
 
 
 def scored_stream(spark: SparkSession, source_dir: str, model_path: str, keep: Sequence[str] | None = None,
@@ -128,13 +137,12 @@ def start_dedup(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_
 
     Seen keys live in the checkpointed state store and are never evicted (no
     watermark), so a repeat is caught even after a restart.  The state holds
-    one small key per delivery; at scale, run the session with the RocksDB
-    state store provider so it lives on local disk rather than the heap.
+    one small key per delivery, in RocksDB rather than on the heap.
     """
     stream = read_incoming_stream(spark, source_dir, max_files_per_trigger)
     writer = (stream.dropDuplicates(list(KEY)).writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint_dir))
-    return _start(writer, available_now, processing_time, sink_dir)
+    return _start(writer, available_now, processing_time, sink_dir, spark, state_store=ROCKSDB_PROVIDER)
 
 
 def _overwrite_table(path: str):
@@ -204,22 +212,24 @@ def _write_completed(spark: SparkSession, path: str) -> bool:
         return False
 
 
-def _staged_batch(spark: SparkSession, staging: str) -> int | None:
-    """Batch id whose merged rows sit, completely written, in a staging slot."""
+def _staged_batch(spark: SparkSession, staging: str) -> str | None:
+    """The batch whose merged rows sit, completely written, in a staging slot."""
     if not _write_completed(spark, staging):
         return None
-    return spark.read.parquet(staging).agg(F.max("_batch_id")).first()[0]
+    staged = spark.read.parquet(staging)
+    return staged.agg(F.max("_batch")).first()[0] if "_batch" in staged.columns else None
 
 
 def upsert_latest(spark: SparkSession, changes: DataFrame, table_path: str, n_buckets: int,
-                  batch_id: int | None = None) -> None:
+                  batch_id: int | None = None, query_id: str = "") -> None:
     """Merge rows into a table keyed by ``assay_id``: a greater ``delivery_no`` wins.
 
     The table is partitioned into ``n_buckets`` hash buckets of the key.  Only
     buckets the changes touch are read, merged and rewritten (dynamic
     partition overwrite).  The merged buckets are first written in full to a
     staging slot inside the table folder (``_staging``, hidden from readers),
-    tagged with the batch id; the rewrite then copies from there, so it never
+    tagged with the query's and the batch's id (batch numbers begin anew with
+    a new checkpoint, query ids do not repeat); the rewrite then copies from there, so it never
     reads the files it replaces.  If the job dies while buckets are being
     swapped, the replayed batch finds its own staged rows and applies them
     again instead of merging with a half-swapped table.  Two slots alternate,
@@ -229,8 +239,9 @@ def upsert_latest(spark: SparkSession, changes: DataFrame, table_path: str, n_bu
     if batch_id is None:
         checkpoint_root(spark)
     staging = f"{table_path.rstrip('/')}/_staging/slot={batch_id % 2}" if batch_id is not None else None
-    if staging is not None and _staged_batch(spark, staging) == batch_id:
-        merged = spark.read.parquet(staging).drop("_batch_id")
+    tag = f"{query_id}:{batch_id}"
+    if staging is not None and _staged_batch(spark, staging) == tag:
+        merged = spark.read.parquet(staging).drop("_batch")
     else:
         bucket = F.pmod(F.xxhash64("assay_id"), F.lit(n_buckets)).cast("int")
         incoming = latest_deliveries(changes).withColumn("bucket", bucket)
@@ -241,8 +252,8 @@ def upsert_latest(spark: SparkSession, changes: DataFrame, table_path: str, n_bu
         else:
             merged = incoming
         if staging is not None:
-            merged.withColumn("_batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(staging)
-            merged = spark.read.parquet(staging).drop("_batch_id")
+            merged.withColumn("_batch", F.lit(tag)).write.mode("overwrite").parquet(staging)
+            merged = spark.read.parquet(staging).drop("_batch")
         else:
             merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -264,7 +275,8 @@ def start_latest_predictions(spark: SparkSession, source_dir: str, model_path: s
     rows = scored.select(*SCORED_COLUMNS)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_latest(spark, batch, table_path, n_buckets, batch_id)
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        upsert_latest(spark, batch, table_path, n_buckets, batch_id, f"{checkpoint_dir}:{query_id}")
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     return _start(writer, available_now, processing_time)

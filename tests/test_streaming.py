@@ -118,10 +118,10 @@ def test_dedup_with_rocksdb_state(tmp_path):
     spark = SparkSession.getActiveSession()
     old = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     try:
-        S.use_rocksdb_state_store(spark)
         sink = f"{tmp_path}/sink"
         table = run_in_phases(spark, tmp_path, lambda s, c: S.start_dedup(spark, s, sink, c, available_now=True))
         assert spark.read.parquet(sink).count() == table.distinct().count()
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == old
     finally:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
 
@@ -137,8 +137,21 @@ def test_replayed_batch_reapplies_its_staged_rows(spark, tmp_path, model_path):
     S.upsert_latest(spark, scored(b2), path, n_buckets=4, batch_id=1)
     assert sorted(S.read_latest_predictions(spark, path).collect()) == after
     assert {r.assay_id: r.delivery_no for r in after} == {1: 2, 2: 1, 3: 1, 4: 1}
-    staged = spark.read.parquet(f"{path}/_staging/slot=1").agg(F.max("_batch_id")).first()[0]
-    assert staged == 1
+    staged = spark.read.parquet(f"{path}/_staging/slot=1").agg(F.max("_batch")).first()[0]
+    assert staged == ":1"
+
+
+def test_new_checkpoint_on_the_same_table_keeps_newer_deliveries(spark, tmp_path, model_path):
+    path = f"{tmp_path}/latest"
+    b1, b2, b3 = batches()
+    for number, rows in enumerate((b1, b2, b3)):
+        source = f"{tmp_path}/source{number}"
+        deliveries(spark, rows).write.parquet(source)
+        S.start_latest_predictions(spark, source, model_path, path, f"{tmp_path}/checkpoint{number}", n_buckets=4, available_now=True).awaitTermination()
+    wanted = {}
+    for assay_id, delivery_no, *_ in [*b1, *b2, *b3]:
+        wanted[assay_id] = max(delivery_no, wanted.get(assay_id, 0))
+    assert {r.assay_id: r.delivery_no for r in S.read_latest_predictions(spark, path).collect()} == wanted
 
 
 def test_small_state_jobs_pin_their_partitions_and_restore_the_session(spark, tmp_path, model_path):
