@@ -38,10 +38,6 @@ PREDICTION = "prediction"
 # overhead than in arithmetic.
 ROWS_PER_FIT_PARTITION = 50_000
 
-# Largest class slot accepted; a stray label such as 1,000,000 would
-# otherwise ask the classifier for a million slots.
-MAX_GRADE = 1000
-
 
 def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=ASSEMBLED, handleInvalid="error")
@@ -72,35 +68,34 @@ def spread_for_fit(df: DataFrame, rows_per_partition: int = ROWS_PER_FIT_PARTITI
 
     L-BFGS makes one pass over the cached training rows per evaluation, so
     the cached partition count is the fit's parallelism and each partition
-    costs a task per evaluation.  Small inputs are sized to about
-    ``rows_per_partition`` rows per partition, at most one per core: one or
-    two large row groups are spread round-robin, and many tiny partitions
-    (small files) are merged without a shuffle.  Inputs whose partitions
-    already hold at least that many rows, as at scale, are left alone.
+    costs a task per evaluation.  Partitions are sized to about
+    ``rows_per_partition`` rows: one or two large row groups are spread
+    round-robin over the cores, and many tiny partitions (small files) are
+    merged without a shuffle, to as many as the rows need.  Inputs whose
+    partitions already hold that many rows are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     current = df.rdd.getNumPartitions()
     n_rows = df.count() if n_rows is None else n_rows
-    target = min(cores, max(1, -(-n_rows // rows_per_partition)))
-    if current < target:
-        return df.repartition(target)
-    if current > target and n_rows < current * rows_per_partition:
+    target = max(1, -(-n_rows // rows_per_partition))
+    if current < min(cores, target):
+        return df.repartition(min(cores, target))
+    if current > target:
         return df.coalesce(target)
     return df
 
 
-def check_labels(rows: DataFrame, label: str = LABEL, max_grade: int = MAX_GRADE) -> int:
+def check_labels(rows: DataFrame, label: str = LABEL) -> int:
     """Refuse labels that cannot be class slots before the classifier sizes its model.
 
-    Labels are used directly as slots ``0..max``, so a negative label, or a
-    stray huge one that would ask for millions of slots, stops the fit with
-    a clear message.  Only the label column is read; returns the row count.
+    Labels are used directly as slots ``0..max``, so a negative label stops
+    the fit with a clear message.  Only the label column is read; returns the row count.
     """
     lo, hi, n = rows.agg(F.min(label), F.max(label), F.count(F.lit(1))).first()
     if not n or hi is None:
         raise ValueError("no labelled rows left to fit")
-    if lo < 0 or hi > max_grade:
-        raise ValueError(f"label {label!r} must lie in 0..{max_grade} to be a class slot; found {lo}..{hi}")
+    if lo < 0:
+        raise ValueError(f"label {label!r} must not be negative to be a class slot; found {lo}..{hi}")
     return n
 
 

@@ -176,10 +176,11 @@ def write_quarantine_split(df: DataFrame, path: str, features: Sequence[str] = F
     return f"{path}/status=usable", f"{path}/status=quarantined"
 
 
-def read_quarantine_split(spark: SparkSession, path: str, status: str) -> DataFrame:
-    """One side (``usable`` or ``quarantined``) of a split written above.
+def read_quarantine_split(spark: SparkSession, path: str, status: str, columns: T.StructType) -> DataFrame:
+    """One side (``usable`` or ``quarantined``) of a split written above, of a table with ``columns``.
 
     Reading the parent folder and filtering on the partition column prunes
     to one folder, and yields an empty table when that side had no rows.
     """
-    return spark.read.parquet(path).where(F.col("status") == status).drop("status")
+    schema = T.StructType([*columns, *[T.StructField(c, T.StringType()) for c in ("reason", "bad_column", "status")]])
+    return spark.read.schema(schema).parquet(path).where(F.col("status") == status).drop("status")

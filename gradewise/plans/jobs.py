@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gradewise.functions.columns import DEFAULT_EXCLUDED_GRADES, FEATURES, LABEL
 from gradewise.operators.metrics import dataset_metrics, write_metrics_table
 from gradewise.operators.model import fit_grade_model, model_features, score_all
-from gradewise.operators.prepare import fit_rows, require_valid_schemas
+from gradewise.operators.prepare import check_numeric_features, fit_rows, require_valid_schemas, select_features
 from gradewise.sources import delimited
 from gradewise.sources.export import write_predictions
 from gradewise.sources.models import load_model, save_model
@@ -31,9 +31,14 @@ class TrainingResult:
     report: DataFrame
 
 
-def fit_model(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL,
+def fit_model(train: DataFrame, features: Sequence[str] | None = FEATURES, label: str = LABEL,
               excluded: Iterable[int] = DEFAULT_EXCLUDED_GRADES) -> PipelineModel:
-    """Fit the grade model on the usable, labelled, non-excluded training rows."""
+    """Fit the grade model on the usable, labelled, non-excluded training rows.
+
+    ``features=None`` takes every column but the label; the first that is not numeric stops the fit.
+    """
+    features = select_features(train, label, features)
+    check_numeric_features(train, features)
     return fit_grade_model(fit_rows(train, features, label, excluded), features, label)
 
 
@@ -45,7 +50,7 @@ def _written(spark: SparkSession, report: DataFrame, path: str | None) -> DataFr
 
 
 def train_and_validate(spark: SparkSession, train: DataFrame, holdout: DataFrame, model_path: str,
-                       report_path: str | None = None, features: Sequence[str] = FEATURES,
+                       report_path: str | None = None, features: Sequence[str] | None = FEATURES,
                        label: str = LABEL, excluded: Iterable[int] = DEFAULT_EXCLUDED_GRADES) -> TrainingResult:
     """Fit without the excluded grades, save the model, measure train and holdout.
 
@@ -57,6 +62,7 @@ def train_and_validate(spark: SparkSession, train: DataFrame, holdout: DataFrame
     for ``train`` and one for ``holdout``, written to ``report_path`` when
     given (replacing the previous report).
     """
+    features = select_features(train, label, features)
     require_valid_schemas({"train": train, "holdout": holdout}, features, label)
     model = fit_model(train, features, label, excluded)
     save_model(model, model_path)

@@ -30,7 +30,7 @@ from gradewise.operators.deliveries import resend_corrections as corrections_of
 from gradewise.plans import jobs
 from gradewise.sources.export import read_predictions, write_predictions as export_predictions
 from gradewise.sources.models import load_model as load_saved, save_model as save_to
-from gradewise.sources.storage import join_path, new_work_dir
+from gradewise.sources.storage import join_path, new_work_dir, table_path
 from gradewise.sources import delimited
 from gradewise.sources.tables import ASSAY_SCHEMA, HOLDOUT, INCOMING, LINES, TRAINING, read_table, with_prediction
 
@@ -42,18 +42,15 @@ def _tables(spark: SparkSession, base_dir: str, names=(TRAINING, HOLDOUT, INCOMI
 _FITTED: dict[tuple, PipelineModel] = {}
 
 
-def table_fingerprint(df: DataFrame) -> tuple:
-    """Identity of a file-based table: its files with their sizes and modification times.
+def table_fingerprint(df: DataFrame, path: str) -> tuple:
+    """Identity of the table read from ``path``: its file names, total size and modification time.
 
-    Only Spark's per-file metadata columns are selected, so no column data is
-    decoded; the distinct files are reduced to a count and two order-free
-    hashes, so nothing but one row reaches the driver.
+    All come from the file listing; nothing is scanned.
     """
-    files = df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"),
-                      F.col("_metadata.file_modification_time").alias("t")).distinct()
-    h = F.xxhash64("p", "s", "t")
-    row = files.agg(F.count(F.lit(1)), F.bit_xor(h), F.sum(F.pmod(h, F.lit(2147483647)))).first()
-    return tuple(row)
+    sc = df.sparkSession.sparkContext
+    root = sc._jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(sc._jsc.hadoopConfiguration())
+    return hash(tuple(sorted(df.inputFiles()))), files.getContentSummary(root).getLength(), files.getFileStatus(root).getModificationTime()
 
 
 def grade_model(spark: SparkSession, base_dir: str) -> PipelineModel:
@@ -67,7 +64,7 @@ def grade_model(spark: SparkSession, base_dir: str) -> PipelineModel:
     holdout errors of the training report).
     """
     train = read_table(spark, base_dir, TRAINING)
-    key = (spark.sparkContext.applicationId, base_dir, table_fingerprint(train))
+    key = (spark.sparkContext.applicationId, base_dir, table_fingerprint(train, table_path(base_dir, TRAINING)))
     if key not in _FITTED:
         _FITTED[key] = jobs.fit_model(train)
     return _FITTED[key]
@@ -109,7 +106,7 @@ def quarantine_invalid_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         df = read_table(spark, base_dir, name).withColumn("table_name", F.lit(name))
         path = new_work_dir(spark, f"quarantine-{name}")
         prepare.write_quarantine_split(df, path)
-        parts.append(prepare.read_quarantine_split(spark, path, "quarantined"))
+        parts.append(prepare.read_quarantine_split(spark, path, "quarantined", df.schema))
     out = parts[0].unionByName(parts[1])
     return out.select("table_name", "assay_id", "reason", "bad_column")
 
@@ -253,7 +250,7 @@ def fit_full_model(spark: SparkSession, base_dir: str) -> DataFrame:
     measured is the reusable artefact, not the in-memory object.
     """
     rows = prepare.fit_rows(read_table(spark, base_dir, TRAINING))
-    path = save_to(grade_model(spark, base_dir), new_work_dir(spark, "model"))
+    path = save_to(jobs.fit_model(read_table(spark, base_dir, TRAINING)), new_work_dir(spark, "model"))
     scored = mdl.score(load_saved(path), rows)
     return M.confusion_counts(scored)
 
@@ -327,7 +324,7 @@ def train_and_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     result = jobs.train_and_validate(
         spark, train, read_table(spark, base_dir, HOLDOUT),
         model_path=join_path(work, "model"), report_path=join_path(work, "report"))
-    _FITTED[(spark.sparkContext.applicationId, base_dir, table_fingerprint(train))] = result.model
+    _FITTED[(spark.sparkContext.applicationId, base_dir, table_fingerprint(train, table_path(base_dir, TRAINING)))] = result.model
     return result.report
 
 

@@ -3,8 +3,8 @@
 Jobs that need scratch space (staged files, checkpoints, written reports
 read back for checking) put it under the shared folder the cluster names in
 ``spark.checkpoint.dir``, so every executor and a restarted driver see it.
-Only when the session names none, as in local tests, is a fresh private
-folder created and registered as the checkpoint folder.
+Only when a local session names none, as in tests, is a fresh private folder
+created and registered as the checkpoint folder; a cluster must name one.
 """
 
 from __future__ import annotations
@@ -27,8 +27,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     configured = sc.getConf().get(_CHECKPOINT_CONF, None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="gradewise-"))
+    else:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return sc.getCheckpointDir()
 
 

@@ -94,7 +94,7 @@ def test_scoring_a_scored_table_is_refused(spark, separable, fitted):
 
 def test_labels_that_cannot_be_slots_are_refused(spark):
     rows = [assay(i, 5 if i % 2 else -1) for i in range(10)]
-    with pytest.raises(ValueError, match="0..1000"):
+    with pytest.raises(ValueError, match="negative"):
         jobs.fit_model(assays(spark, rows))
     with pytest.raises(ValueError, match="no labelled rows"):
         jobs.fit_model(assays(spark, [assay(1, 3)]))
@@ -115,3 +115,15 @@ def test_fit_rows_never_see_holdout(spark, separable):
     scaler_b = mdl.fit_scaler(prepare.fit_rows(separable.unionByName(separable.where("quality = 3"))))
     assert np.allclose(scaler_a.std.toArray(), mdl.fit_scaler(prepare.fit_rows(separable)).std.toArray())
     assert np.allclose(scaler_a.std.toArray(), scaler_b.std.toArray())
+
+
+def test_default_selection_takes_every_numeric_column_and_names_the_first_other(spark):
+    table = assays(spark, separable_rows(5))
+    with pytest.raises(ValueError, match="lot_code"):
+        jobs.fit_model(table.drop("color"), features=None)
+    other = table.selectExpr("fixed_acidity AS size", "ph AS weight", "quality AS kind")
+    assert mdl.model_features(jobs.fit_model(other, features=None, label="kind")) == ["size", "weight"]
+
+
+def test_small_partitions_merge_to_as_many_as_the_rows_need(spark):
+    assert mdl.spread_for_fit(spark.range(0, 4_000, numPartitions=100), rows_per_partition=50).rdd.getNumPartitions() == 80

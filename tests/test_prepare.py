@@ -66,9 +66,12 @@ def test_quarantine_split_writes_two_tables(spark, scratch):
     vals = [1.0] * len(FEATURES)
     rows = [assay(1, 5, vals), assay(1, 5, vals), assay(2, None, vals)]
     path = f"{scratch}/split"
-    prepare.write_quarantine_split(assays(spark, rows), path)
-    assert prepare.read_quarantine_split(spark, path, "usable").count() == 2
-    assert [r.reason for r in prepare.read_quarantine_split(spark, path, "quarantined").collect()] == ["null_label"]
+    df = assays(spark, rows)
+    prepare.write_quarantine_split(df, path)
+    assert prepare.read_quarantine_split(spark, path, "usable", df.schema).count() == 2
+    assert [r.reason for r in prepare.read_quarantine_split(spark, path, "quarantined", df.schema).collect()] == ["null_label"]
+    prepare.write_quarantine_split(df.limit(0), f"{scratch}/empty")
+    assert prepare.read_quarantine_split(spark, f"{scratch}/empty", "usable", df.schema).count() == 0
 
 
 @settings(max_examples=30, deadline=None)
