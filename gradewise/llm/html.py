@@ -139,8 +139,8 @@ def main_text(page: str) -> str:
         last = label if label != OPEN else last
     kept = []
     for (text, _, _, article), label, a, b in zip(found, labels, before, reversed(after)):
-        # Undecided between unlike neighbours: text inside a marked article, else not.
-        if label == GOOD or label == OPEN and (article or a == b == GOOD or {a, b} == {GOOD, None}):
+        # Undecided between unlike neighbours or at the page's edge: text inside a marked article, else not.
+        if label == GOOD or label == OPEN and (article or a == b == GOOD):
             kept.append(text)
     return "\n\n".join(kept)
 
