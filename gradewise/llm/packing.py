@@ -32,30 +32,35 @@ def best_two_fit(lengths: np.ndarray, room: int) -> list[list[int]]:
     waiting: list[list[int]] = [[] for _ in range(room + 1)]
     for i in np.argsort(-np.arange(len(lengths))).tolist():
         waiting[lengths[i]].append(i)
-    free = sum(1 << n for n in range(room + 1) if waiting[n])  # bit n: a piece of length n waits
+    free = mirror = 0  # bit n, or room - n: a piece of length n waits
+
+    def flip(n: int) -> None:
+        nonlocal free, mirror
+        free, mirror = free ^ 1 << n, mirror ^ 1 << room - n
+
+    for n in range(1, room + 1):
+        if waiting[n]:
+            flip(n)
 
     def longest(most: int) -> int:
         return (free & ((2 << most) - 1)).bit_length() - 1
 
     def take(n: int) -> int:
-        nonlocal free
         i = waiting[n].pop()
         if not waiting[n]:
-            free &= ~(1 << n)
+            flip(n)
         return i
 
     def best_pair(most: int, least: int) -> tuple[int, int]:
         """Lengths of two waiting pieces with the largest sum from ``least`` to ``most``, or zeros."""
-        found = (0, 0)
-        a = longest(most - 1)
-        while a > 0 and 2 * a >= least and sum(found) < most:
-            b = longest(min(a, most - a))
-            if b == a and len(waiting[a]) < 2:
-                b = longest(a - 1)
-            if b > 0 and a + b >= max(least, sum(found) + 1):
-                found = (a, b)
-            a = longest(a - 1)
-        return found
+        for total in range(most, least - 1, -1):
+            halves = free & mirror >> room - total  # lengths whose rest to the total waits too
+            if total % 2 == 0 and halves >> total // 2 & 1 and len(waiting[total // 2]) < 2:
+                halves ^= 1 << total // 2
+            if halves:
+                a = halves.bit_length() - 1
+                return a, total - a
+        return 0, 0
 
     sequences = []
     while free:
@@ -65,11 +70,12 @@ def best_two_fit(lengths: np.ndarray, room: int) -> list[list[int]]:
             gap -= n
         if gap and free:
             smallest = int(lengths[packed[-1]])
-            a, b = best_pair(gap + smallest, smallest + 1)
+            a, b = best_pair(min(gap + smallest, room), smallest + 1)
             if a:
                 i = packed.pop()
+                if not waiting[smallest]:
+                    flip(smallest)
                 waiting[smallest].append(i)
-                free |= 1 << smallest
                 packed += [take(a), take(b)]
         sequences.append(packed)
     return sequences
