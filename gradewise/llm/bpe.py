@@ -72,7 +72,7 @@ def encode(docs: DataFrame, rank_file: str) -> DataFrame:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(content)
         for block in blocks(batches, "text"):
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), list_array([encoder.encode(x or "") for x in block.column("text").to_pylist()])], ["doc_id", "ids"])
+            yield pa.RecordBatch.from_arrays([block.column("doc_id"), list_array(encoder.encode([x or "" for x in block.column("text").to_pylist()]))], ["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids array<int>")
 

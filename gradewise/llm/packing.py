@@ -102,8 +102,8 @@ def pieces(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS) -> Data
         encoder, end = _encoder(content), np.int32(END_ID).tobytes()
         for block in blocks(batches, "text"):
             rows = []
-            for doc_id, text in zip(block.column("doc_id").to_pylist(), block.column("text").to_pylist()):
-                ids = encoder.encode(text or "") + end
+            for doc_id, ids in zip(block.column("doc_id").to_pylist(), encoder.encode([x or "" for x in block.column("text").to_pylist()])):
+                ids += end
                 n = len(ids) // 4
                 starts = [0, *range(n % room or room, n, room)]
                 rows += [(doc_id, k, i, j - i, zlib.crc32(ids[4 * i:4 * j])) for k, (i, j) in enumerate(zip(starts, [*starts[1:], n]))]

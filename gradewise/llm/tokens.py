@@ -17,7 +17,7 @@ import pyarrow as pa
 #: The characters that Unicode counts as white space.
 SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-#: Remembered pieces of a worker at most, and the longest that is remembered.
+#: Remembered pieces above which a worker starts anew, and the longest that is remembered.
 KNOWN_LIMIT, KNOWN_CHARS = 500_000, 64
 
 
@@ -27,18 +27,19 @@ class WordEncoder:
     def __init__(self, encode_new: Callable[[list[str]], list[list[int]]]):
         self.encode_new, self.known = encode_new, {}
 
-    def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as 32-bit integers."""
-        pieces = PIECE.findall(text)
-        try:
-            return b"".join([self.known[p] for p in pieces])
-        except KeyError:
-            if len(self.known) > KNOWN_LIMIT:
-                self.known.clear()
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        found = {p: np.array(ids, np.int32).tobytes() for p, ids in zip(new, self.encode_new(new))}
-        self.known |= {p: ids for p, ids in found.items() if len(p) <= KNOWN_CHARS}
-        return b"".join([found[p] if p in found else self.known[p] for p in pieces])
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit integers."""
+        split = [PIECE.findall(x) for x in texts]
+        met = set().union(*split)
+        if len(self.known) > KNOWN_LIMIT:
+            self.known.clear()
+        new = [p for p in met if p not in self.known]
+        self.known |= {p: np.array(ids, np.int32).tobytes() for p, ids in zip(new, self.encode_new(new))}
+        found = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
+        for p in new:
+            if len(p) > KNOWN_CHARS:
+                del self.known[p]
+        return found
 
 
 def list_array(rows: list[bytes]) -> pa.ListArray:
