@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 
 import numpy as np
@@ -18,7 +19,7 @@ import pyarrow as pa
 SPACE = "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECE = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 #: Remembered pieces above which a worker starts anew, and the longest that is remembered.
-KNOWN_LIMIT, KNOWN_CHARS = 500_000, 64
+KNOWN_LIMIT, KNOWN_CHARS = 1_000_000, 64
 
 
 class WordEncoder:
@@ -34,7 +35,7 @@ class WordEncoder:
         if len(self.known) > KNOWN_LIMIT:
             self.known.clear()
         new = [p for p in met if p not in self.known]
-        self.known |= {p: np.array(ids, np.int32).tobytes() for p, ids in zip(new, self.encode_new(new))}
+        self.known |= {p: array("i", ids).tobytes() for p, ids in zip(new, self.encode_new(new))}
         found = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
         for p in new:
             if len(p) > KNOWN_CHARS:
