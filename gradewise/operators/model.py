@@ -7,8 +7,8 @@ Stages, all stock Spark ML so any Spark job can load a saved model:
 2. ``StandardScaler`` divides each feature by its sample standard deviation
    over the fitted rows (``n - 1`` denominator) and does not centre; a
    constant feature scales to 0.
-3. ``LogisticRegression``: multinomial, with intercepts, no regularisation,
-   at most 100 L-BFGS iterations, tolerance 1e-6.  Labels are used directly
+3. ``LogisticRegression``: multinomial, with intercepts, no regularisation
+   unless a penalty is given, at most 100 L-BFGS iterations, tolerance 1e-6.  Labels are used directly
    as class slots ``0..max(label)``, so absent grades still own a slot.
 
 Scoring is ``PipelineModel.transform``: JVM expressions in one codegen
@@ -48,11 +48,11 @@ def scaler() -> StandardScaler:
 
 
 def classifier(label: str = LABEL, max_iter: int = 100, tol: float = 1e-6,
-               aggregation_depth: int = 2) -> LogisticRegression:
+               aggregation_depth: int = 2, penalty: float = 0.0) -> LogisticRegression:
     return LogisticRegression(
         featuresCol=SCALED, labelCol=label, predictionCol=PREDICTION,
         probabilityCol=PROBABILITY, rawPredictionCol=RAW_PREDICTION,
-        family="multinomial", regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
+        family="multinomial", regParam=penalty, elasticNetParam=0.0, fitIntercept=True,
         standardization=True, maxIter=max_iter, tol=tol, aggregationDepth=aggregation_depth,
     )
 

@@ -4,6 +4,11 @@
     spark-submit --py-files gradewise.zip gradewise/plans/cli.py score --input I --model M --out O --report R
     spark-submit --py-files gradewise.zip gradewise/plans/cli.py train-files --root D --model M --report R
     spark-submit --py-files gradewise.zip gradewise/plans/cli.py score-files --root D --model M --out O --report R
+    spark-submit --py-files gradewise.zip gradewise/plans/cli.py train-csv --train F --holdout G --model M --report R
+    spark-submit --py-files gradewise.zip gradewise/plans/cli.py score-csv --input F --model M --out O --report R
+
+``train-csv`` and ``score-csv`` take one delimited file or a flat folder each, and options for the label,
+the features (default: every other column), the grades left out of the fit and the separator.
 
 (``python -m gradewise.plans.cli ...`` does the same with a local session.)
 
@@ -17,6 +22,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
+from gradewise.functions.columns import DEFAULT_EXCLUDED_GRADES, LABEL
 from gradewise.plans import jobs
 
 
@@ -32,9 +38,20 @@ def main(argv: list[str] | None = None) -> None:
     train_files = sub.add_parser("train-files", help="fit, save and validate from raw export files")
     score_files = sub.add_parser("score-files", help="score raw export files under score/ folders")
     score_files.add_argument("--out", required=True)
+    train_csv = sub.add_parser("train-csv", help="fit on one delimited file and validate on another")
+    train_csv.add_argument("--train", required=True)
+    train_csv.add_argument("--holdout", required=True)
+    train_csv.add_argument("--features", nargs="+")
+    train_csv.add_argument("--exclude", nargs="*", type=int, default=list(DEFAULT_EXCLUDED_GRADES))
+    score_csv = sub.add_parser("score-csv", help="score one delimited file with a saved model and export CSV")
+    score_csv.add_argument("--input", required=True)
+    score_csv.add_argument("--out", required=True)
+    for p in (train_csv, score_csv):
+        p.add_argument("--label", default=LABEL)
+        p.add_argument("--sep", default=";")
     for p in (train_files, score_files):
         p.add_argument("--root", required=True)
-    for p in (train, score, train_files, score_files):
+    for p in (train, score, train_files, score_files, train_csv, score_csv):
         p.add_argument("--model", required=True)
         p.add_argument("--report", required=True)
     args = parser.parse_args(argv)
@@ -48,6 +65,11 @@ def main(argv: list[str] | None = None) -> None:
         jobs.score_and_export(spark, spark.read.parquet(args.input), args.model, args.out, args.report).show()
     elif args.command == "train-files":
         jobs.train_from_files(spark, args.root, args.model, args.report).report.show(truncate=False)
+    elif args.command == "train-csv":
+        jobs.train_from_csv(spark, args.train, args.holdout, args.model, args.report, args.features, args.label,
+                            args.exclude, args.sep).report.show(truncate=False)
+    elif args.command == "score-csv":
+        jobs.score_csv(spark, args.input, args.model, args.out, args.report, args.label, "input", args.sep).show(truncate=False)
     else:
         jobs.score_files(spark, args.root, args.model, args.out, args.report).show(truncate=False)
 

@@ -8,18 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.functions.columns import DEFAULT_EXCLUDED_GRADES, FEATURES, LABEL
-from gradewise.operators.metrics import dataset_metrics, write_metrics_table
-from gradewise.operators.model import fit_grade_model, model_features, score_all
+from gradewise.operators.deliveries import latest_deliveries
+from gradewise.operators.metrics import dataset_metrics, metrics_by, write_metrics_table
+from gradewise.operators.model import fit_grade_model, model_features, score_all, score_usable
 from gradewise.operators.prepare import check_numeric_features, fit_rows, require_valid_schemas, select_features
 from gradewise.sources import delimited
 from gradewise.sources.export import write_predictions
 from gradewise.sources.models import load_model, save_model
+from gradewise.sources.storage import join_path, new_work_dir
 
 REPORT_COLUMNS = ("dataset", "n_rows", "n_quarantined", "accuracy", "f1")
 SCORING_REPORT_COLUMNS = ("dataset", "n_scored", "n_quarantined", "n_rows", "accuracy", "f1")
@@ -143,3 +147,91 @@ def quarantine_export_lines(spark: SparkSession, root: str, out_path: str, label
     bad = delimited.quarantine_lines(delimited.read_export_lines(spark, root), label, sep)
     bad.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
+
+
+def train_from_csv(spark: SparkSession, train_path: str, holdout_path: str, model_path: str,
+                   report_path: str | None = None, features: Sequence[str] | None = None, label: str = LABEL,
+                   excluded: Iterable[int] = DEFAULT_EXCLUDED_GRADES, sep: str = ";") -> TrainingResult:
+    """Train on one delimited file and validate on another; each path is a file or a flat folder.
+
+    Columns bind by cleaned header name, so quoting and order may differ
+    between the files.  ``features=None`` takes every column of the training
+    header but the label.
+    """
+    work = new_work_dir(spark, "csv-training")
+    features = features or [c for c in delimited.column_names(spark, train_path, sep) if c != label]
+    train, holdout = (delimited.write_numeric_table(spark, path, join_path(work, name), features, label, sep)
+                      for name, path in (("train", train_path), ("holdout", holdout_path)))
+    return train_and_validate(spark, train, holdout, model_path, report_path, features, label, excluded)
+
+
+def score_csv(spark: SparkSession, path: str, model_path: str, out_path: str, report_path: str | None = None,
+              label: str = LABEL, dataset: str = "holdout", sep: str = ";") -> DataFrame:
+    """Score a delimited file or flat folder with a saved model, export and measure (see :func:`score_and_export`)."""
+    rows = delimited.write_numeric_table(spark, path, join_path(new_work_dir(spark, "csv-scoring"), "rows"),
+                                         model_features(load_model(model_path)), label, sep)
+    return score_and_export(spark, rows, model_path, out_path, report_path, label, dataset)
+
+
+def retrain_and_promote(spark: SparkSession, train: DataFrame, holdout: DataFrame, incoming: DataFrame,
+                        model_path: str, features: Sequence[str] = FEATURES, label: str = LABEL,
+                        excluded: Iterable[int] = DEFAULT_EXCLUDED_GRADES) -> DataFrame:
+    """Refit with graded deliveries added; the new model replaces the saved one only if its holdout F1 is greater.
+
+    Each incoming assay adds its latest delivery that has a grade and valid
+    readings.  Returns ``model, n_fit_rows, n_rows, accuracy, f1, promoted``
+    for the models ``current`` and ``candidate``.
+    """
+    current = load_model(model_path)
+    known = fit_rows(train, features, label, excluded).select(*features, label)
+    graded = latest_deliveries(fit_rows(incoming, features, label, ()).select("assay_id", "delivery_no", *features, label))
+    rows = known.unionByName(fit_rows(graded, features, label, excluded).select(*features, label))
+    # The fit reads its rows several times; the latest deliveries are looked up once.
+    work = new_work_dir(spark, "retraining")
+    rows.write.parquet(work)
+    rows = spark.read.parquet(work)
+    candidate = fit_grade_model(rows, features, label)
+    measured = dataset_metrics({"current": score_all(current, holdout, keep=[label]),
+                                "candidate": score_all(candidate, holdout, keep=[label])}, label).collect()
+    f1 = {r.dataset: r.f1 or 0.0 for r in measured}
+    promoted = "candidate" if f1["candidate"] > f1["current"] else "current"
+    if promoted == "candidate":
+        save_model(candidate, model_path)
+    n_fit = {"current": known.count(), "candidate": rows.count()}
+    return spark.createDataFrame(
+        [(r.dataset, n_fit[r.dataset], r.n_rows, r.accuracy, r.f1, r.dataset == promoted) for r in measured],
+        "model string, n_fit_rows bigint, n_rows bigint, accuracy double, f1 double, promoted boolean")
+
+
+def tune_regularisation(spark: SparkSession, train: DataFrame, model_path: str,
+                        penalties: Sequence[float] = (0.0, 0.01, 0.1), n_folds: int = 3,
+                        features: Sequence[str] = FEATURES, label: str = LABEL,
+                        excluded: Iterable[int] = DEFAULT_EXCLUDED_GRADES, parallelism: int = 3) -> DataFrame:
+    """Choose the classifier's penalty by cross-validation, then fit all rows with it and save that model.
+
+    Folds follow ``assay_id``, so copies of an assay are never on both sides.
+    Excluded grades are left out of the fits but predicted.  The predictions
+    of all folds are measured together; the greatest F1 wins, on a tie the
+    smallest penalty.  ``parallelism`` fits run at a time.  Returns
+    ``penalty, n_rows, accuracy, f1, chosen``.
+    """
+    fold = F.coalesce(F.pmod("assay_id", F.lit(n_folds)), F.lit(0))
+    rows = fit_rows(train, features, label, ()).select(*features, label, fold.alias("fold"))
+
+    def predictions(penalty: float, held_out: int) -> DataFrame:
+        fitted = fit_rows(rows.where(F.col("fold") != held_out), features, label, excluded)
+        model = fit_grade_model(fitted, features, label, penalty=penalty)
+        scored = score_usable(model, rows.where(F.col("fold") == held_out))
+        return scored.select(F.lit(penalty).alias("penalty"), label, "prediction")
+
+    runs = [(float(p), k) for p in penalties for k in range(n_folds)]
+    with ThreadPool(parallelism) as pool:
+        parts = pool.map(inheritable_thread_target(spark)(lambda run: predictions(*run)), runs)
+    scored = parts[0]
+    for part in parts[1:]:
+        scored = scored.unionByName(part)
+    measured = metrics_by(scored, ["penalty"], label).collect()
+    chosen = min(measured, key=lambda r: (-r.f1, r.penalty)).penalty
+    save_model(fit_grade_model(fit_rows(train, features, label, excluded), features, label, penalty=chosen), model_path)
+    return spark.createDataFrame([(r.penalty, r.n_rows, r.accuracy, r.f1, r.penalty == chosen) for r in measured],
+                                 "penalty double, n_rows bigint, accuracy double, f1 double, chosen boolean")

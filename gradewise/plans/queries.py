@@ -340,6 +340,17 @@ def score_and_export(spark: SparkSession, base_dir: str) -> DataFrame:
                                  out_path=join_path(work, "export"), report_path=join_path(work, "report"))
 
 
+def retrain_and_promote(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The saved model against one refitted with graded deliveries, on holdout assays; the better one stays saved."""
+    path = save_to(grade_model(spark, base_dir), new_work_dir(spark, "model"))
+    return jobs.retrain_and_promote(spark, *_tables(spark, base_dir).values(), model_path=path)
+
+
+def tune_regularisation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cross-validated accuracy and F1 per penalty; the model with the chosen penalty is saved."""
+    return jobs.tune_regularisation(spark, read_table(spark, base_dir, TRAINING), new_work_dir(spark, "model"))
+
+
 def metrics_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One metrics row per dataset: train, holdout, labelled and unlabelled incoming."""
     model = grade_model(spark, base_dir)

@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -247,6 +247,32 @@ def read_delimited(spark: SparkSession, root: str, features: Sequence[str] = FEA
     return parse_lines(lines, features, label, sep)
 
 
+def column_names(spark: SparkSession, path: str, sep: str = ";") -> list[str]:
+    """Cleaned column names from the first line of the file, or of one file of the folder, at ``path``."""
+    header = spark.read.options(header="true", sep=sep, recursiveFileLookup="true").csv(path).columns
+    return [c.replace('"', "").lower().replace(" ", "_") for c in header]
+
+
+def write_numeric_table(spark: SparkSession, path: str, table_path: str, features: Sequence[str],
+                        label: str = LABEL, sep: str = ";") -> DataFrame:
+    """Parse the file or flat folder at ``path`` into a Parquet table of ``features`` and ``label``.
+
+    An empty field is NULL.  Any other field of a feature must be a number:
+    text is counted while the table is written, in the same pass, and stops
+    the job with an error naming the columns.
+    """
+    data = _data_lines(read_export_lines(spark, path), sep)
+    parsed = data.select(*[parse_number(_field(f)).alias(f) for f in features], parse_integer(_field(label)).alias(label),
+                         *[(_trim_all(_field(f)) != "").alias(f"_filled_{f}") for f in features])
+    text = Observation()
+    parsed = parsed.observe(text, *[F.count_if(F.col(f"_filled_{f}") & F.col(f).isNull()).alias(f) for f in features])
+    parsed.select(*features, label).write.mode("overwrite").parquet(table_path)
+    not_numeric = [f for f in features if text.get.get(f)]
+    if not_numeric:
+        raise ValueError(f"feature columns not numeric in {path}: {', '.join(not_numeric)}")
+    return spark.read.parquet(table_path)
+
+
 def quarantine_lines(lines: DataFrame, label: str = LABEL, sep: str = ";") -> DataFrame:
     """Data lines that cannot load as a complete numeric row, with the reason.
 

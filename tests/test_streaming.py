@@ -165,3 +165,22 @@ def test_small_state_jobs_pin_their_partitions_and_restore_the_session(spark, tm
 
     state = [d for d in glob.glob(f"{tmp_path}/checkpoint/state/0/*") if os.path.basename(d).isdigit()]
     assert len(state) == 3
+
+
+@pytest.mark.parametrize("backwards", [False, True])
+def test_late_grades_match_the_next_graded_delivery_in_any_order(spark, tmp_path, model_path, backwards):
+    good, bad = [50.0] + [1.0] * (len(FEATURES) - 1), [None] * len(FEATURES)
+    at = lambda days: T + dt.timedelta(days=days)
+    # Assay 1 gets its grade two deliveries later, assay 2 never, assay 3 has an unusable first delivery.
+    rows = [delivery(1, 1, None, good, at(1)), delivery(1, 2, None, good, at(2)), delivery(1, 3, 5, bad, at(3)),
+            delivery(1, 4, 6, good, at(4)), delivery(1, 4, 6, good, at(4)), delivery(1, 5, None, good, at(5)),
+            delivery(2, 1, None, good, at(1)), delivery(3, 1, None, bad, at(1)), delivery(3, 2, 4, good, at(2))]
+    source, sink = f"{tmp_path}/source", f"{tmp_path}/sink"
+    order = rows[::-1] if backwards else rows
+    for part in (order[:4], order[4:6], order[6:] + order[:1]):
+        deliveries(spark, part).coalesce(1).write.mode("append").parquet(source)
+        query = S.start_late_grades(spark, source, model_path, sink, f"{tmp_path}/checkpoint", available_now=True)
+        query.awaitTermination()
+        assert query.exception() is None
+    got = sorted(tuple(r) for r in S.read_late_grades(spark, sink).collect())
+    assert got == [(1, 1, at(1), 5.0, 5, at(3)), (1, 2, at(2), 5.0, 5, at(3))]
