@@ -8,6 +8,7 @@ concatenates the tokens' bytes.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cache
 
@@ -27,18 +28,17 @@ WORDS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 
 def merged(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The token ids of one word."""
-    parts = [word[i:i + 1] for i in range(len(word))]
-    while len(parts) > 1:
-        pairs = [a + b for a, b in zip(parts, parts[1:])]
-        best = min(pairs, key=lambda p: ranks.get(p, len(ranks)))
-        if best not in ranks:
-            break
-        joined, i = [], 0
-        while i < len(parts):
-            hit = i < len(pairs) and pairs[i] == best
-            joined.append(best if hit else parts[i])
-            i += 1 + hit
-        parts = joined
+    if word in ranks:
+        return [ranks[word]]
+    parts, last = [word[i:i + 1] for i in range(len(word))], len(ranks)
+    costs = [ranks.get(a + b, last) for a, b in zip(parts, parts[1:])]
+    while costs and (lowest := min(costs)) < last:
+        i = costs.index(lowest)
+        parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        del costs[i]
+        for k in (i - 1, i):  # the new part's neighbours
+            if 0 <= k < len(costs):
+                costs[k] = ranks.get(parts[k] + parts[k + 1], last)
     return [ranks[p] for p in parts]
 
 
@@ -50,7 +50,13 @@ def _ranks(content: bytes) -> dict[bytes, int]:
 @cache
 def _encoder(content: bytes) -> WordEncoder:
     ranks = _ranks(content)
-    return WordEncoder(lambda new: [[i for word in WORDS.findall(x) for i in merged(word.encode(), ranks)] for x in new])
+
+    def encode_new(new: list[str]) -> Iterator[tuple[str, bytes]]:
+        words = [WORDS.findall(x) for x in new]
+        ids = {w: array("i", merged(w.encode(), ranks)).tobytes() for w in set().union(*words)}
+        return ((x, b"".join(map(ids.__getitem__, found))) for x, found in zip(new, words))
+
+    return WordEncoder(encode_new)
 
 
 @cache

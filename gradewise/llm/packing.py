@@ -7,6 +7,7 @@ packed in blocks of ``BLOCK_PIECES``; as lengths repeat, more pieces at once wou
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import cache
@@ -19,12 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.llm.common import blocks, stored
-from gradewise.llm.tokens import WordEncoder, tokenizer_file
+from gradewise.llm.tokens import SPACE, WordEncoder, tokenizer_file
 from gradewise.sources.tables import read_table
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
 BLOCK_PIECES = 50_000
+JOINED_PIECES = 1000
 
 
 def best_two_fit(lengths: np.ndarray, room: int) -> list[list[int]]:
@@ -83,11 +85,29 @@ def best_two_fit(lengths: np.ndarray, room: int) -> list[list[int]]:
 
 @cache
 def _encoder(content: str) -> WordEncoder:
+    """Encodes new pieces joined to longer texts, and cuts the ids apart by the bytes that each one stands for.
+
+    Only pieces that start with white space and end without it may be joined: they are what the joined text is cut into.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(content)
     tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-    return WordEncoder(lambda new: [x.ids for x in tokenizer.encode_batch(new, add_special_tokens=False)])
+    # A byte-level vocabulary writes each byte as one character.
+    n_bytes = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
+
+    def encode_new(new: list[str]) -> Iterator[tuple[str, bytes]]:
+        inner = [x for x in new if x[0] in SPACE and x[-1] not in SPACE]
+        groups = [inner[k:k + JOINED_PIECES] for k in range(0, len(inner), JOINED_PIECES)]
+        groups += [[x] for x in new if x[0] not in SPACE or x[-1] in SPACE]
+        for group, coded in zip(groups, tokenizer.encode_batch_fast(["".join(x) for x in groups], add_special_tokens=False)):
+            ids = np.array(coded.ids, np.int32)
+            ends = 4 * (1 + np.searchsorted(np.cumsum(n_bytes[ids]), np.cumsum([len(x.encode()) for x in group])))
+            held = ids.tobytes()
+            yield from zip(group, (held[i:j] for i, j in zip([0, *ends.tolist()], ends.tolist())))
+
+    return WordEncoder(encode_new)
 
 
 def pieces(docs: DataFrame, tokenizer: str, room: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +22,9 @@ KNOWN_LIMIT, KNOWN_CHARS = 1_000_000, 64
 
 
 class WordEncoder:
-    """Encodes texts with ``encode_new``, which gives the ids of each of a list of pieces."""
+    """Encodes texts with ``encode_new``, which pairs each of a list of pieces with its ids as 32-bit integers."""
 
-    def __init__(self, encode_new: Callable[[list[str]], list[list[int]]]):
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[tuple[str, bytes]]]):
         self.encode_new, self.known = encode_new, {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -35,7 +34,7 @@ class WordEncoder:
         if len(self.known) > KNOWN_LIMIT:
             self.known.clear()
         new = [p for p in met if p not in self.known]
-        self.known |= {p: array("i", ids).tobytes() for p, ids in zip(new, self.encode_new(new))}
+        self.known.update(self.encode_new(new))
         found = [b"".join(map(self.known.__getitem__, pieces)) for pieces in split]
         for p in new:
             if len(p) > KNOWN_CHARS:
