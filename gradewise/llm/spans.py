@@ -7,6 +7,10 @@ only once in the corpus cannot repeat.  Equal segments are reduced to the first
 digests show that the others repeat as a whole.  Where unlike segments share a key, their text goes to the key's
 shard, its suffixes are sorted, and neighbours with a common prefix of ``length`` bytes or more are
 repeats; all but the earliest are removed.
+
+A passage that very many documents hold gives its key to as many unlike segments, each with some of the
+text around it.  Such a crowded key would make a shard that grows with the corpus, so its stretches are
+dealt again one by one, by a digest of the whole stretch, and the text stays where it is.
 """
 
 from __future__ import annotations
@@ -32,6 +36,10 @@ GROUP_BYTES = 16
 SLICE_BYTES, SORT_BYTES = 4 << 20, 6 << 20
 PLACE = np.uint64((1 << 24) - 1)
 DIGEST = (1 << 40) - 1
+#: Unlike segments of a key that may be sorted together; a key with more is crowded.
+CROWD = 64
+#: Mark of a crowded key's segments, above twice the number of stretches.
+CROWDED = 1 << 9
 
 
 def segments(text: bytes | None, length: int = SPAN_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,6 +83,25 @@ def _repeats(text: np.ndarray, sizes: np.ndarray, length: int) -> np.ndarray:
     return repeated
 
 
+def _stretches(text: bytes, starts: np.ndarray, numbers: np.ndarray, length: int, doc_id: int, row_key: int) -> np.ndarray:
+    """``(digest, digest, doc_id, start, row_key)`` of each stretch of some segments."""
+    places = np.concatenate([np.arange(i, i + n) for i, n in zip(starts.tolist(), numbers.tolist())])
+    digests = np.frombuffer(b"".join([xxhash.xxh3_128_digest(text[i:i + length]) for i in places.tolist()]), np.int64).reshape(-1, 2)
+    return np.column_stack((digests, np.full(len(places), doc_id), places, np.full(len(places), row_key)))
+
+
+def _occurred(stretches: np.ndarray) -> np.ndarray:
+    """Whether each of :func:`_stretches` occurs earlier among them; a row that repeats is not earlier than itself."""
+    order = np.lexsort(stretches.T[::-1])
+    ranked = stretches[order]
+    leads = np.ones(len(order), bool)
+    leads[1:] = (ranked[1:, :2] != ranked[:-1, :2]).any(axis=1)
+    first = np.maximum.accumulate(np.where(leads, np.arange(len(order)), 0))
+    later = np.zeros(len(order), bool)
+    later[order] = (ranked[:, 3:] != ranked[first, 3:]).any(axis=1)
+    return later
+
+
 class _Found:
     """Repeated stretches as runs ``(row_key, start, number)``, given out packed by row."""
 
@@ -84,6 +111,14 @@ class _Found:
     def add(self, row_keys: np.ndarray, starts: np.ndarray, numbers: np.ndarray) -> None:
         self.parts.append(np.stack([row_keys, starts, numbers], axis=1).astype(np.int64))
 
+    def add_stretches(self, stretches: np.ndarray) -> None:
+        """Neighbours that follow each other become one run."""
+        starts, row_keys = stretches[:, 3], stretches[:, 4]
+        leads = np.ones(len(starts), bool)
+        leads[1:] = (row_keys[1:] != row_keys[:-1]) | (starts[1:] != starts[:-1] + 1)
+        at = np.flatnonzero(leads)
+        self.add(row_keys[at], starts[at], np.diff(at, append=len(starts)))
+
     def rows(self) -> tuple[np.ndarray, list[bytes]]:
         runs = np.concatenate(self.parts) if self.parts else np.zeros((0, 3), np.int64)
         runs = runs[np.argsort(runs[:, 0], kind="stable")]
@@ -102,30 +137,50 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
         return Entries(len(text), starts, keys, (digests << 8 | numbers, np.full(len(starts), LAST_ID if row["doc_id"] is None else row["doc_id"]), starts))
 
     def compared(values: list[np.ndarray], groups: Groups) -> np.ndarray:
-        """Twice the number of stretches for a segment that occurs earlier, one more for one whose key has unlike segments."""
+        """Twice the number of stretches for a segment that occurs earlier, one more for one whose key has unlike segments.
+
+        Where the key is crowded, ``CROWDED`` is added.  A block that finds this by itself sends just enough unlike segments to
+        show it to all others.
+        """
         digests, doc_ids, starts = values
         lead = groups.leads | (digests != np.roll(digests, 1))
         first = np.maximum.accumulate(np.where(lead, np.arange(len(lead)), 0))
         later = (doc_ids != doc_ids[first]) | (starts != starts[first])
-        unlike = digests[groups.first] != digests[groups.first + groups.size - 1]
-        return np.where(later | unlike, 2 * (digests & 0xFF) + ~later, 0)
+        rank = np.cumsum(lead)
+        rank -= rank[groups.first]
+        most = rank[groups.first + groups.size - 1]
+        crowded = ~later & (most >= CROWD)
+        return np.where(later | (most > 0), 2 * (digests & 0xFF) + (~later & ~(crowded & (rank > CROWD))) + CROWDED * crowded, 0)
 
     numbers = ["key", "row_key", "doc_id", "start", "number"]
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
-            found, columns, texts = _Found(), [], []
+            found, columns, texts, stretches = _Found(), [], [], []
             for row in block.to_pylist():
                 starts, codes = decoded(row["hits"])
-                is_open, many = codes % 2 == 1, codes >> 1
-                found.add(np.full(np.count_nonzero(~is_open), row["row_key"]), starts[~is_open], many[~is_open])
+                doc_id = LAST_ID if row["doc_id"] is None else row["doc_id"]
+                crowded, many = codes >= CROWDED, codes % CROWDED >> 1
+                is_open = ~crowded & (codes % 2 == 1)
+                settled = ~crowded & ~is_open
+                found.add(np.full(np.count_nonzero(settled), row["row_key"]), starts[settled], many[settled])
+                if crowded.any():
+                    stretches.append(_stretches(row["text"], starts[crowded], many[crowded], length, doc_id, row["row_key"]))
                 if is_open.any():
                     starts, many = starts[is_open], many[is_open]
                     own, _, keys = segments(row["text"], length)
-                    doc_id = LAST_ID if row["doc_id"] is None else row["doc_id"]
                     columns.append((keys[np.searchsorted(own, starts)].view(np.int64), np.full(len(starts), row["row_key"]), np.full(len(starts), doc_id), starts, many))
                     texts += [row["text"][i:j] for i, j in zip(starts.tolist(), (starts + many + length - 1).tolist())]
-            out = [(int(k) % buckets, None, None, int(k), runs) for k, runs in zip(*found.rows())]
+            dealt = []
+            if stretches:
+                some = np.concatenate(stretches)
+                later = _occurred(some)
+                found.add_stretches(some[later])
+                some = some[~later]
+                bucket = (some[:, 0].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+                cuts = np.cumsum(np.bincount(bucket, minlength=buckets))[:-1]
+                dealt = [(b, x.T.tobytes(), None, 0, None) for b, x in enumerate(np.split(some[np.argsort(bucket, kind="stable")], cuts)) if len(x)]
+            out = [(int(k) % buckets, None, None, int(k), runs) for k, runs in zip(*found.rows())] + dealt
             if columns:
                 frame = pd.DataFrame({name: np.concatenate(x) for name, x in zip(numbers, zip(*columns))} | {"text": texts})
                 out += [(int(b), x[numbers].to_numpy(np.int64).T.tobytes(), b"".join(x["text"]), 0, None)
@@ -135,16 +190,26 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*out), types)], ["bucket", "segments", "text", "row_key", "runs"])
 
     def settle(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts, found = [], _Found()
+        parts, stretches, found = [], [], _Found()
         for batch in frames:
             settled = batch["segments"].isna()
             yield batch.loc[settled, ["row_key", "runs"]]
             for data, text in zip(batch.loc[~settled, "segments"], batch.loc[~settled, "text"]):
+                if text is None:
+                    stretches.append(np.frombuffer(data, np.int64).reshape(5, -1).T)
+                    continue
                 part = pd.DataFrame(np.frombuffer(data, np.int64).reshape(len(numbers), -1).T, columns=numbers)
                 ends = np.cumsum(part["number"] + length - 1).tolist()
                 parts.append(part.assign(text=[text[i:j] for i, j in zip([0, *ends], ends)]))
-        if not parts:
-            return
+        if stretches:
+            some = np.concatenate(stretches)
+            found.add_stretches(some[_occurred(some)])
+        if parts:
+            sort(parts, found)
+        keys, runs = found.rows()
+        yield pd.DataFrame({"row_key": keys, "runs": runs})
+
+    def sort(parts: list[pd.DataFrame], found: _Found) -> None:
         frame = pd.concat(parts, ignore_index=True).drop_duplicates(["row_key", "start"]).sort_values("key", kind="stable")  # a row may repeat
         sizes = frame["number"].to_numpy() + length - 1
         key_leads = np.flatnonzero(np.diff(frame["key"].to_numpy(), prepend=frame["key"].iloc[0] - 1))
@@ -159,8 +224,6 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
             bounds = np.cumsum(sizes) - sizes
             of = np.searchsorted(bounds, starts, "right") - 1
             found.add(part["row_key"].to_numpy()[of], part["start"].to_numpy()[of] + starts - bounds[of], ends - starts)
-        keys, runs = found.rows()
-        yield pd.DataFrame({"row_key": keys, "runs": runs})
 
     candidates = rows.join(marked(rows, entries, compared, key_bytes=5), "row_key").sortWithinPartitions("row_key")
     dealt = candidates.mapInArrow(deal, "bucket int, segments binary, text binary, row_key long, runs binary").repartitionById(buckets, F.col("bucket"))

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from gradewise.llm import spans
 from gradewise.llm.passages import remove_repeated_passages
 from gradewise.llm.spans import remove_repeated_spans
 from gradewise.llm.suffixes import suffix_order
@@ -41,7 +42,7 @@ def test_passages(spark, corpus):
         assert got[i] == (" ".join(x for k, x in enumerate(w) if k not in gone), len(w), len(gone))
 
 
-def test_spans(spark, corpus):
+def check_spans(spark, corpus):
     got = {r.doc_id: (bytes(r.text), r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeated_spans(frame(spark, corpus)).collect()}
     seen = set()
     for i, text, _ in corpus:
@@ -54,6 +55,26 @@ def test_spans(spark, corpus):
         assert got[i] == (kept, len(data), len(gone), sum(k - 1 not in gone for k in gone))
 
 
+def test_spans(spark, corpus):
+    check_spans(spark, corpus)
+
+
+def test_a_passage_in_most_documents_is_not_sorted_in_one_piece(spark, monkeypatch):
+    rng = random.Random(8)
+    words = lambda n: " ".join("".join(rng.choice("abcdeé") for _ in range(5)) for _ in range(n))
+    passage, ends = words(60), [words(20) for _ in range(150)]
+    texts = [" ".join((words(20), passage, ends[i % 150])) for i in range(600)]  # invented; most ends occur again
+    repeats = spans._repeats
+
+    def small(text, sizes, length):
+        assert len(sizes) <= 100
+        return repeats(text, sizes, length)
+
+    monkeypatch.setattr(spans, "SORT_BYTES", 1)
+    monkeypatch.setattr(spans, "_repeats", small)
+    check_spans(spark, [(i, t, "extra") for i, t in enumerate(texts)])
+
+
 def test_repeated_rows_and_missing_ids_lose_nothing_to_themselves(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(4, text, "x"), (4, text, "x"), (None, text, "x")]
