@@ -8,8 +8,10 @@ then take the label of the nearest decided blocks around them.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,8 @@ UNSEEN = {"script", "style", "noscript", "template", "svg", "iframe", "object",
 HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 #: Elements that hold what surrounds an article.
 ASIDE = {"nav", "footer", "aside", "form", "dialog", "menu"}
+#: Class names, ids and roles that always mean such a part when they stand alone.  All other marks may also be on what holds the whole page.
+FIRM_NAMES = re.compile(r"ads?|advert\w*|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|nav|navbar|navigation|notice|popup|related|respond|sidebar", re.I)
 #: Words in a class, an id or a role that mark such parts.
 ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer|login|masthead|menu|nav|navbar|"
                          r"navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|respond|search|share|sharing|sidebar|skip|social|sponsor\w*|subscribe|tags|toolbar|widget)(?:$|[\s_-])", re.I)
@@ -43,21 +47,44 @@ LINK_SHARE, LONG_CHARS, STOP_SHARE = 0.5, 70, 0.15
 BAD, OPEN, GOOD = 0, 1, 2
 
 
+class Block(NamedTuple):
+    """A block of text and where it stands; ``marks`` are the elements around it that may hold only what surrounds the article."""
+
+    text: str
+    link_chars: int
+    aside: bool
+    article: bool
+    marks: tuple[int, ...]
+
+
+class Element(NamedTuple):
+    """An open element: ``aside`` if it surely is beside the article."""
+
+    tag: str
+    aside: bool
+    article: bool
+    marks: tuple[int, ...]
+
+
+OUTSIDE = Element("", False, False, ())
+
+
 class _Blocks(HTMLParser):
-    """Collects ``[text, link characters, aside, in article]`` for each block."""
+    """Collects a :class:`Block` for each block of text."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.found: list[tuple[str, int, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # element, aside, in article
+        self.found: list[Block] = []
+        self.open: list[Element] = []
+        self.n_marks = 0
         self.text: list[str] = []
         self.unseen, self.links, self.link_chars = "", 0, 0
 
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            _, aside, article = self.open[-1] if self.open else ("", False, False)
-            self.found.append((text, self.link_chars, aside, article))
+            around = self.open[-1] if self.open else OUTSIDE
+            self.found.append(Block(text, self.link_chars, around.aside, around.article, around.marks))
         self.text, self.link_chars = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -71,15 +98,23 @@ class _Blocks(HTMLParser):
             self.links = 1
         elif tag == "br":
             self.text.append("\n")
-        named = tag not in ("html", "body", "article", "main") and any(k in ("class", "id", "role") and v and ASIDE_NAMES.search(v) for k, v in attrs)
+        names = [x for k, v in attrs if k in ("class", "id", "role") and v for x in v.split()] if tag not in ("html", "body", "article", "main") else []
+        named = any(ASIDE_NAMES.search(x) for x in names)
         if tag in INLINE and not (named and tag == "span"):
             return
         self.end_block()
-        if tag not in LOOSE:
-            _, aside, article = self.open[-1] if self.open else ("", False, False)
-            self.open.append((tag, aside or named or tag in ASIDE or tag == "header" and not article, article or tag in ("article", "main")))
-        elif named:
-            self.open.append((tag, True, self.open[-1][2] if self.open else False))
+        if tag in LOOSE and not named:
+            return
+        around = self.open[-1] if self.open else OUTSIDE
+        firm = any(FIRM_NAMES.fullmatch(x) for x in names) or tag in ASIDE and tag != "form" or tag == "header" and not around.article
+        marks = around.marks
+        if not firm and (named or tag == "form"):
+            self.n_marks += 1
+            marks = (*marks, self.n_marks)
+        if tag == "main":
+            self.open.append(Element(tag, False, True, ()))
+        else:
+            self.open.append(Element(tag, around.aside or firm, around.article or tag == "article", marks))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
@@ -91,7 +126,7 @@ class _Blocks(HTMLParser):
             return
         if tag == "a":
             self.links = 0
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
+        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag), None)
         if tag not in INLINE or at is not None:
             self.end_block()
         if at is not None:
@@ -104,13 +139,22 @@ class _Blocks(HTMLParser):
                 self.link_chars += len("".join(data.split()))
 
 
-def text_blocks(page: str) -> list[tuple[str, int, bool, bool]]:
-    """``(text, link characters, in a part around the article, in the article)`` of each block in page order."""
+def text_blocks(page: str) -> list[Block]:
+    """The blocks in page order.  A mark on an element that holds most of the page's text is lifted: it is around the article, not beside it."""
     parser = _Blocks()
     parser.feed(page)
     parser.close()
     parser.end_block()
-    return parser.found
+    found = parser.found
+    if not parser.n_marks:
+        return found
+    held = Counter()
+    open_text = [x for x in found if not x.aside]
+    good = [x for x in open_text if judge(x.text, x.link_chars, False, x.article) == GOOD]
+    for x in good or open_text:
+        size = len(x.text) if good else max(len(x.text) - x.link_chars, 0)
+        held.update({m: size for m in (0, *x.marks)})
+    return [x._replace(aside=x.aside or any(2 * held[m] <= held[0] for m in x.marks)) for x in found]
 
 
 def judge(text: str, link_chars: int, aside: bool, article: bool) -> int:
@@ -126,11 +170,11 @@ def judge(text: str, link_chars: int, aside: bool, article: bool) -> int:
 def main_text(page: str) -> str:
     """The article of a page: its blocks joined by an empty line, or an empty string."""
     found = text_blocks(page)
-    labels = [judge(*x) for x in found]
-    if any(article and not aside for _, _, aside, article in found):  # a marked article bounds what can be text
-        labels = [label if article else BAD for label, (_, _, _, article) in zip(labels, found)]
+    labels = [judge(x.text, x.link_chars, x.aside, x.article) for x in found]
+    if any(x.article and not x.aside for x in found):  # a marked article bounds what can be text
+        labels = [label if x.article else BAD for label, x in zip(labels, found)]
     before, last = [], None
-    for label, (_, _, _, article) in zip(labels, found):
+    for label in labels:
         before.append(last)
         last = label if label != OPEN else last
     after, last = [], None
@@ -138,10 +182,10 @@ def main_text(page: str) -> str:
         after.append(last)
         last = label if label != OPEN else last
     kept = []
-    for (text, _, _, article), label, a, b in zip(found, labels, before, reversed(after)):
+    for x, label, a, b in zip(found, labels, before, reversed(after)):
         # Undecided between unlike neighbours or at the page's edge: text inside a marked article, else not.
-        if label == GOOD or label == OPEN and (article or a == b == GOOD):
-            kept.append(text)
+        if label == GOOD or label == OPEN and (x.article or a == b == GOOD):
+            kept.append(x.text)
     return "\n\n".join(kept)
 
 

@@ -23,6 +23,15 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert main_text(f"<p>Menu</p><p>{LONG}</p><p>So.</p><p>{LONG}</p><p><a href=1>{LONG}</a></p>") == f"{LONG}\n\nSo.\n\n{LONG}"
 
 
+@pytest.mark.parametrize("around", ["form", "div class='content has-sidebar'", "div class='right-sidebar'", "div class='comments-open'", "div id='search'"])
+def test_an_element_around_the_whole_page_hides_no_article(around):
+    rest = f"<nav>{LONG}</nav><div class='site-footer'>{LONG}</div><div id='comments'><article>{LONG * 9}</article></div>"
+    end = around.split()[0]
+    assert main_text(f"<{around}><article><p>{LONG}</p><p>{LONG}</p></article>{rest}</{end}>") == f"{LONG}\n\n{LONG}"
+    assert main_text(f"<{around}><div><p>{LONG}</p><p>{LONG}</p></div>{rest}</{end}>") == f"{LONG}\n\n{LONG}"
+    assert main_text(f"<{around}><main><p>Yes.</p></main></{end}>") == "Yes."
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "<!", "<![x", "<!-- a", "</p></p>", "&#xffffff;", "<script>", "<a" * 50, "\x00<b>\x00"])
 def test_broken_pages_do_not_stop_a_job(page):
     assert isinstance(main_text(page), str)
