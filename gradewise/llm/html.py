@@ -2,7 +2,7 @@
 
 First every block of text is judged by itself: by the part of the page it is in, its share of link text,
 its length and its share of stop words.  Blocks that this leaves undecided are mostly short; they
-then take the label of the nearest decided blocks around them.
+then take the label of the nearest decided block, and headings that of the block they head.
 """
 
 from __future__ import annotations
@@ -48,25 +48,29 @@ BAD, OPEN, GOOD = 0, 1, 2
 
 
 class Block(NamedTuple):
-    """A block of text and where it stands; ``marks`` are the elements around it that may hold only what surrounds the article."""
+    """A block of text, whether it is beside or in the article, and the number of the element around it."""
 
     text: str
     link_chars: int
     aside: bool
     article: bool
-    marks: tuple[int, ...]
+    heading: bool
+    element: int
 
 
 class Element(NamedTuple):
-    """An open element: ``aside`` if it surely is beside the article."""
+    """An element: ``aside`` if it surely is beside the article, ``marked`` if it may be; ``outer`` is the number of the one around it."""
 
     tag: str
     aside: bool
     article: bool
-    marks: tuple[int, ...]
+    heading: bool
+    marked: bool
+    number: int
+    outer: int
 
 
-OUTSIDE = Element("", False, False, ())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class _Blocks(HTMLParser):
@@ -75,16 +79,19 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[Block] = []
+        self.elements = [Element("", False, False, False, False, 0, 0)]  # the page itself
         self.open: list[Element] = []
-        self.n_marks = 0
         self.text: list[str] = []
         self.unseen, self.links, self.link_chars = "", 0, 0
 
+    def around(self) -> Element:
+        return self.open[-1] if self.open else self.elements[0]
+
     def end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            around = self.open[-1] if self.open else OUTSIDE
-            self.found.append(Block(text, self.link_chars, around.aside, around.article, around.marks))
+            around = self.around()
+            self.found.append(Block(text, self.link_chars, around.aside, around.article, around.heading, around.number))
         self.text, self.link_chars = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -105,16 +112,12 @@ class _Blocks(HTMLParser):
         self.end_block()
         if tag in LOOSE and not named:
             return
-        around = self.open[-1] if self.open else OUTSIDE
+        around = self.around()
         firm = any(FIRM_NAMES.fullmatch(x) for x in names) or tag in ASIDE and tag != "form" or tag == "header" and not around.article
-        marks = around.marks
-        if not firm and (named or tag == "form"):
-            self.n_marks += 1
-            marks = (*marks, self.n_marks)
-        if tag == "main":
-            self.open.append(Element(tag, False, True, ()))
-        else:
-            self.open.append(Element(tag, around.aside or firm, around.article or tag == "article", marks))
+        element = Element(tag, tag != "main" and (around.aside or firm), around.article or tag in ("article", "main"), around.heading or tag in HEADINGS,
+                          not firm and (named or tag == "form"), len(self.elements), around.number)
+        self.elements.append(element)
+        self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # browsers ignore the slash
@@ -139,22 +142,29 @@ class _Blocks(HTMLParser):
                 self.link_chars += len("".join(data.split()))
 
 
-def text_blocks(page: str) -> list[Block]:
-    """The blocks in page order.  A mark on an element that holds most of the page's text is lifted: it is around the article, not beside it."""
+def text_blocks(page: str) -> tuple[list[Block], list[Element]]:
+    """The blocks and the elements in page order.
+
+    The mark of an element that holds most of the page's text is lifted: it is around the article, not beside it.
+    """
     parser = _Blocks()
     parser.feed(page)
     parser.close()
     parser.end_block()
-    found = parser.found
-    if not parser.n_marks:
-        return found
-    held = Counter()
+    found, elements = parser.found, parser.elements
+    if not any(x.marked for x in elements):
+        return found, elements
     open_text = [x for x in found if not x.aside]
     good = [x for x in open_text if judge(x.text, x.link_chars, False, x.article) == GOOD]
+    held = [0] * len(elements)
     for x in good or open_text:
-        size = len(x.text) if good else max(len(x.text) - x.link_chars, 0)
-        held.update({m: size for m in (0, *x.marks)})
-    return [x._replace(aside=x.aside or any(2 * held[m] <= held[0] for m in x.marks)) for x in found]
+        held[x.element] += len(x.text) if good else max(len(x.text) - x.link_chars, 0)
+    for x in reversed(elements[1:]):
+        held[x.outer] += held[x.number]
+    beside = [False] * len(elements)
+    for x in elements[1:]:
+        beside[x.number] = x.tag != "main" and (beside[x.outer] or x.marked and 2 * held[x.number] <= held[0])
+    return [x._replace(aside=x.aside or beside[x.element]) for x in found], elements
 
 
 def judge(text: str, link_chars: int, aside: bool, article: bool) -> int:
@@ -167,26 +177,51 @@ def judge(text: str, link_chars: int, aside: bool, article: bool) -> int:
     return OPEN
 
 
+def by_length(found: list[Block], labels: list[int]) -> list[int]:
+    """``labels`` with long undecided blocks as text where the stop words can't tell: in other scripts, and on pages where they fit no block."""
+    fit = GOOD in labels
+    return [GOOD if label == OPEN and len(x.text) >= LONG_CHARS and (not fit or 2 * sum(c > "\u024f" for c in x.text) > len(x.text)) else label
+            for x, label in zip(found, labels)]
+
+
+def common_element(a: int, b: int, elements: list[Element]) -> int:
+    """The innermost element around both; of two around the same block, the one with the larger number is inside the other."""
+    while a != b:
+        a, b = (elements[a].outer, b) if a > b else (a, elements[b].outer)
+    return a
+
+
 def main_text(page: str) -> str:
-    """The article of a page: its blocks joined by an empty line, or an empty string."""
-    found = text_blocks(page)
-    labels = [judge(x.text, x.link_chars, x.aside, x.article) for x in found]
+    """The article of a page: its blocks joined by an empty line, or an empty string.
+
+    Of two equally near decided blocks, the one that shares the inner element with an undecided block counts; if both do, both must be text.
+    """
+    found, elements = text_blocks(page)
+    labels = by_length(found, [judge(x.text, x.link_chars, x.aside, x.article) for x in found])
     if any(x.article and not x.aside for x in found):  # a marked article bounds what can be text
         labels = [label if x.article else BAD for label, x in zip(labels, found)]
-    before, last = [], None
-    for label in labels:
+    n = len(found)
+    before, last = [], -1  # what is before the page is not text
+    for i, label in enumerate(labels):
         before.append(last)
-        last = label if label != OPEN else last
-    after, last = [], None
-    for label in reversed(labels):
-        after.append(last)
-        last = label if label != OPEN else last
-    kept = []
-    for x, label, a, b in zip(found, labels, before, reversed(after)):
-        # Undecided between unlike neighbours or at the page's edge: text inside a marked article, else not.
-        if label == GOOD or label == OPEN and (x.article or a == b == GOOD):
-            kept.append(x.text)
-    return "\n\n".join(kept)
+        last = i if label != OPEN else last
+    kept, after = [False] * (n + 1), None
+    for i in range(n - 1, -1, -1):
+        x, a = found[i], before[i]
+        if labels[i] != OPEN:
+            kept[i], after = labels[i] == GOOD, i
+        elif x.article:
+            kept[i] = True
+        elif x.heading:
+            kept[i] = kept[i + 1]
+        elif after is None:
+            kept[i] = a >= 0 and labels[a] == GOOD
+        else:
+            back, ahead = i - a, after - i
+            if back == ahead:
+                back, ahead = (-common_element(x.element, found[k].element if k >= 0 else 0, elements) for k in (a, after))
+            kept[i] = (back > ahead or a >= 0 and labels[a] == GOOD) and (ahead > back or labels[after] == GOOD)
+    return "\n\n".join(x.text for x, keep in zip(found, kept) if keep)
 
 
 def extract(pages: DataFrame) -> DataFrame:

@@ -32,6 +32,22 @@ def test_an_element_around_the_whole_page_hides_no_article(around):
     assert main_text(f"<{around}><main><p>Yes.</p></main></{end}>") == "Yes."
 
 
+def test_headlines_and_short_ends_belong_to_the_text_beside_them():
+    body = f"<h1>High water</h1><p>{LONG}</p><p>{LONG}</p><p>Short end.</p>"
+    wanted = f"High water\n\n{LONG}\n\n{LONG}\n\nShort end."
+    assert main_text(f"<nav>Home</nav><div>{body}</div><footer>About</footer>") == wanted
+    assert main_text(body) == wanted
+    assert main_text(f"<div>{body}</div><h2>More</h2><p><a href=1>{LONG}</a></p>") == wanted
+
+
+def test_long_text_without_known_stop_words_is_text():
+    japanese = "川の水はその日とても高く、町の人々は船が来るのを長いあいだ待たなければならなかった。" * 3
+    finnish = "Joen vesi oli sinä päivänä korkealla, ja kaupungin asukkaat joutuivat odottamaan veneitä pitkään."
+    for text in (japanese, finnish):
+        assert main_text(f"<nav>{text}</nav><div><h1>X</h1><p>{text}</p></div><p><a href=1>{text}</a></p><footer>{text}</footer>") == f"X\n\n{text}"
+    assert main_text(f"<div><p>{japanese}</p></div><div><p>{LONG}</p></div>") == f"{japanese}\n\n{LONG}"
+
+
 @pytest.mark.parametrize("page", ["", "<", "<p", "<!", "<![x", "<!-- a", "</p></p>", "&#xffffff;", "<script>", "<a" * 50, "\x00<b>\x00"])
 def test_broken_pages_do_not_stop_a_job(page):
     assert isinstance(main_text(page), str)
