@@ -26,6 +26,10 @@ TEXTS_PER_LANGUAGE = 2000
 #: Texts profiled at once; bounds the matrix of trigram counts.
 ROWS = 1024
 UNDETERMINED = "und"
+#: A text in a language scores at least as that share of its labelled texts does, or this part of their median if that is less.
+LOW_SHARE, MEDIAN_PART = 0.01, 0.5
+#: Cosines that unrelated profiles stay below: four standard deviations.
+CHANCE = 4 / DIMENSIONS ** 0.5
 
 
 @cache
@@ -76,21 +80,24 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield block.slice(start, ROWS)
 
 
-def learn(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, np.ndarray]:
-    """Unit prototypes by language from ``docs(doc_id, text, lang)``.
-
-    About ``per_language`` texts of each language are read, chosen by a hash of ``doc_id``; a language with fewer
-    is learned from all of them.  Rows without text or language teach nothing.
-    """
+def labelled(docs: DataFrame, per_language: int) -> DataFrame:
+    """About ``per_language`` rows of each language with text, chosen by a hash of ``doc_id``, or all of a language with fewer."""
     known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    if not sizes:
-        return {}
     chance = F.lit(1.0)
     for lang, n in sizes.items():
         if n > per_language:
             chance = F.when(F.col("lang") == lang, per_language / n).otherwise(chance)
-    sample = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * chance)
+    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * chance)
+
+
+def learn(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, np.ndarray]:
+    """Unit prototypes by language from ``docs(doc_id, text, lang)``.
+
+    About ``per_language`` texts of each language are read, chosen by a hash of ``doc_id``; a language with fewer
+    is learned from all of them.  Rows without text or language teach nothing.
+    """
+    sample = labelled(docs, per_language)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
@@ -108,6 +115,16 @@ def learn(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> dict[str,
     return {k: v / max(np.linalg.norm(v), 1e-9) for k, v in sorted(found.items())}
 
 
+def least_scores(docs: DataFrame, prototypes: dict[str, np.ndarray], per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, float]:
+    """The score by language below which a text is in none of the languages, from the scores of the labelled texts in ``docs``.
+
+    Texts of a few words score low in any language, so some of them fall below.
+    """
+    scored = predict(labelled(docs, per_language), prototypes, carry=("lang",)).where("lang = lang_pred")
+    rows = scored.groupBy("lang").agg(F.percentile_approx("score", [LOW_SHARE, 0.5]).alias("q")).collect()
+    return dict.fromkeys(prototypes, CHANCE) | {r["lang"]: max(CHANCE, min(r["q"][0], MEDIAN_PART * r["q"][1])) for r in rows}
+
+
 def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], carry: Sequence[str] = ()) -> DataFrame:
     """``(doc_id, lang_pred, score)`` of every row of ``docs(doc_id, text, ...)``, followed by its columns ``carry``.
 

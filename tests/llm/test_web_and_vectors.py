@@ -1,6 +1,7 @@
 """Page text, archives, exact search and the pipeline on small invented inputs."""
 
 import hashlib
+import random
 
 import numpy as np
 import pytest
@@ -98,3 +99,13 @@ def test_stages_keep_clean_documents_and_the_columns(spark):
         assert tuple(kept.columns) == corpus_pipeline.COLUMNS
     assert {r.doc_id for r in kept.collect()} == {i for i, _ in docs}
     assert {r.doc_id for r in corpus_pipeline.packed(spark, kept, "").collect()} == {i for i, _ in docs}
+
+
+def test_texts_in_no_known_language_are_left_out(spark):
+    rng = random.Random(4)
+    noise = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(6)) for _ in range(100))
+    # Made-up noise: letters in no order, and a script that no labelled document has.
+    odd = [(1000 + i, noise("bcdfgjklmpqvwxyz" if i % 2 else "กขคงจฉชซญดตถทธนบปผพ")) for i in range(60)]
+    frame = table(spark, invented(250)).union(table(spark, odd).withColumn("lang", F.lit(None).cast("string"))).withColumn("n_chars", F.length("text"))
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, frame, "").collect()} == set(range(250))
+    assert corpus_pipeline.known_language(spark, frame.limit(0), "").count() == 0
