@@ -8,12 +8,13 @@ upper quartile of its own cell.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gradewise.llm.common import blocks, stored
 from gradewise.sources.tables import read_table
@@ -49,20 +50,22 @@ def measure(text: bytes) -> tuple[int, int, int, int, int]:
     return len(words), chars, len(text) - len(text.translate(None, SYMBOLS)), len(lines) - len(set(lines)), repeated
 
 
-def text_statistics(docs: DataFrame) -> DataFrame:
-    """``docs``'s id, language and source with the counts of :func:`measure` and the number of lines."""
+def text_statistics(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """``docs``'s id, language and source with the counts of :func:`measure` and the number of lines; its columns ``carry`` in the struct ``carried``."""
+    carried = [F.struct(*carry).alias("carried")] if carry else []
+    passed = ["doc_id", "lang", "source", *["carried"] * len(carried)]
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "text"):
             texts = [x or b"" for x in block.column("text").to_pylist()]
             counts = np.array([measure(x) for x in texts], np.int64).reshape(-1, 5)
-            yield pa.record_batch({c: block.column(c) for c in ("doc_id", "lang", "source")} | dict(zip(names, counts.T.copy()))
+            yield pa.record_batch({c: block.column(c) for c in passed} | dict(zip(names, counts.T.copy()))
                                   | {"n_lines": np.array([x.count(b"\n") + 1 for x in texts], np.int64)})
 
-    schema = "doc_id long, lang string, source string, " + ", ".join(f"{n} long" for n in [*names, "n_lines"])
-    return docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("source").cast("string"),
-                       F.col("text").cast("binary").alias("text")).mapInArrow(run, schema)
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), F.col("source").cast("string"), *carried,
+                       F.col("text").cast("binary").alias("text"))
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields[:-1], *[T.StructField(n, T.LongType()) for n in [*names, "n_lines"]]]))
 
 
 def thresholds(stats: DataFrame) -> DataFrame:
@@ -87,25 +90,28 @@ def thresholds(stats: DataFrame) -> DataFrame:
     return joined.select("lang", "source", *[chosen(s).alias(f"{s}_limit") for s in SPREAD])
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Counts and verdict of every row of ``docs(doc_id, text, lang, source, ...)``.
+def judge(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Counts and verdict of every row of ``docs(doc_id, text, lang, source, ...)``, followed by the struct ``carried`` of its columns ``carry``, if any.
 
     ``base_failed``: under 50 words, or more than half of the words in repeated windows.  ``kept`` is false for
     those and for documents with a share above their cell's threshold.  A null text has no words; a
     null language or source is a cell like any other.  Rows may repeat, and other columns are ignored.
     """
     share = lambda a, b: F.coalesce(F.try_divide(F.col(a).cast("double"), F.col(b)), F.lit(0.0))
-    stats = stored(text_statistics(docs).withColumns({
+    shares = {
         "symbol_share": share("n_symbols", "word_chars"), "line_repeat_share": share("n_dup_lines", "n_lines"),
-        "word_repeat_share": share("n_repeat_words", "n_words")}))
+        "word_repeat_share": share("n_repeat_words", "n_words")}
+    stats = stored(text_statistics(docs).withColumns(shares))
     limit = thresholds(stats).withColumnsRenamed({"lang": "l", "source": "s"})
+    if carry:  # measured again, as storing or shuffling the texts would cost more
+        stats, limit = text_statistics(docs, carry).withColumns(shares), F.broadcast(limit)
     judged = stats.join(limit, F.col("lang").eqNullSafe(F.col("l")) & F.col("source").eqNullSafe(F.col("s")), "left")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     in_line = F.lit(True)
     for s in SPREAD:
         in_line = in_line & (F.col(s) <= F.col(f"{s}_limit"))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         failed.alias("base_failed"), (~failed & in_line).alias("kept"))
+                         failed.alias("base_failed"), (~failed & in_line).alias("kept"), *["carried"] * bool(carry))
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

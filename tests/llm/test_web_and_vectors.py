@@ -109,3 +109,12 @@ def test_texts_in_no_known_language_are_left_out(spark):
     frame = table(spark, invented(250)).union(table(spark, odd).withColumn("lang", F.lit(None).cast("string"))).withColumn("n_chars", F.length("text"))
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, frame, "").collect()} == set(range(250))
     assert corpus_pipeline.known_language(spark, frame.limit(0), "").count() == 0
+
+
+def test_documents_are_judged_without_their_id(spark):
+    docs = invented(250)
+    bad = [(None, "too short"), (3, "too short")]  # id 3 is also that of a good document
+    frame = table(spark, docs + bad + [(None, docs[5][1])]).drop("ids").withColumn("n_chars", F.length("text"))
+    kept = corpus_pipeline.good_quality(spark, frame, "")
+    assert kept.dtypes == frame.select(*corpus_pipeline.COLUMNS).dtypes
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in kept.collect()) == [(False, i, t) for i, t in docs] + [(True, 0, docs[5][1])]
