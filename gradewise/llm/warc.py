@@ -43,9 +43,11 @@ def with_revisits(pages: DataFrame) -> DataFrame:
 
 
 def write_archives(captures: DataFrame, path: str) -> None:
-    """Write ``captures``, as :func:`with_revisits` gives them, to compressed WARC files in the new folder ``path``."""
+    """Write ``captures``, as :func:`with_revisits` gives them, to compressed WARC files in the new folder ``path``; equal rows are captures of their own."""
+    captures = captures.withColumn("capture", F.uuid())
+
     def urn(kind: str) -> Column:
-        h = F.md5(F.concat_ws("\n", F.lit(kind), F.col("page_id").cast("string"), "url", "payload_digest"))
+        h = F.md5(F.concat_ws("\n", F.lit(kind), "capture"))
         return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(h, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
 
     def record(kind: Column, record_id: Column, fields: dict[str, Column], content: Column) -> Column:
@@ -120,7 +122,7 @@ def assemble(parts: DataFrame) -> DataFrame:
 def archived_captures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every page written to WARC archives and read back, with its payload's digest and the capture a revisit refers to.
 
-    A null page has an empty payload.  Rows that repeat a page's id, address and payload are one capture.
+    A null page has an empty payload.  Every row is a capture, also one that repeats another.
     """
     path = new_work_dir(spark, "warc")
     write_archives(with_revisits(read_table(spark, base_dir, "pages")), path)

@@ -73,6 +73,14 @@ def test_archives_round_trip(spark, scratch):
         assert i < 3 or bytes(got[i].response.payload) == data
 
 
+def test_equal_rows_are_captures_of_their_own(spark, scratch):
+    pages = spark.createDataFrame([(7, "u", "x")] * 3 + [(None, None, "y")] * 2, "page_id long, url string, html string")
+    warc.write_archives(warc.with_revisits(pages), f"{scratch}/warc")
+    got = warc.assemble(warc.read_records(spark, f"{scratch}/warc")).collect()
+    assert sorted(bytes(r.response.payload) for r in got) == [b"x"] * 3 + [b"y"] * 2
+    assert all(r.request.record_id and r.metadata.record_id for r in got)
+
+
 def test_top_k_is_exact_with_ties(spark):
     rng = np.random.default_rng(3)
     vectors = np.round(rng.normal(size=(700, 6)) / 4, 1)
