@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import repeat
 from typing import NamedTuple
 
@@ -29,7 +29,7 @@ WORDS, LEAST, TOP = 3, 10, 2000
 #: Share of a phrase's occurrences, in percent, that lie inside a longer phrase if the phrase is but a part of it.
 PART_PERCENT = 50
 UNDETERMINED = "und"
-#: Hashes broadcast at once (8 bytes each), and phrases in a trie (about 60 bytes each).
+#: Hashes broadcast at once (8 bytes each), and phrases in a trie (about 40 bytes each).
 HASHES, TRIE_PHRASES = 4_000_000, 1_000_000
 #: Phrases whose counts travel in one row.
 CHUNK = 1 << 16
@@ -146,16 +146,22 @@ def candidates(texts: DataFrame, least: int) -> DataFrame:
             told = np.zeros(len(hashes), bool)
             for stream in streams(batches):
                 key, at, width = phrase_hashes(stream)
-                key, first = np.unique(key, return_index=True)
-                place = np.searchsorted(hashes, key)
-                new = (hashes[place] == key) & ~told[place]
+                met = np.sort(key)
+                met = met[np.diff(met, prepend=~met[:1]) > 0]
+                place = np.searchsorted(hashes, met)
+                new = (hashes[place] == met) & ~told[place]
                 told[place[new]] = True
-                at, width = at[first[new]], width[first[new]]
+                new = np.append(met[new], np.uint64(1 << 63))
+                here = np.flatnonzero(new[np.searchsorted(new, key)] == key)
+                here = here[np.unique(key[here], return_index=True)[1]]
+                at, width = at[here], width[here]
                 text_of = np.searchsorted(np.cumsum(stream.sizes), at, side="right").tolist()
                 yield pa.record_batch({"lang": pa.array([stream.langs[i] for i in text_of], pa.string()),
                                        "phrase": pa.array([b" ".join(stream.words[i:i + n]) for i, n in zip(at.tolist(), width.tolist())], pa.binary())})
 
-        return stored(texts.mapInArrow(name, "lang string, phrase binary").distinct())
+        found = stored(texts.mapInArrow(name, "lang string, phrase binary").distinct())
+        wanted.destroy()
+        return found
 
     return reduce(DataFrame.union, [named(part) for part in range(rounds)], texts.select("lang", F.col("text").alias("phrase")).limit(0))
 
@@ -163,14 +169,14 @@ def candidates(texts: DataFrame, least: int) -> DataFrame:
 class Trie(NamedTuple):
     """A double-array trie over languages and words; a word is three steps, a byte of its number each.
 
-    The child of ``state`` by a byte is ``base[state] + byte`` if ``check`` has ``state`` there.  ``accept`` is the number of the phrase
-    that ends in a state, or -1.
+    The child of ``state`` by a byte is ``base[state] + byte`` if ``check`` has ``state`` there.  ``accepting`` has the state in which each
+    phrase ends.
     """
 
     numbers: dict[bytes, int]
     base: np.ndarray
     check: np.ndarray
-    accept: np.ndarray
+    accepting: np.ndarray
 
     def step(self, state: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The states after a word from each of ``state``, and which of them there are."""
@@ -191,7 +197,7 @@ def build_trie(langs: list[str], phrases: list[bytes]) -> Trie:
     words = np.zeros((len(rows), WORDS + 1), np.int64)
     words[np.arange(WORDS + 1) < depth[:, None]] = [n for x in rows for n in x]
     node, nodes = np.zeros(len(rows), np.int64), 1
-    parents, letters, accept = [], [], np.full(1, -1)
+    parents, letters = [], []
     for level in range(3 * (WORDS + 1)):
         going = np.flatnonzero(depth > level // 3)
         children, which = np.unique(node[going] << 8 | words[going, level // 3] >> 8 * (2 - level % 3) & 255, return_inverse=True)
@@ -199,20 +205,19 @@ def build_trie(langs: list[str], phrases: list[bytes]) -> Trie:
         letters.append(children & 255)
         node[going] = nodes + which
         nodes += len(children)
-    accept = np.full(nodes, -1)
-    accept[node] = np.arange(len(rows))
-    return Trie(numbers, *_laid_out(np.concatenate(parents), np.concatenate(letters), accept))
+    base, check, state = _laid_out(np.concatenate(parents), np.concatenate(letters))
+    return Trie(numbers, base, check, state[node])
 
 
-def _laid_out(parent: np.ndarray, letter: np.ndarray, accept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``base``, ``check`` and ``accept`` by state, from each node's parent (ascending) and letter.
+def _laid_out(parent: np.ndarray, letter: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``base`` and ``check`` by state, and each node's state, from the parent (ascending) and letter of all nodes but the root.
 
     Families of 32 children and more get 256 places of their own; smaller ones, the largest first, are tried at random places until all fit.
     """
     family, start, size = np.unique(parent, return_index=True, return_counts=True)
     large = np.flatnonzero(size >= 32)
-    places = 256 * (len(large) + 2) + 3 * len(parent)
-    base, taken, rng = np.zeros(len(accept), np.int64), np.zeros(places, bool), np.random.default_rng(0)
+    places = 256 * (len(large) + 2) + 3 * len(parent) // 2
+    base, taken, rng = np.zeros(len(parent) + 1, np.int64), np.zeros(places, bool), np.random.default_rng(0)
     taken[0] = True
     base[family[large]] = 1 + 256 * np.arange(len(large))
     settled = size >= 32
@@ -231,9 +236,14 @@ def _laid_out(parent: np.ndarray, letter: np.ndarray, accept: np.ndarray) -> tup
             taken[place[np.repeat(fits, count)]] = True
             settled[open_families[fits]] = True
     state = np.append(0, base[parent] + letter)
-    by_state = [np.full(places, fill, np.int32) for fill in (0, -1, -1)]
-    by_state[0][state], by_state[1][state[1:]], by_state[2][state] = base, state[parent], accept
-    return tuple(by_state)
+    bases, checks = np.zeros(places, np.int32), np.full(places, -1, np.int32)
+    bases[state], checks[state[1:]] = base, state[parent]
+    return bases, checks, state.astype(np.int32)
+
+
+@lru_cache(1)
+def _opened(data: bytes) -> Trie:
+    return pickle.loads(data)
 
 
 def count_phrases(stream: Stream, trie: Trie) -> np.ndarray:
@@ -249,9 +259,8 @@ def count_phrases(stream: Stream, trie: Trie) -> np.ndarray:
     for width in range(WORDS):
         state, alive = trie.step(state, number[at + width])
         at = at[alive]
-        found.append(trie.accept[state])
-    found = np.concatenate(found)
-    return np.bincount(found[found >= 0], minlength=int(trie.accept.max()) + 1)
+        found.append(state)
+    return np.bincount(np.concatenate(found), minlength=len(trie.check))[trie.accepting]
 
 
 def frequencies(texts: DataFrame, least: int = LEAST) -> DataFrame:
@@ -261,23 +270,28 @@ def frequencies(texts: DataFrame, least: int = LEAST) -> DataFrame:
 
     def build(frame: pd.DataFrame) -> pd.DataFrame:
         langs, named = frame["lang"].tolist(), frame["phrase"].tolist()
-        starts = range(0, len(frame), CHUNK)
+        starts, data = range(0, len(frame), CHUNK), pickle.dumps(build_trie(langs, named))
+        share = -(-len(data) // len(starts))
         return pd.DataFrame({"trie": frame["trie"].iloc[0], "chunk": [i // CHUNK for i in starts], "langs": [langs[i:i + CHUNK] for i in starts],
-                             "phrases": [named[i:i + CHUNK] for i in starts], "built": [None if i else pickle.dumps(build_trie(langs, named)) for i in starts]})
+                             "phrases": [named[i:i + CHUNK] for i in starts], "built": [data[k * share:(k + 1) * share] for k in range(len(starts))]})
 
     dealt = phrases.withColumn("trie", F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(1, tries))).cast("int"))
     built = stored(dealt.groupBy("trie").applyInPandas(build, "trie int, chunk int, langs array<string>, phrases array<binary>, built binary"))
 
     def counted(number: int) -> DataFrame:
-        trie = texts.sparkSession.sparkContext.broadcast(pickle.loads(built.where(f"trie = {number} and chunk = 0").select("built").first()[0]))
+        data = b"".join(r[0] for r in built.where(F.col("trie") == number).orderBy("chunk").select("built").collect())
+        trie = texts.sparkSession.sparkContext.broadcast(data)
 
         def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(count_phrases(stream, trie.value) for stream in streams(batches))
+            total = sum(count_phrases(stream, _opened(trie.value)) for stream in streams(batches))
             starts = range(0, np.size(total) if np.ndim(total) else 0, CHUNK)
             yield pa.record_batch({"trie": pa.array([number] * len(starts), pa.int32()), "chunk": pa.array([i // CHUNK for i in starts], pa.int32()),
                                    "counts": pa.array([total[i:i + CHUNK].astype(np.int64).tobytes() for i in starts], pa.binary())})
 
-        return stored(texts.mapInArrow(count, "trie int, chunk int, counts binary").groupBy("trie", "chunk").applyInPandas(_summed, "trie int, chunk int, counts array<long>"))
+        counts = texts.mapInArrow(count, "trie int, chunk int, counts binary").groupBy("trie", "chunk")
+        found = stored(counts.applyInPandas(_summed, "trie int, chunk int, counts array<long>"))
+        trie.destroy()
+        return found
 
     empty = built.select("trie", "chunk", F.array().cast("array<long>").alias("counts")).limit(0)
     counts = reduce(DataFrame.union, [counted(k) for k in range(tries)], empty)
