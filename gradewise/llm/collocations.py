@@ -31,6 +31,8 @@ PART_PERCENT = 50
 UNDETERMINED = "und"
 #: Hashes broadcast at once (8 bytes each), and phrases in a trie (about 40 bytes each).
 HASHES, TRIE_PHRASES = 4_000_000, 1_000_000
+#: Parts in which the phrases of a language are ranked before they are ranked together.
+PARTS = 32
 #: Phrases whose counts travel in one row.
 CHUNK = 1 << 16
 STOP = b"."
@@ -192,11 +194,11 @@ class Trie(NamedTuple):
 def build_trie(langs: list[str], phrases: list[bytes]) -> Trie:
     """The trie of ``phrases``; the number of each is its place in the list."""
     numbers: dict[bytes, int] = {}
-    rows = [[numbers.setdefault(w, len(numbers) + 1) for w in (b"\n" + lang.encode(), *phrase.split(b" "))] for lang, phrase in zip(langs, phrases)]
-    depth = np.array([len(x) for x in rows])
-    words = np.zeros((len(rows), WORDS + 1), np.int64)
-    words[np.arange(WORDS + 1) < depth[:, None]] = [n for x in rows for n in x]
-    node, nodes = np.zeros(len(rows), np.int64), 1
+    depth = np.fromiter((x.count(b" ") + 2 for x in phrases), np.int64, len(phrases))
+    words = np.zeros((len(phrases), WORDS + 1), np.int32)
+    spelled = (w for lang, phrase in zip(langs, phrases) for w in (b"\n" + lang.encode(), *phrase.split(b" ")))
+    words[np.arange(WORDS + 1) < depth[:, None]] = np.fromiter((numbers.setdefault(w, len(numbers) + 1) for w in spelled), np.int32, depth.sum())
+    node, nodes = np.zeros(len(phrases), np.int64), 1
     parents, letters = [], []
     for level in range(3 * (WORDS + 1)):
         going = np.flatnonzero(depth > level // 3)
@@ -329,8 +331,10 @@ def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFra
     inner = F.explode(F.array(joined(1, F.size("words") - 1), joined(F.lit(2), F.size("words") - 1)))
     longer = phrases.where("size(words) > 2").select("lang", inner.alias("phrase"), "a").groupBy("lang", "phrase").agg(F.max("a").alias("longer"))
     whole = scored.join(longer, ["lang", "phrase"], "left").where(f"longer is null or 100 * longer < {PART_PERCENT} * a")
-    order = Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
-    ranked = whole.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+    ranked = whole.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(PARTS)))
+    for keys in (["lang", "part"], ["lang"]):  # first within parts, so that no task ranks all phrases of a language
+        order = Window.partitionBy(*keys).orderBy(F.desc("cut.score"), F.desc("a"), "phrase")
+        ranked = ranked.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
