@@ -9,7 +9,7 @@ gets the language whose prototype has the highest cosine with its profile.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +26,15 @@ TEXTS_PER_LANGUAGE = 2000
 #: Texts profiled at once; bounds the matrix of trigram counts.
 ROWS = 1024
 UNDETERMINED = "und"
-#: A text in a language scores at least as that share of its labelled texts does, or this part of their median if that is less.
-LOW_SHARE, MEDIAN_PART = 0.01, 0.5
+#: Numbers in a working array, and trigrams bundled at once where a text has too many different ones to count them by text.
+CELLS, SLICE = 4_000_000, 16_384
+#: How far below all labelled texts of its language and length a text scores that is in no learned language.
+MARGIN = 0.05
 #: Cosines that unrelated profiles stay below: four standard deviations.
 CHANCE = 4 / DIMENSIONS ** 0.5
 
 
-@cache
+@lru_cache(1 << 15)
 def letter_vector(code: int) -> np.ndarray:
     return np.random.default_rng(code).choice(np.array([-1, 1], np.int8), DIMENSIONS)
 
@@ -56,15 +58,36 @@ def profiles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     symbol, row = symbol[keep], np.append(0, row)[keep]
     if len(symbol) < 3:
         return np.zeros((len(texts), DIMENSIONS), np.float32), has_letter
-    n = len(alphabet)
-    grams, gram = _numbered((symbol[:-2] * n + symbol[1:-1]) * n + symbol[2:], n ** 3)
-    counts = np.bincount(row[1:-1] * len(grams) + gram, minlength=len(texts) * len(grams)).reshape(len(texts), -1).astype(np.float32)
     own = np.stack([letter_vector(int(c)) for c in alphabet])
-    first, second = np.roll(own, 2, axis=1), np.roll(own, 1, axis=1)
-    bundle = counts @ (first[grams // n ** 2] * second[grams // n % n] * own[grams % n]).astype(np.float32)
+    inside = row[2:] == row[1:-1]  # not from one text into the next
+    bundle = _bundled(row[1:-1][inside], [x[inside] for x in (symbol[:-2], symbol[1:-1], symbol[2:])], own, len(texts))
     return bundle / np.maximum(np.linalg.norm(bundle, axis=1, keepdims=True), 1e-9), has_letter
 
 
+def _bundled(row: np.ndarray, letters: list[np.ndarray], own: np.ndarray, texts: int) -> np.ndarray:
+    """The sum of the trigrams' vectors by text; ``row`` has each trigram's text, ascending, ``letters`` its symbols and ``own`` each symbol's vector."""
+    def bound(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> np.ndarray:
+        return np.roll(own[first], 2, axis=1) * np.roll(own[second], 1, axis=1) * own[third]
+
+    n, bundle = len(own), np.zeros((texts, DIMENSIONS), np.float32)
+    grams, gram = _numbered((letters[0] * n + letters[1]) * n + letters[2], n ** 3)
+    if len(grams) <= CELLS // 64 and len(grams) * texts <= 20 * len(gram):  # texts share most trigrams: count them and multiply
+        vectors = bound(grams // n ** 2, grams // n % n, grams % n).astype(np.float32)
+        step = max(1, CELLS // max(1, len(grams)))
+        for first in range(0, texts, step):
+            i, j = np.searchsorted(row, [first, first + step])
+            size = min(step, texts - first)
+            counts = np.bincount((row[i:j] - first) * len(grams) + gram[i:j], minlength=size * len(grams))
+            bundle[first:first + size] = counts.reshape(size, -1).astype(np.float32) @ vectors
+        return bundle
+    for i in range(0, len(row), SLICE):
+        part = row[i:i + SLICE]
+        starts = np.flatnonzero(np.diff(part, prepend=-1))
+        vectors = bound(*[x[i:i + SLICE] for x in letters])
+        bundle[part[starts]] += np.add.reduceat(vectors, starts, axis=0, dtype=np.int32)
+    return bundle
+
+
 def _numbered(keys: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct ``keys`` below ``span`` and each key's number among them."""
     if span > 1 << 24:
@@ -115,16 +138,6 @@ def learn(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> dict[str,
     return {k: v / max(np.linalg.norm(v), 1e-9) for k, v in sorted(found.items())}
 
 
-def least_scores(docs: DataFrame, prototypes: dict[str, np.ndarray], per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, float]:
-    """The score by language below which a text is in none of the languages, from the scores of the labelled texts in ``docs``.
-
-    Texts of a few words score low in any language, so some of them fall below.
-    """
-    scored = predict(labelled(docs, per_language), prototypes, carry=("lang",)).where("lang = lang_pred")
-    rows = scored.groupBy("lang").agg(F.percentile_approx("score", [LOW_SHARE, 0.5]).alias("q")).collect()
-    return dict.fromkeys(prototypes, CHANCE) | {r["lang"]: max(CHANCE, min(r["q"][0], MEDIAN_PART * r["q"][1])) for r in rows}
-
-
 def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], carry: Sequence[str] = ()) -> DataFrame:
     """``(doc_id, lang_pred, score)`` of every row of ``docs(doc_id, text, ...)``, followed by its columns ``carry``.
 
@@ -148,6 +161,25 @@ def predict(docs: DataFrame, prototypes: dict[str, np.ndarray], carry: Sequence[
     return rows.mapInArrow(run, schema)
 
 
+def _size(text: Column) -> Column:
+    """A text's length class; each is twice as long as the one before."""
+    return F.floor(F.log2(F.length(text) + 1)).alias("size")
+
+
+def in_known_language(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
+    """The rows of ``docs(doc_id, text, lang, ...)`` in one of the languages that its labelled texts teach, with all their columns.
+
+    A text stays unless it scores clearly lower than all labelled texts of its language and length, or no higher than unrelated text.
+    Texts without a letter go; one longer or shorter than all labelled ones is compared with unrelated text alone.
+    """
+    prototypes, columns = learn(docs, per_language), docs.columns
+    taught = predict(labelled(docs, per_language), prototypes, carry=("text", "lang")).where("lang = lang_pred")
+    limits = taught.groupBy("lang_pred", _size(F.col("text"))).agg((F.min("score") - MARGIN).alias("least"))
+    scored = predict(docs.select("doc_id", "text", F.struct(*columns).alias("row")), prototypes, carry=("row",)).withColumn("size", _size(F.col("row.text")))
+    kept = scored.join(F.broadcast(limits), ["lang_pred", "size"], "left").where(F.col("score") >= F.greatest(F.lit(CHANCE), F.coalesce("least", F.lit(0.0))))
+    return kept.select("row.*")
+
+
 def fold(doc_id: Column) -> Column:
     """A number from 0 to 3 that says which documents are held out (2) and which may teach."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4, F.lit(0))

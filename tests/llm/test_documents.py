@@ -2,6 +2,7 @@
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -81,6 +82,50 @@ def test_languages_are_told_apart(spark):
     assert language.predict(docs, language.learn(docs.limit(0))).first().lang_pred == "und"
 
 
+def test_profiles_sum_every_trigram_whatever_the_script(monkeypatch):
+    rng = random.Random(6)
+    make = lambda low, high, n: "".join(chr(rng.randint(low, high)) if rng.random() < 0.9 else " " for _ in range(n))
+    texts = [make(97, 122, 500), "", make(0x4E00, 0x9FFF, 900), "a", make(0xE00, 0xE30, 50)]
+
+    def profile(text):
+        kept = "".join(c if c.isalpha() else " " for c in text.lower())
+        kept = " " + " ".join(kept.split()) + " " if kept.strip() else ""
+        total = np.zeros(language.DIMENSIONS)
+        for a, b, c in zip(kept, kept[1:], kept[2:]):
+            total += np.roll(language.letter_vector(ord(a)), 2) * np.roll(language.letter_vector(ord(b)), 1) * language.letter_vector(ord(c)).astype(int)
+        return total / max(np.linalg.norm(total), 1e-9)
+
+    wanted = [profile(t) for t in texts]
+    for cells, part in ((4_000_000, 16_384), (1 << 20, 64), (64, 7)):
+        monkeypatch.setattr(language, "CELLS", cells)
+        monkeypatch.setattr(language, "SLICE", part)
+        for chosen in ([0, 1, 2, 3, 4], [0], [2], [0, 0, 0]):
+            got = language.profiles([texts[i] for i in chosen])[0]
+            assert all(np.dot(g, wanted[i]) > 0.9999 or not wanted[i].any() for g, i in zip(got, chosen))
+
+
+@pytest.mark.parametrize("letters", [(0x4E00, 0x9FFF), (0x100, 0x2FFFF)])
+def test_texts_with_many_letter_groups_need_little_memory(letters):
+    rng = np.random.default_rng(1)
+    codes = rng.integers(*letters, 1_300_000)
+    text = "".join(chr(c) for c in codes[(codes < 0xD800) | (codes > 0xDFFF)].tolist())
+    language.profiles([text[:1000]])
+    tracemalloc.start()
+    language.profiles([text[:600_000], *[text[i:i + 700] for i in range(600_000, 1_290_000, 700)]])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 300 << 20
+
+
+def test_documents_in_a_learned_language_stay(spark):
+    rng = random.Random(8)
+    make = lambda letters, n: " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 7))) for _ in range(n))
+    rows = [(i, make("eeaoitnsrh" if i % 2 else "uuüöäkcbgz", rng.choice([12, 40, 200])), "one" if i % 2 else "two", "kept") for i in range(400)]
+    noise = [(1000 + i, make("абвгдежзик", 80), None, "x") for i in range(9)] + [(i, t, None, None) for i, t in ODD[:4]]
+    docs = spark.createDataFrame(rows + noise, "doc_id long, text string, lang string, score string")
+    assert sorted(language.in_known_language(docs).collect()) == sorted(docs.where("doc_id < 400").collect())
+
+
 def test_tokens_match_the_library_and_decode_to_the_text(spark):
     import tiktoken
 
