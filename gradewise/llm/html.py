@@ -71,6 +71,8 @@ class Element(NamedTuple):
 
 
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Elements whose names say nothing about the part of the page: what holds all of it, and its headings and paragraphs.
+UNNAMED = HEADINGS | {"html", "body", "article", "main", "p"}
 
 
 class _Blocks(HTMLParser):
@@ -82,7 +84,7 @@ class _Blocks(HTMLParser):
         self.elements = [Element("", False, False, False, False, 0, 0)]  # the page itself
         self.open: list[Element] = []
         self.text: list[str] = []
-        self.unseen, self.links, self.link_chars = "", 0, 0
+        self.unseen, self.links, self.link_chars = "", False, 0
 
     def around(self) -> Element:
         return self.open[-1] if self.open else self.elements[0]
@@ -102,17 +104,17 @@ class _Blocks(HTMLParser):
         if tag in UNSEEN:
             self.unseen = tag
         elif tag == "a":
-            self.links = 1
+            self.links = any(k == "href" for k, _ in attrs)
         elif tag == "br":
             self.text.append("\n")
-        names = [x for k, v in attrs if k in ("class", "id", "role") and v for x in v.split()] if tag not in ("html", "body", "article", "main") else []
-        named = any(ASIDE_NAMES.search(x) for x in names)
+        around = self.around()
+        names = [x for k, v in attrs if k in ("class", "id", "role") and v for x in v.split()] if tag not in UNNAMED else []
+        named = any((FIRM_NAMES.fullmatch if around.article else ASIDE_NAMES.search)(x) for x in names)
         if tag in INLINE and not (named and tag == "span"):
             return
         self.end_block()
         if tag in LOOSE and not named:
             return
-        around = self.around()
         firm = any(FIRM_NAMES.fullmatch(x) for x in names) or tag in ASIDE and tag != "form" or tag == "header" and not around.article
         element = Element(tag, tag != "main" and (around.aside or firm), around.article or tag in ("article", "main"), around.heading or tag in HEADINGS,
                           not firm and (named or tag == "form"), len(self.elements), around.number)
@@ -120,7 +122,8 @@ class _Blocks(HTMLParser):
         self.open.append(element)
 
     def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)  # browsers ignore the slash
+        if tag != "svg":  # browsers heed the slash in drawings alone
+            self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
         if self.unseen:
@@ -128,7 +131,7 @@ class _Blocks(HTMLParser):
                 self.unseen = ""
             return
         if tag == "a":
-            self.links = 0
+            self.links = False
         at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i].tag == tag), None)
         if tag not in INLINE or at is not None:
             self.end_block()

@@ -33,6 +33,27 @@ def test_an_element_around_the_whole_page_hides_no_article(around):
     assert main_text(f"<{around}><main><p>Yes.</p></main></{end}>") == "Yes."
 
 
+@pytest.mark.parametrize("before, inside", [
+    ("<a name='top'>", "{}"), ("<svg class='i'/>", "{}"), ("<svg><path/></svg>", "{}"), ("", "<section class='social-science'>{}</section>"),
+    ("", "<div id='job-search'>{}</div>"), ("", "<h2 id='related-work'>High water</h2>{}"), ("", "<p id='notice'>High water</p>{}")])
+def test_names_and_anchors_inside_an_article_hide_no_text(before, inside):
+    wanted = f"{LONG}\n\n{LONG}"
+    page = f"<nav>Home</nav>{before}<article>{inside.format(f'<p>{LONG}</p><p>{LONG}</p>')}<div class='comments'>{LONG}</div></article><footer>{LONG}</footer>"
+    assert main_text(page) == ("High water\n\n" if "High water" in inside else "") + wanted
+
+
+def test_generated_pages_give_the_blocks_they_were_made_of():
+    """Pages of random parts, where the generator knows which blocks are the article."""
+    rng = random.Random(12)
+    around = ["<nav>{}</nav>", "<footer>{}</footer>", "<aside>{}</aside>", "<div class='cookie'>{}</div>", "<div id='comments'><p>{}</p></div>", "<script>{}</script>", "<form>{}</form>"]
+    for _ in range(200):
+        text = [f"{i}. {LONG} {'And so on. ' * rng.randint(0, 5)}".strip() for i in range(rng.randint(2, 8))]
+        parts = [rng.choice(["<p>{}</p>", "<div>{}</div>", "<section id='job-search'><p class='share'>{}</p></section>", "<blockquote>{}", "<p><b>{}</b>", "<li>{}</li>"]).format(t) for t in text]
+        shell = lambda: "".join(rng.choice(around).format(LONG) for _ in range(rng.randint(0, 3)))
+        holder = rng.choice(["article", "main"])
+        assert main_text(f"<html><body>{shell()}<{holder}>{''.join(parts)}</{holder}>{shell()}</body></html>") == "\n\n".join(text)
+
+
 def test_headlines_and_short_ends_belong_to_the_text_beside_them():
     body = f"<h1>High water</h1><p>{LONG}</p><p>{LONG}</p><p>Short end.</p>"
     wanted = f"High water\n\n{LONG}\n\n{LONG}\n\nShort end."
