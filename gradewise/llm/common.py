@@ -34,6 +34,7 @@ def blocks(batches: Iterable[pa.RecordBatch], column: str, limit: int = BLOCK_BY
             total += size
         if batch.num_rows > start:
             yield batch.slice(start)
+    pa.default_memory_pool().release_unused()  # workers live on and need it elsewhere
 
 
 def local_components(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

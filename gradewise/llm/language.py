@@ -23,8 +23,8 @@ from gradewise.sources.tables import read_table
 DIMENSIONS = 512
 #: Texts a language's prototype is learned from, on average at most.
 TEXTS_PER_LANGUAGE = 2000
-#: Texts profiled at once; bounds the matrix of trigram counts.
-ROWS = 1024
+#: Texts profiled at once, and their bytes; a letter takes some tens of bytes in working arrays.
+ROWS, PART_BYTES = 512, 2 << 20
 UNDETERMINED = "und"
 #: Numbers in a working array, and trigrams bundled at once where a text has too many different ones to count them by text.
 CELLS, SLICE = 4_000_000, 16_384
@@ -94,11 +94,11 @@ def _numbered(keys: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(keys, return_inverse=True)
     present = np.zeros(span, bool)
     present[keys] = True
-    return np.flatnonzero(present), (np.cumsum(present) - 1)[keys]
+    return np.flatnonzero(present), np.cumsum(present, dtype=np.int32)[keys] - 1
 
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches, "text"):
+    for block in blocks(batches, "text", PART_BYTES):
         for start in range(0, block.num_rows, ROWS):
             yield block.slice(start, ROWS)
 
@@ -172,12 +172,12 @@ def in_known_language(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -
     A text stays unless it scores clearly lower than all labelled texts of its language and length, or no higher than unrelated text.
     Texts without a letter go; one longer or shorter than all labelled ones is compared with unrelated text alone.
     """
-    prototypes, columns = learn(docs, per_language), docs.columns
+    prototypes, others = learn(docs, per_language), F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("others")
     taught = predict(labelled(docs, per_language), prototypes, carry=("text", "lang")).where("lang = lang_pred")
     limits = taught.groupBy("lang_pred", _size(F.col("text"))).agg((F.min("score") - MARGIN).alias("least"))
-    scored = predict(docs.select("doc_id", "text", F.struct(*columns).alias("row")), prototypes, carry=("row",)).withColumn("size", _size(F.col("row.text")))
+    scored = predict(docs.select("doc_id", "text", others), prototypes, carry=("text", "others")).withColumn("size", _size(F.col("text")))
     kept = scored.join(F.broadcast(limits), ["lang_pred", "size"], "left").where(F.col("score") >= F.greatest(F.lit(CHANCE), F.coalesce("least", F.lit(0.0))))
-    return kept.select("row.*")
+    return kept.select(*["text" if c == "text" else f"others.{c}" for c in docs.columns])
 
 
 def fold(doc_id: Column) -> Column:
