@@ -166,10 +166,13 @@ def train_from_csv(spark: SparkSession, train_path: str, holdout_path: str, mode
 
 
 def score_csv(spark: SparkSession, path: str, model_path: str, out_path: str, report_path: str | None = None,
-              label: str = LABEL, dataset: str = "holdout", sep: str = ";") -> DataFrame:
-    """Score a delimited file or flat folder with a saved model, export and measure (see :func:`score_and_export`)."""
+              label: str = LABEL, dataset: str = "holdout", sep: str = ";", text: Sequence[str] = ()) -> DataFrame:
+    """Score a delimited file or flat folder with a saved model, export and measure (see :func:`score_and_export`).
+
+    The export also holds the columns ``text`` of the input, unchanged.
+    """
     rows = delimited.write_numeric_table(spark, path, join_path(new_work_dir(spark, "csv-scoring"), "rows"),
-                                         model_features(load_model(model_path)), label, sep)
+                                         model_features(load_model(model_path)), label, sep, text)
     return score_and_export(spark, rows, model_path, out_path, report_path, label, dataset)
 
 

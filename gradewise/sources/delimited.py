@@ -37,6 +37,9 @@ DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integer: optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
+# A record of quoted text: it ends at a line feed outside quotes.  A quote inside quotes is doubled.
+QUOTED_RECORD = r'(?:[^"\n]++|"(?:[^"]++|"")*+")++'
+
 # Files up to this size are read as one value each; larger ones by splits.
 WHOLE_FILE_LIMIT = 64 * 1024 * 1024
 
@@ -51,8 +54,8 @@ def _trim_all(c: Column) -> Column:
 
 
 def clean_header_field(c: Column) -> Column:
-    """Header field to column name: quotes removed, lower case, spaces to underscores."""
-    return F.replace(F.lower(F.regexp_replace(c, '"', "")), F.lit(" "), F.lit("_"))
+    """Header field to column name: quotes removed, lower case, spaces and dots to underscores."""
+    return F.translate(F.lower(F.regexp_replace(c, '"', "")), " .", "__")
 
 
 def header_fields(line: Column, sep: str = ";") -> Column:
@@ -64,6 +67,18 @@ def _sep_regex(sep: str) -> str:
     return "\\Q" + sep + "\\E"
 
 
+def quoted_fields(line: Column, sep: str = ";") -> Column:
+    """The fields of a line as written; a separator inside double quotes belongs to its field."""
+    parts = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(_sep_regex(sep) + r'((?:"(?:[^"]++|"")*+"|[^"' + _sep_regex(sep) + "]++)*+)"), F.lit(1))
+    return F.when(line.contains('"'), parts).otherwise(F.split(line, _sep_regex(sep), -1))
+
+
+def unquoted(field: Column) -> Column:
+    """A field's value: without the quotes around it, and with doubled quotes inside them made single."""
+    inner = F.replace(F.substring(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.rlike(r'(?s)^".*"$'), inner).otherwise(field)
+
+
 def _root_pattern(root: str) -> str:
     """Regex matching a file URI under ``root`` and capturing the relative path."""
     path = root
@@ -82,7 +97,7 @@ def _relative_name(path: Column, root: str) -> Column:
     return F.when(below == "", F.element_at(F.split(decoded, "/"), -1)).otherwise(below)
 
 
-def read_file_lines(spark: SparkSession, root: str, max_bytes: int | None = None) -> DataFrame:
+def read_file_lines(spark: SparkSession, root: str, max_bytes: int | None = None, quoted: bool = False) -> DataFrame:
     """All text files under ``root`` as ``(file_name, line_no, line, header)``, one file per row read.
 
     Each file is read whole (``wholetext``), split on line feeds and exploded
@@ -92,7 +107,8 @@ def read_file_lines(spark: SparkSession, root: str, max_bytes: int | None = None
     (a few thousand lines each); for files too large to hold as one value use
     :func:`read_lines`.  Lines keep a trailing carriage return; blank lines
     are kept.  ``max_bytes`` restricts the read to files up to that size;
-    larger files are pruned from the listing and never opened.
+    larger files are pruned from the listing and never opened.  With ``quoted``
+    a line runs on over line feeds inside double quotes, and blank lines are left out.
     """
     files = spark.read.option("recursiveFileLookup", "true").text(root, wholetext=True)
     if max_bytes is not None:
@@ -100,7 +116,10 @@ def read_file_lines(spark: SparkSession, root: str, max_bytes: int | None = None
     # Reading by lines drops a byte-order mark, so it is dropped here too.
     files = files.select(F.col("_metadata.file_path").alias("path"), F.regexp_replace("value", "^\ufeff", "").alias("value"))
     raw = F.split(F.col("value"), "\n", -1)
+    if quoted:
+        raw = F.when(F.col("value").contains('"'), F.regexp_extract_all("value", F.lit(QUOTED_RECORD), F.lit(0))).otherwise(raw)
     lines = (F.when(F.col("value") == "", F.array().cast("array<string>"))
+             .when(F.lit(quoted) & F.col("value").contains('"'), raw)
              .when(F.col("value").endswith("\n"), F.slice(raw, 1, F.size(raw) - 1))
              .otherwise(raw))
     per_file = files.select(_relative_name(F.col("path"), root).alias("file_name"),
@@ -144,15 +163,17 @@ def read_lines(spark: SparkSession, root: str, min_bytes: int | None = None) ->
                     "line"))
 
 
-def read_export_lines(spark: SparkSession, root: str, whole_file_limit: int = WHOLE_FILE_LIMIT) -> DataFrame:
+def read_export_lines(spark: SparkSession, root: str, whole_file_limit: int = WHOLE_FILE_LIMIT, quoted: bool = False) -> DataFrame:
     """``(file_name, line_no, line, header)`` for every file under ``root``, routed by size.
 
     Files up to ``whole_file_limit`` bytes (every ordinary export) are read
     whole; a larger file, even one holding a third of all lines, is read by
     splits across many tasks, and its header joins its lines through a table
     of one row per large file.  Each file is listed by one branch only.
+    With ``quoted``, values of files read whole may hold line breaks (see
+    :func:`read_file_lines`); a file that is read by splits must have none.
     """
-    small = read_file_lines(spark, root, max_bytes=whole_file_limit)
+    small = read_file_lines(spark, root, max_bytes=whole_file_limit, quoted=quoted)
     large = read_lines(spark, root, min_bytes=whole_file_limit + 1)
     headers = large.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
     return small.unionByName(large.join(headers, "file_name"))
@@ -203,9 +224,9 @@ def _data_lines(lines: DataFrame, sep: str) -> DataFrame:
     return _with_names(lines, sep).withColumn("fields", F.split(_strip_one_cr(F.col("line")), _sep_regex(sep), -1))
 
 
-def _field(name: str) -> Column:
+def _field(name: str, fields: str = "fields") -> Column:
     pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
-    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos))
+    return F.when(pos > 0, F.try_element_at(F.col(fields), pos))
 
 
 def parse_number(field: Column) -> Column:
@@ -250,26 +271,40 @@ def read_delimited(spark: SparkSession, root: str, features: Sequence[str] = FEA
 def column_names(spark: SparkSession, path: str, sep: str = ";") -> list[str]:
     """Cleaned column names from the first line of the file, or of one file of the folder, at ``path``."""
     header = spark.read.options(header="true", sep=sep, recursiveFileLookup="true").csv(path).columns
-    return [c.replace('"', "").lower().replace(" ", "_") for c in header]
+    names = [c.replace('"', "").lower().translate(str.maketrans(" .", "__")) for c in header]
+    if repeated := sorted({c for c in names if names.count(c) > 1}):
+        raise ValueError(f"columns of {path} share a cleaned name: {', '.join(repeated)}")
+    return names
+
+
+def parse_grade(field: Column) -> Column:
+    """A whole number, also written like ``6.0``, as an integer."""
+    value = parse_number(field)
+    return F.when(value == F.floor(value), value.try_cast("int"))
 
 
 def write_numeric_table(spark: SparkSession, path: str, table_path: str, features: Sequence[str],
-                        label: str = LABEL, sep: str = ";") -> DataFrame:
-    """Parse the file or flat folder at ``path`` into a Parquet table of ``features`` and ``label``.
+                        label: str = LABEL, sep: str = ";", text: Sequence[str] = ()) -> DataFrame:
+    """Parse the file or flat folder at ``path`` into a Parquet table of the columns ``text``, ``features`` and ``label``.
 
-    An empty field is NULL.  Any other field of a feature must be a number:
-    text is counted while the table is written, in the same pass, and stops
-    the job with an error naming the columns.
+    Values may be quoted, and files may differ in column order.  An empty field is NULL.  Any other field of a feature must be a
+    number, and that of the label a whole one: others are counted while the table is written, in the same pass, and
+    stop the job with an error naming the columns.  ``text`` columns are kept letter by letter.
     """
-    data = _data_lines(read_export_lines(spark, path), sep)
-    parsed = data.select(*[parse_number(_field(f)).alias(f) for f in features], parse_integer(_field(label)).alias(label),
-                         *[(_trim_all(_field(f)) != "").alias(f"_filled_{f}") for f in features])
-    text = Observation()
-    parsed = parsed.observe(text, *[F.count_if(F.col(f"_filled_{f}") & F.col(f).isNull()).alias(f) for f in features])
-    parsed.select(*features, label).write.mode("overwrite").parquet(table_path)
-    not_numeric = [f for f in features if text.get.get(f)]
+    lines = _with_names(read_export_lines(spark, path, quoted=True), sep)
+    data = lines.withColumn("raw", quoted_fields(_strip_one_cr(F.col("line")), sep)).withColumn("fields", F.transform("raw", unquoted))
+    names = [*features, label]
+    kept = [F.when(_field(c, "raw") != "", _field(c)).alias(c) for c in text]
+    parsed = data.select(*kept, *[parse_number(_field(f)).alias(f) for f in features], parse_grade(_field(label)).alias(label),
+                         *[(_trim_all(_field(f)) != "").alias(f"_filled_{f}") for f in names])
+    wrong = Observation()
+    parsed = parsed.observe(wrong, *[F.count_if(F.col(f"_filled_{f}") & F.col(f).isNull()).alias(f) for f in names])
+    parsed.select(*text, *names).write.mode("overwrite").parquet(table_path)
+    not_numeric = [f for f in features if wrong.get.get(f)]
     if not_numeric:
         raise ValueError(f"feature columns not numeric in {path}: {', '.join(not_numeric)}")
+    if wrong.get.get(label):
+        raise ValueError(f"grade column {label} has values that are not whole numbers in {path}")
     return spark.read.parquet(table_path)
 
 
