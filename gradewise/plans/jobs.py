@@ -144,7 +144,7 @@ def quarantine_export_lines(spark: SparkSession, root: str, out_path: str, label
 
     Good lines are untouched: they load through :func:`delimited.read_delimited`.
     """
-    bad = delimited.quarantine_lines(delimited.read_export_lines(spark, root), label, sep)
+    bad = delimited.quarantine_lines(delimited.read_export_lines(spark, root, sep=sep), label, sep)
     bad.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 

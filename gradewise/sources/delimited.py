@@ -33,7 +33,7 @@ from gradewise.functions.columns import FEATURES, LABEL
 # A number: optional sign, digits, optionally '.' and digits.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # Any decimal number, also without digits on one side of the point or with an exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^\s*+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\s*\z"
 # An integer: optional sign and digits.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 
@@ -97,12 +97,13 @@ def _relative_name(path: Column, root: str) -> Column:
     return F.when(below == "", F.element_at(F.split(decoded, "/"), -1)).otherwise(below)
 
 
-def read_file_lines(spark: SparkSession, root: str, max_bytes: int | None = None, quoted: bool = False) -> DataFrame:
-    """All text files under ``root`` as ``(file_name, line_no, line, header)``, one file per row read.
+def read_file_lines(spark: SparkSession, root: str, max_bytes: int | None = None, quoted: bool = False,
+                    sep: str = ";") -> DataFrame:
+    """All text files under ``root`` as ``(file_name, line_no, line, names)``, one file per row read.
 
     Each file is read whole (``wholetext``), split on line feeds and exploded
     with its positions, so line numbers are exact and every line carries its
-    file's first line as ``header``: one narrow scan, no aggregate, no join
+    file's cleaned column ``names``: one narrow scan, no aggregate, no join
     and no shuffle, however many files there are.  Suited to export files
     (a few thousand lines each); for files too large to hold as one value use
     :func:`read_lines`.  Lines keep a trailing carriage return; blank lines
@@ -124,11 +125,11 @@ def read_file_lines(spark: SparkSession, root: str, max_bytes: int | None = None
              .otherwise(raw))
     per_file = files.select(_relative_name(F.col("path"), root).alias("file_name"),
                             lines.alias("lines"))
-    # The header is taken before exploding, so exploded rows never carry the
-    # file's whole line array.
-    with_header = per_file.select("file_name", F.element_at("lines", 1).alias("header"), "lines")
-    return (with_header.select("file_name", "header", F.posexplode("lines").alias("pos", "line"))
-            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "header"))
+    # The names are taken before exploding: once per file, and exploded rows
+    # never carry the file's whole line array.
+    named = per_file.select("file_name", _clean_names(F.try_element_at("lines", F.lit(1)), sep).alias("names"), "lines")
+    return (named.select("file_name", "names", F.posexplode("lines").alias("pos", "line"))
+            .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "names"))
 
 
 def read_lines(spark: SparkSession, root: str, min_bytes: int | None = None) -> DataFrame:
@@ -163,8 +164,9 @@ def read_lines(spark: SparkSession, root: str, min_bytes: int | None = None) ->
                     "line"))
 
 
-def read_export_lines(spark: SparkSession, root: str, whole_file_limit: int = WHOLE_FILE_LIMIT, quoted: bool = False) -> DataFrame:
-    """``(file_name, line_no, line, header)`` for every file under ``root``, routed by size.
+def read_export_lines(spark: SparkSession, root: str, whole_file_limit: int = WHOLE_FILE_LIMIT, quoted: bool = False,
+                      sep: str = ";") -> DataFrame:
+    """``(file_name, line_no, line, names)`` for every file under ``root``, routed by size.
 
     Files up to ``whole_file_limit`` bytes (every ordinary export) are read
     whole; a larger file, even one holding a third of all lines, is read by
@@ -173,12 +175,16 @@ def read_export_lines(spark: SparkSession, root: str, whole_file_limit: int = WH
     With ``quoted``, values of files read whole may hold line breaks (see
     :func:`read_file_lines`); a file that is read by splits must have none.
     """
-    small = read_file_lines(spark, root, max_bytes=whole_file_limit, quoted=quoted)
+    small = read_file_lines(spark, root, max_bytes=whole_file_limit, quoted=quoted, sep=sep)
     large = read_lines(spark, root, min_bytes=whole_file_limit + 1)
-    headers = large.where(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
+    headers = large.where(F.col("line_no") == 1).select("file_name", _clean_names(F.col("line"), sep).alias("names"))
     return small.unionByName(large.join(headers, "file_name"))
 
 
+def _clean_names(header: Column, sep: str) -> Column:
+    return F.transform(quoted_fields(_strip_one_cr(header), sep), clean_header_field)
+
+
 def file_headers(lines: DataFrame, sep: str = ";") -> DataFrame:
     """``(file_name, raw_names, names)`` from line 1 of every file."""
     raw = header_fields(F.col("line"), sep)
@@ -208,14 +214,14 @@ def role_of(file_name: Column) -> Column:
 def _with_names(lines: DataFrame, sep: str) -> DataFrame:
     """Non-blank data lines with their file's cleaned header ``names``.
 
-    Lines read by :func:`read_file_lines` carry their file's header; for
+    Lines read by :func:`read_file_lines` carry their file's names; for
     other line tables, line 1 of each file is joined back by file name (one
     row per file, which adaptive execution broadcasts while small).
     """
     body = _strip_one_cr(F.col("line"))
     data = lines.where((F.col("line_no") > 1) & (_trim_all(body) != ""))
-    if "header" in lines.columns:
-        return data.withColumn("names", F.transform(header_fields(F.col("header"), sep), clean_header_field))
+    if "names" in lines.columns:
+        return data
     return data.join(file_headers(lines, sep).select("file_name", "names"), "file_name")
 
 
@@ -230,9 +236,9 @@ def _field(name: str, fields: str = "fields") -> Column:
 
 
 def parse_number(field: Column) -> Column:
-    t = _trim_all(field)
-    value = F.when(t.rlike(DECIMAL_PATTERN), t.cast("double"))
-    return F.when(F.abs(value) < float("inf"), value)
+    """A decimal number with white space around it or none; NULL for other text and for numbers beyond a double."""
+    value = F.when(field.rlike(DECIMAL_PATTERN), field.cast("double"))
+    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def parse_integer(field: Column) -> Column:
@@ -264,7 +270,7 @@ def read_delimited(spark: SparkSession, root: str, features: Sequence[str] = FEA
     By default files are routed by size (:func:`read_export_lines`);
     ``whole_files=False`` reads every file by splits.
     """
-    lines = read_export_lines(spark, root) if whole_files else read_lines(spark, root)
+    lines = read_export_lines(spark, root, sep=sep) if whole_files else read_lines(spark, root)
     return parse_lines(lines, features, label, sep)
 
 
@@ -291,7 +297,7 @@ def write_numeric_table(spark: SparkSession, path: str, table_path: str, feature
     number, and that of the label a whole one: others are counted while the table is written, in the same pass, and
     stop the job with an error naming the columns.  ``text`` columns are kept letter by letter.
     """
-    lines = _with_names(read_export_lines(spark, path, quoted=True), sep)
+    lines = _with_names(read_export_lines(spark, path, quoted=True, sep=sep), sep)
     data = lines.withColumn("raw", quoted_fields(_strip_one_cr(F.col("line")), sep)).withColumn("fields", F.transform("raw", unquoted))
     names = [*features, label]
     kept = [F.when(_field(c, "raw") != "", _field(c)).alias(c) for c in text]

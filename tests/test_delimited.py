@@ -102,9 +102,9 @@ def test_whole_file_reading_equals_split_reading(spark, scratch):
         pass
     whole = delimited.read_file_lines(spark, scratch)
     split = delimited.read_lines(spark, scratch)
-    assert sorted(whole.drop("header").collect()) == sorted(split.collect())
-    headers = {(r.file_name, r.header) for r in whole.collect()}
-    assert headers == {("lab/train/a.csv", "h;x\r"), ("lab/holdout/b.csv", "only header"), ("lab/score/c.csv", "x;y")}
+    assert sorted(whole.drop("names").collect()) == sorted(split.collect())
+    names = {(r.file_name, *r.names) for r in whole.collect()}
+    assert names == {("lab/train/a.csv", "h", "x"), ("lab/holdout/b.csv", "only_header"), ("lab/score/c.csv", "x", "y")}
 
 
 def test_both_readers_parse_the_same_rows(spark, scratch):
