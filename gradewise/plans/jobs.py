@@ -15,7 +15,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.functions.columns import DEFAULT_EXCLUDED_GRADES, FEATURES, LABEL
+from gradewise.functions.columns import DEFAULT_EXCLUDED_GRADES, FEATURES, LABEL, utc_wall_clock
 from gradewise.operators.deliveries import latest_deliveries
 from gradewise.operators.metrics import dataset_metrics, metrics_by, write_metrics_table
 from gradewise.operators.model import fit_grade_model, model_features, score_all, score_usable
@@ -24,6 +24,7 @@ from gradewise.sources import delimited
 from gradewise.sources.export import write_predictions
 from gradewise.sources.models import load_model, save_model
 from gradewise.sources.storage import join_path, new_work_dir
+from gradewise.sources.versions import VersionedTable
 
 REPORT_COLUMNS = ("dataset", "n_rows", "n_quarantined", "accuracy", "f1")
 SCORING_REPORT_COLUMNS = ("dataset", "n_scored", "n_quarantined", "n_rows", "accuracy", "f1")
@@ -238,3 +239,25 @@ def tune_regularisation(spark: SparkSession, train: DataFrame, model_path: str,
     save_model(fit_grade_model(fit_rows(train, features, label, excluded), features, label, penalty=chosen), model_path)
     return spark.createDataFrame([(r.penalty, r.n_rows, r.accuracy, r.f1, r.penalty == chosen) for r in measured],
                                  "penalty double, n_rows bigint, accuracy double, f1 double, chosen boolean")
+
+
+def publish_quarters(spark: SparkSession, deliveries: DataFrame, model_path: str, table_path: str,
+                     merge_every: int = 4) -> VersionedTable:
+    """Publish the predictions table at the end of each UTC quarter of ``arrived_at``, named like ``2025-Q3``.
+
+    A version holds the latest delivery of every assay that has arrived, with its prediction, NULL where a reading is missing.  Quarters
+    that are published already are skipped, so the job can be run again and goes on where it stopped.  Small stored
+    files are merged after every ``merge_every`` new versions.
+    """
+    model, table = load_model(model_path), VersionedTable(spark, table_path, "assay_id", "delivery_no")
+    arrived = utc_wall_clock(spark, "arrived_at")
+    quarter = F.concat_ws("-Q", F.year(arrived), F.quarter(arrived))
+    published, done = set(table.state().versions), 0
+    for row in deliveries.select(quarter.alias("name")).distinct().orderBy("name").collect():
+        if row.name in published:
+            continue
+        latest = latest_deliveries(deliveries.where(quarter == row.name).select("assay_id", "delivery_no", *model_features(model)))
+        done += table.publish(row.name, score_all(model, latest, keep=["assay_id", "delivery_no"]).drop("usable"))
+        if done % merge_every == 0:
+            table.merge_small()
+    return table

@@ -346,6 +346,14 @@ def retrain_and_promote(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.retrain_and_promote(spark, *_tables(spark, base_dir).values(), model_path=path)
 
 
+def versioned_predictions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which delivery's predicted grade the published table held for each assay, from which quarter's end to which."""
+    work = new_work_dir(spark, "versions")
+    model = save_to(grade_model(spark, base_dir), join_path(work, "model"))
+    table = jobs.publish_quarters(spark, read_table(spark, base_dir, INCOMING), model, join_path(work, "table"))
+    return table.history().select("assay_id", "delivery_no", "first_version", "last_version", "prediction")
+
+
 def tune_regularisation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-validated accuracy and F1 per penalty; the model with the chosen penalty is saved."""
     return jobs.tune_regularisation(spark, read_table(spark, base_dir, TRAINING), new_work_dir(spark, "model"))

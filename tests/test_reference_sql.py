@@ -16,6 +16,10 @@ from conftest import data_dir
 TABLES = ("wine_assays", "holdout_assays", "incoming_assays", "delimited_lines")
 
 
+# Reports with columns that a fitted model gives, which SQL leaves out.
+MODEL_COLUMNS = {"versioned_predictions": ["prediction"]}
+
+
 def _norm(v):
     if isinstance(v, float):
         return "NaN" if math.isnan(v) else float(f"{v:.9g}")
@@ -40,6 +44,6 @@ def test_report_equals_reference_sql(spark, name, scale):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
     rel = con.sql(reference_sql(name))
     expected = rel.fetchall()
-    df = getattr(queries, name)(spark, base)
+    df = getattr(queries, name)(spark, base).drop(*MODEL_COLUMNS.get(name, []))
     assert df.columns == list(rel.columns)
     assert _rows(df.collect()) == _rows(expected)
