@@ -30,6 +30,27 @@ def latest_deliveries(df: DataFrame, key: str = "assay_id", version: str = "deli
     return latest.select(key, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
 
 
+def with_next(df: DataFrame, value: str, key: str = "assay_id", order: str = "delivery_no", span: int = 1000) -> DataFrame:
+    """``df`` with ``next_<value>``: the value that is not NULL in the nearest row of the same key with a greater ``order``.
+
+    Rows are dealt by key and range of ``span`` orders, so one with very many rows is spread over tasks.  Each range looks up
+    its own rows; what no row of it can tell comes from the first value of the next range that has one.  Of
+    that, only one small row per range is sorted by key.  Rows of a key must differ in ``order``.
+    """
+    found = f"next_{value}"
+    ranged = df.withColumn("_range", F.floor(F.col(order) / span))
+
+    def after(by: Sequence[str], sorted_by: str, column: str):
+        # Backwards, as a running value needs one pass and a look ahead one per row.
+        rest = Window.partitionBy(*by).orderBy(F.desc(sorted_by)).rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(rest)
+
+    firsts = ranged.groupBy(key, "_range").agg(F.min_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias("_first"))
+    later = firsts.select(key, "_range", after([key], "_range", "_first").alias("_later"))
+    own = ranged.withColumn(found, after([key, "_range"], order, value))
+    return own.join(later, [key, "_range"], "left").select(*df.columns, F.coalesce(found, "_later").alias(found))
+
+
 def resend_corrections(df: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL,
                        key: str = "assay_id", version: str = "delivery_no") -> DataFrame:
     """What each resend changes, per reading: ``(column, n_resends, n_changed,

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gradewise.functions.columns import LABEL, utc_hour_start
 from gradewise.functions.metrics import metrics_from_confusion
-from gradewise.operators.deliveries import latest_deliveries
+from gradewise.operators.deliveries import latest_deliveries, with_next
 from gradewise.operators.model import score_all
 from gradewise.sources.export import csv_write_options
 from gradewise.sources.models import load_model
@@ -145,70 +145,26 @@ def start_dedup(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_
     return _start(writer, available_now, processing_time, sink_dir, spark, state_store=ROCKSDB_PROVIDER)
 
 
-LATE_GRADE_STATE = ("call_no array<int>, called_at array<bigint>, prediction array<double>, matched_no array<int>, "
-                    "grade_no array<int>, quality array<int>, graded_at array<bigint>")
-LATE_GRADE_MATCHES = ("assay_id bigint, delivery_no int, called_at bigint, prediction double, quality int, "
-                      "graded_no int, graded_at bigint")
-
-
-def _late_grade_matcher():
-    """State function of one assay; built here so that workers get it by value."""
-    def match(key, chunks, state):
-        from bisect import bisect_right
-
-        import pandas as pd
-
-        calls, grades = {}, {}
-        if state.exists:
-            call_no, called_at, prediction, matched_no, grade_no, quality, graded_at = state.get
-            calls = {no: list(c) for no, *c in zip(call_no, called_at, prediction, matched_no)}
-            grades = {no: g for no, *g in zip(grade_no, quality, graded_at)}
-        for chunk in chunks:
-            is_call = chunk["quality"].isna()
-            for no, at, guess in chunk.loc[is_call, ["delivery_no", "at", "prediction"]].itertuples(index=False):
-                calls.setdefault(int(no), [int(at), float(guess), -1])
-            for no, at, grade in chunk.loc[~is_call, ["delivery_no", "at", "quality"]].itertuples(index=False):
-                grades.setdefault(int(no), [int(grade), int(at)])
-        order, found = sorted(grades), []
-        for no, call in calls.items():
-            i = bisect_right(order, no)
-            if i < len(order) and order[i] != call[2]:
-                call[2] = order[i]
-                grade, at = grades[order[i]]
-                found.append((key[0], no, call[0], call[1], grade, order[i], at))
-        state.update((list(calls), *([c[i] for c in calls.values()] for i in range(3)),
-                      list(grades), *([g[i] for g in grades.values()] for i in range(2))))
-        if found:
-            yield pd.DataFrame(found, columns=["assay_id", "delivery_no", "called_at", "prediction", "quality", "graded_no", "graded_at"])
-
-    return match
-
-
 def start_late_grades(spark: SparkSession, source_dir: str, model_path: str, sink_dir: str, checkpoint_dir: str,
                       available_now: bool = False, processing_time: str = "1 minute",
                       max_files_per_trigger: int | None = None) -> StreamingQuery:
-    """Match each prediction made without a grade with the grade that the next graded delivery brings.
+    """Collect what is needed to judge each prediction made without a grade by the grade that the next graded delivery brings.
 
-    Calls and grades wait per assay in checkpointed state, one small entry
-    per delivery, without a time limit: either side may come first.  When a
-    late delivery turns out to be the nearer one, the match is written again;
-    read the sink with :func:`read_late_grades`, which keeps the nearest.
+    Calls and grades are appended to ``sink_dir`` as they come, in files that the checkpoint commits; there they wait
+    for each other without a time limit, and either may come first.  :func:`read_late_grades` matches them.
     """
     scored = scored_stream(spark, source_dir, model_path, list(SCORED_COLUMNS[:-1]), max_files_per_trigger)
     useful = scored.where((F.col("usable") | F.col(LABEL).isNotNull()) & F.col("assay_id").isNotNull() & F.col("delivery_no").isNotNull())
-    matches = (useful.select("assay_id", "delivery_no", F.unix_micros("arrived_at").alias("at"), F.col(LABEL).alias("quality"), "prediction")
-               .groupBy("assay_id")
-               .applyInPandasWithState(_late_grade_matcher(), LATE_GRADE_MATCHES, LATE_GRADE_STATE, "append", "NoTimeout"))
-    writer = matches.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
-    return _start(writer, available_now, processing_time, sink_dir, spark, state_store=ROCKSDB_PROVIDER)
+    writer = useful.select(*SCORED_COLUMNS).writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint_dir)
+    return _start(writer, available_now, processing_time, sink_dir)
 
 
 def read_late_grades(spark: SparkSession, sink_dir: str) -> DataFrame:
     """One row per matched call: ``assay_id, delivery_no, called_at, prediction, quality, graded_at``."""
-    match = F.struct(F.timestamp_micros("called_at").alias("called_at"), "prediction", "quality",
-                     F.timestamp_micros("graded_at").alias("graded_at"))
-    nearest = spark.read.parquet(sink_dir).groupBy(*KEY).agg(F.min_by(match, "graded_no").alias("m"))
-    return nearest.select(*KEY, "m.*")
+    rows = spark.read.parquet(sink_dir).dropDuplicates(list(KEY))
+    grade = F.when(F.col(LABEL).isNotNull(), F.struct(F.col(LABEL).alias("quality"), F.col("arrived_at").alias("graded_at")))
+    matched = with_next(rows.withColumn("grade", grade), "grade", *KEY).where(F.col(LABEL).isNull() & F.col("next_grade").isNotNull())
+    return matched.select(*KEY, F.col("arrived_at").alias("called_at"), "prediction", "next_grade.*")
 
 
 def _overwrite_table(path: str):
