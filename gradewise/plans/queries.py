@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from gradewise.functions.columns import FEATURES, LABEL, utc_wall_clock
 from gradewise.operators import metrics as M
 from gradewise.operators import model as mdl
-from gradewise.operators import prepare, profile
+from gradewise.operators import drift, prepare, profile
+from gradewise.operators.confidence import metric_ranges
 from gradewise.operators.deliveries import latest_deliveries as latest_of
 from gradewise.operators.deliveries import resend_corrections as corrections_of
 from gradewise.plans import jobs
@@ -430,6 +431,21 @@ def feature_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.feature_drift(incoming, reference, "month")
 
 
+def metric_confidence_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accuracy and weighted F1 on holdout assays and incoming deliveries with the ranges that chance explains."""
+    model = grade_model(spark, base_dir)
+    tables = {"holdout": HOLDOUT, "incoming": INCOMING}
+    return metric_ranges({name: mdl.score_all(model, read_table(spark, base_dir, table), keep=["assay_id", LABEL]) for name, table in tables.items()})
+
+
+def winery_reading_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each winery's incoming readings of a year are from its training readings, from stored daily summaries."""
+    work = new_work_dir(spark, "daily-summaries")
+    for name in (INCOMING, TRAINING):
+        drift.daily_summaries(read_table(spark, base_dir, name)).write.parquet(join_path(work, name))
+    return drift.yearly_drift(*[spark.read.parquet(join_path(work, name)) for name in (INCOMING, TRAINING)])
+
+
 def prediction_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted against true grade mix on holdout and incoming rows."""
     model = grade_model(spark, base_dir)
