@@ -22,9 +22,9 @@ LOG_SCHEMA = "number int, version string, folder string, n_rows long"
 
 
 class State(NamedTuple):
-    """The newest complete log entry: the ``versions`` in order and the ``folders`` with their numbers of rows."""
+    """The newest complete log entry: the ``versions`` in order with their numbers, and the ``folders`` with their numbers of rows."""
 
-    versions: list[str]
+    versions: dict[str, int]
     folders: dict[str, int]
 
 
@@ -50,12 +50,13 @@ class VersionedTable:
     def state(self) -> State:
         entry = next((n for n in reversed(self._entries()) if self._complete(n)), None)
         if entry is None:
-            return State([], {})
+            return State({}, {})
         rows = self.spark.read.schema(LOG_SCHEMA).parquet(join_path(self.path, "log", str(entry))).collect()
-        return State([r.version for r in sorted(rows, key=lambda r: r.number or 0) if r.version is not None], {r.folder: r.n_rows for r in rows if r.folder is not None})
+        versions = sorted((r.number, r.version) for r in rows if r.version is not None)
+        return State({v: n for n, v in versions}, {r.folder: r.n_rows for r in rows if r.folder is not None})
 
     def _log(self, state: State) -> None:
-        rows = [(i, v, None, None) for i, v in enumerate(state.versions)] + [(None, None, f, n) for f, n in state.folders.items()]
+        rows = [(n, v, None, None) for v, n in state.versions.items()] + [(None, None, f, n) for f, n in state.folders.items()]
         entry = max(self._entries(), default=0) + 1
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(join_path(self.path, "log", str(entry)))
 
@@ -65,17 +66,20 @@ class VersionedTable:
         rows.write.parquet(join_path(self.path, folder))
         return folder, self.spark.read.parquet(join_path(self.path, folder)).count()
 
-    def publish(self, version: str, changes: DataFrame) -> bool:
+    def publish(self, version: str, changes: DataFrame, keep: int | None = None) -> bool:
         """Add ``version``: the state before with ``changes`` applied.  A version that exists is left as it is, and the result is False.
 
         Of several changes of a key, the one with the greatest order counts.  Only the changes are written, and nothing stored is read.
+        With ``keep``, only so many of the last versions stay readable, which lets :meth:`merge_small` drop what none of them holds.
         """
         state = self.state()
         if version in state.versions:
             return False
         latest = changes.groupBy(self.key).agg(F.max_by(F.struct(*[c for c in changes.columns if c != self.key]), self.order).alias("row"))
-        folder, n_rows = self._stored(latest.select(self.key, "row.*", F.lit(len(state.versions)).alias("version")))
-        self._log(State([*state.versions, version], state.folders | {folder: n_rows}))
+        number = max(state.versions.values(), default=-1) + 1
+        folder, n_rows = self._stored(latest.select(self.key, "row.*", F.lit(number).alias("version")))
+        versions = [*state.versions.items(), (version, number)]
+        self._log(State(dict(versions[-keep:] if keep else versions), state.folders | {folder: n_rows}))
         return True
 
     def _rows(self, folders: list[str]) -> DataFrame:
@@ -85,12 +89,13 @@ class VersionedTable:
         first = rows.groupBy(self.key, self.order).agg(F.min_by(F.struct("version", *others), "version").alias("row"))
         return first.select(self.key, self.order, "row.*")
 
-    def read(self, version: str) -> DataFrame:
-        """The table as it was when ``version`` was published."""
+    def read(self, version: str | None = None) -> DataFrame:
+        """The table as it was when ``version`` was published; by default the last one."""
         state = self.state()
+        version = next(reversed(state.versions), None) if version is None else version
         if version not in state.versions:
             raise ValueError(f"no version {version!r} in {self.path}")
-        rows = self._rows(list(state.folders)).where(F.col("version") <= state.versions.index(version)).drop("version")
+        rows = self._rows(list(state.folders)).where(F.col("version") <= state.versions[version]).drop("version")
         return rows.groupBy(self.key).agg(F.max_by(F.struct(*[c for c in rows.columns if c != self.key]), self.order).alias("row")).select(self.key, "row.*")
 
     def history(self) -> DataFrame:
@@ -102,20 +107,25 @@ class VersionedTable:
         by_version = Window.partitionBy(self.key).orderBy("version", self.order)
         rows = self._rows(list(state.folders)).withColumn("_before", F.max(self.order).over(by_version.rowsBetween(Window.unboundedPreceding, -1)))
         held = rows.where(F.col("_before").isNull() | (F.col(self.order) > F.col("_before"))).drop("_before")
-        last = F.coalesce(F.lead("version").over(by_version) - 1, F.lit(len(state.versions) - 1))
-        name = lambda number: F.element_at(F.array(*map(F.lit, state.versions)), number + 1)
-        return held.withColumn("_last", last).select(*[c for c in rows.columns if c not in ("version", "_before")],
+        names = list(state.versions)
+        oldest = state.versions[names[0]]
+        last = F.coalesce(F.lead("version").over(by_version) - 1, F.lit(oldest + len(names) - 1))
+        name = lambda number: F.element_at(F.array(*map(F.lit, names)), F.greatest(number - oldest, F.lit(0)) + 1)
+        return held.withColumn("_last", last).where(F.col("_last") >= oldest).select(*[c for c in rows.columns if c not in ("version", "_before")],
                                                      name(F.col("version")).alias("first_version"), name(F.col("_last")).alias("last_version"))
 
     def merge_small(self, below: int = 10_000_000) -> int:
         """Merge the folders with fewer than ``below`` rows into one; every version reads as before.  Returns how many were merged.
 
-        The old folders stay, as readers may still be in them.
+        Rows that were replaced before the oldest version left are dropped.  The old folders stay, as readers may still be in them.
         """
         state = self.state()
         small = [f for f, n in state.folders.items() if n < below]
         if len(small) < 2:
             return 0
-        folder, n_rows = self._stored(self._rows(small))
+        rows, oldest = self._rows(small), F.lit(min(state.versions.values()))
+        base = Window.partitionBy(self.key, F.col("version") <= oldest)
+        newest = F.max(self.order).over(base)
+        folder, n_rows = self._stored(rows.withColumn("_newest", newest).where((F.col("version") > oldest) | (F.col(self.order) == F.col("_newest"))).drop("_newest"))
         self._log(State(state.versions, {f: n for f, n in state.folders.items() if f not in small} | {folder: n_rows}))
         return len(small)

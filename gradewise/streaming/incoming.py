@@ -9,8 +9,8 @@ repeating a delivery:
 * file sinks (Parquet, CSV) record committed files in ``_spark_metadata``;
   a batch reader of the sink folder sees only committed files;
 * ``foreachBatch`` sinks overwrite a result table (complete-mode
-  aggregates) or rewrite only the buckets a batch touches (the upsert), so
-  replaying a batch after a failure writes the same content again.
+  aggregates) or publish a batch under its own name (the upsert), so
+  replaying a batch after a failure changes nothing.
 
 The model is loaded once per job and applied as JVM expressions; no Python
 runs per row.
@@ -21,19 +21,18 @@ from __future__ import annotations
 import threading
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradewise.functions.columns import LABEL, utc_hour_start
 from gradewise.functions.metrics import metrics_from_confusion
-from gradewise.operators.deliveries import latest_deliveries, with_next
+from gradewise.operators.deliveries import with_next
 from gradewise.operators.model import score_all
 from gradewise.sources.export import csv_write_options
 from gradewise.sources.models import load_model
-from gradewise.sources.storage import checkpoint_root
 from gradewise.sources.tables import INCOMING_SCHEMA
+from gradewise.sources.versions import VersionedTable
 
 SCORED_COLUMNS = ("assay_id", "delivery_no", "arrived_at", LABEL, "prediction")
 KEY = ("assay_id", "delivery_no")
@@ -217,92 +216,38 @@ def start_hourly_counts(spark: SparkSession, source_dir: str, model_path: str, t
     return _start(writer, available_now, processing_time, spark=spark, state_partitions=state_partitions)
 
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
-def _write_completed(spark: SparkSession, path: str) -> bool:
-    """True when a Spark write to ``path`` committed (its ``_SUCCESS`` marker exists)."""
-    try:
-        spark.read.format("binaryFile").load(f"{path}/_SUCCESS")
-        return True
-    except AnalysisException:
-        return False
-
-
-def _staged_batch(spark: SparkSession, staging: str) -> str | None:
-    """The batch whose merged rows sit, completely written, in a staging slot."""
-    if not _write_completed(spark, staging):
-        return None
-    staged = spark.read.parquet(staging)
-    return staged.agg(F.max("_batch")).first()[0] if "_batch" in staged.columns else None
-
-
-def upsert_latest(spark: SparkSession, changes: DataFrame, table_path: str, n_buckets: int,
-                  batch_id: int | None = None, query_id: str = "") -> None:
-    """Merge rows into a table keyed by ``assay_id``: a greater ``delivery_no`` wins.
-
-    The table is partitioned into ``n_buckets`` hash buckets of the key.  Only
-    buckets the changes touch are read, merged and rewritten (dynamic
-    partition overwrite).  The merged buckets are first written in full to a
-    staging slot inside the table folder (``_staging``, hidden from readers),
-    tagged with the query's and the batch's id (batch numbers begin anew with
-    a new checkpoint, query ids do not repeat); the rewrite then copies from there, so it never
-    reads the files it replaces.  If the job dies while buckets are being
-    swapped, the replayed batch finds its own staged rows and applies them
-    again instead of merging with a half-swapped table.  Two slots alternate,
-    so staging never holds more than two batches.  Merging is idempotent:
-    applying the same changes again writes the same rows.
-    """
-    if batch_id is None:
-        checkpoint_root(spark)
-    staging = f"{table_path.rstrip('/')}/_staging/slot={batch_id % 2}" if batch_id is not None else None
-    tag = f"{query_id}:{batch_id}"
-    if staging is not None and _staged_batch(spark, staging) == tag:
-        merged = spark.read.parquet(staging).drop("_batch")
-    else:
-        bucket = F.pmod(F.xxhash64("assay_id"), F.lit(n_buckets)).cast("int")
-        incoming = latest_deliveries(changes).withColumn("bucket", bucket)
-        if _table_exists(spark, table_path):
-            touched = [r.bucket for r in incoming.select("bucket").distinct().collect()]
-            current = spark.read.parquet(table_path).where(F.col("bucket").isin(touched))
-            merged = latest_deliveries(current.unionByName(incoming))
-        else:
-            merged = incoming
-        if staging is not None:
-            merged.withColumn("_batch", F.lit(tag)).write.mode("overwrite").parquet(staging)
-            merged = spark.read.parquet(staging).drop("_batch")
-        else:
-            merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_path))
+def latest_table(spark: SparkSession, table_path: str) -> VersionedTable:
+    return VersionedTable(spark, table_path, "assay_id", "delivery_no")
+
+
+# Batches that stay readable behind the last one, for running readers and replays.
+KEPT_BATCHES = 20
 
 
 def start_latest_predictions(spark: SparkSession, source_dir: str, model_path: str, table_path: str,
-                             checkpoint_dir: str, n_buckets: int = 64, available_now: bool = False,
+                             checkpoint_dir: str, merge_every: int = 10, available_now: bool = False,
                              processing_time: str = "1 minute",
                              max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep one predicted row per assay, upserting each newer delivery.
 
-    Each micro-batch is scored and merged into the keyed table with
-    :func:`upsert_latest`.  The checkpoint records committed batches; a batch
-    replayed after a failure, even one that stopped halfway through swapping
-    buckets, ends with the same table.
+    Each micro-batch is scored and published as a version of the table (see
+    :class:`VersionedTable`), so it writes its own rows only, and readers see
+    a batch whole or not at all.  A batch replayed after a failure is found
+    by its name and adds nothing.  Small files are merged after every ``merge_every`` batches.
     """
     scored = scored_stream(spark, source_dir, model_path, list(SCORED_COLUMNS[:-1]), max_files_per_trigger)
-    rows = scored.select(*SCORED_COLUMNS)
+    rows, table = scored.select(*SCORED_COLUMNS), latest_table(spark, table_path)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        # Batch numbers begin anew with a new checkpoint; query ids do not repeat.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        upsert_latest(spark, batch, table_path, n_buckets, batch_id, f"{checkpoint_dir}:{query_id}")
+        table.publish(f"{query_id}:{batch_id}", batch, keep=KEPT_BATCHES)
+        if (batch_id + 1) % merge_every == 0:
+            table.merge_small()
 
     writer = rows.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     return _start(writer, available_now, processing_time)
 
 
 def read_latest_predictions(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*SCORED_COLUMNS)
+    return latest_table(spark, table_path).read().select(*SCORED_COLUMNS)

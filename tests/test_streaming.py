@@ -4,7 +4,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from gradewise.functions.columns import FEATURES
 from gradewise.operators import metrics as M
@@ -101,14 +100,14 @@ def test_export_stream_writes_each_delivery_once(spark, tmp_path, model_path):
 def test_latest_predictions_upsert_and_replay(spark, tmp_path, model_path):
     path = f"{tmp_path}/latest"
     table = run_in_phases(spark, tmp_path, lambda s, c: S.start_latest_predictions(
-        spark, s, model_path, path, c, n_buckets=4, available_now=True))
+        spark, s, model_path, path, c, merge_every=2, available_now=True))
     got = {r.assay_id: r for r in S.read_latest_predictions(spark, path).collect()}
     assert sorted(got) == [1, 2, 3, 4, 5]
     assert got[1].delivery_no == 2 and got[1].prediction == 6.0 and got[3].delivery_no == 2
     assert got[5].prediction is None
     before = S.read_latest_predictions(spark, path).collect()
     scored = mdl.score_all(mdl_load(model_path), table).select(*S.SCORED_COLUMNS)
-    S.upsert_latest(spark, scored, path, n_buckets=4)
+    S.latest_table(spark, path).publish("the same deliveries again", scored)
     assert sorted(S.read_latest_predictions(spark, path).collect()) == sorted(before)
 
 
@@ -126,19 +125,15 @@ def test_dedup_with_rocksdb_state(tmp_path):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", old)
 
 
-def test_replayed_batch_reapplies_its_staged_rows(spark, tmp_path, model_path):
-    path = f"{tmp_path}/latest"
+def test_a_replayed_batch_adds_nothing_and_a_small_one_little(spark, tmp_path, model_path):
+    table = S.latest_table(spark, f"{tmp_path}/latest")
     b1, b2, _ = batches()
     scored = lambda rows: mdl.score_all(mdl_load(model_path), deliveries(spark, rows)).select(*S.SCORED_COLUMNS)
-    S.upsert_latest(spark, scored(b1), path, n_buckets=4, batch_id=0)
-    S.upsert_latest(spark, scored(b2), path, n_buckets=4, batch_id=1)
-    after = sorted(S.read_latest_predictions(spark, path).collect())
-    # A replay of batch 1 after a stop in the middle of its bucket swap finds its staged rows.
-    S.upsert_latest(spark, scored(b2), path, n_buckets=4, batch_id=1)
-    assert sorted(S.read_latest_predictions(spark, path).collect()) == after
-    assert {r.assay_id: r.delivery_no for r in after} == {1: 2, 2: 1, 3: 1, 4: 1}
-    staged = spark.read.parquet(f"{path}/_staging/slot=1").agg(F.max("_batch")).first()[0]
-    assert staged == ":1"
+    assert table.publish("q:0", scored(b1)) and table.publish("q:1", scored(b2))
+    before = table.state()
+    assert not table.publish("q:1", scored(b2)) and table.state() == before
+    assert sorted(before.folders.values()) == [3, 3]
+    assert {r.assay_id: r.delivery_no for r in table.read().collect()} == {1: 2, 2: 1, 3: 1, 4: 1}
 
 
 def test_new_checkpoint_on_the_same_table_keeps_newer_deliveries(spark, tmp_path, model_path):
@@ -147,7 +142,7 @@ def test_new_checkpoint_on_the_same_table_keeps_newer_deliveries(spark, tmp_path
     for number, rows in enumerate((b1, b2, b3)):
         source = f"{tmp_path}/source{number}"
         deliveries(spark, rows).write.parquet(source)
-        S.start_latest_predictions(spark, source, model_path, path, f"{tmp_path}/checkpoint{number}", n_buckets=4, available_now=True).awaitTermination()
+        S.start_latest_predictions(spark, source, model_path, path, f"{tmp_path}/checkpoint{number}", merge_every=2, available_now=True).awaitTermination()
     wanted = {}
     for assay_id, delivery_no, *_ in [*b1, *b2, *b3]:
         wanted[assay_id] = max(delivery_no, wanted.get(assay_id, 0))

@@ -70,5 +70,19 @@ def test_a_half_written_version_is_not_seen(spark, table, scratch):
     # What a writer leaves that died before its log entry was complete.
     broken = spark.createDataFrame([(0, "a", None, None), (1, "b", None, None), (None, None, "nowhere", 5)], "number int, version string, folder string, n_rows long")
     broken.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{scratch}/table/log/2")
-    assert table.state().versions == ["a"] and content(table.read("a")) == {1: (1, 1.0)}
+    assert list(table.state().versions) == ["a"] and content(table.read("a")) == {1: (1, 1.0)}
     assert table.publish("b", spark.createDataFrame([(1, 2, 2.0)], SCHEMA)) and content(table.read("b")) == {1: (2, 2.0)}
+
+
+def test_versions_past_their_keeping_leave_only_what_later_ones_hold(spark, table):
+    parts = batches()
+    wanted = states(parts)
+    for k, part in enumerate(parts):
+        table.publish(f"v{k}", spark.createDataFrame(part, SCHEMA), keep=2)
+    stored = sum(table.state().folders.values())
+    table.merge_small()
+    assert list(table.state().versions) == ["v4", "v5"] and sum(table.state().folders.values()) < stored
+    assert content(table.read("v4")) == wanted[4] and content(table.read()) == wanted[5]
+    both = {(i, *row) for state in wanted[4:] for i, row in state.items()}
+    assert {(r.id, r.no, r.grade) for r in table.history().collect()} == both
+    assert {r.first_version for r in table.history().collect()} <= {"v4", "v5"}
