@@ -12,13 +12,14 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.functions.columns import DEFAULT_EXCLUDED_GRADES, FEATURES, LABEL, utc_wall_clock
+from gradewise.functions.columns import DEFAULT_EXCLUDED_GRADES, FEATURES, LABEL, NAN_FEATURE, NULL_FEATURE, first_bad_feature, utc_wall_clock
 from gradewise.operators.deliveries import latest_deliveries
 from gradewise.operators.metrics import dataset_metrics, metrics_by, write_metrics_table
-from gradewise.operators.model import fit_grade_model, model_features, score_all, score_usable
+from gradewise.operators.model import ASSEMBLED, assemble_features, fit_grade_model, model_features, score_all, score_usable
 from gradewise.operators.prepare import check_numeric_features, fit_rows, require_valid_schemas, select_features
 from gradewise.sources import delimited
 from gradewise.sources.export import write_predictions
@@ -99,6 +100,24 @@ def score_and_export(spark: SparkSession, df: DataFrame, model_path: str, out_pa
     return _written(spark, report, report_path)
 
 
+def assemble_table(spark: SparkSession, df: DataFrame, table_path: str, report_path: str,
+                   features: Sequence[str] = FEATURES, key: str = "assay_id") -> DataFrame:
+    """Write ``key`` and the readings of each usable row as one array, ``features``, and report the rows left out.
+
+    The report, ``reason, bad_column, n_rows``, counts them by their first missing
+    reading.  They are counted while the table is written, in the same pass.
+    """
+    bad, left_out = first_bad_feature(features), Observation()
+    reasons = [(reason, f) for f in features for reason in (NULL_FEATURE, NAN_FEATURE)]
+    counts = [F.count_if((F.col("_bad.reason") == reason) & (F.col("_bad.bad_column") == f)).alias(f"{reason}.{f}") for reason, f in reasons]
+    rows = df.select(key, *features, bad.alias("_bad")).observe(left_out, *counts)
+    packed = assemble_features(rows, features)
+    packed.select(key, vector_to_array(ASSEMBLED, "float64").alias("features")).write.mode("overwrite").parquet(table_path)
+    found = [(reason, f, n) for reason, f in reasons if (n := left_out.get[f"{reason}.{f}"])]
+    spark.createDataFrame(found, "reason string, bad_column string, n_rows long").write.mode("overwrite").parquet(report_path)
+    return spark.read.parquet(table_path)
+
+
 def parse_export_files(spark: SparkSession, root: str, table_path: str, features: Sequence[str] = FEATURES,
                        label: str = LABEL, sep: str = ";") -> DataFrame:
     """Parse every export file under ``root`` once into a Parquet table.

@@ -28,6 +28,7 @@ from gradewise.operators import drift, prepare, profile
 from gradewise.operators.confidence import metric_ranges
 from gradewise.operators.deliveries import latest_deliveries as latest_of
 from gradewise.operators.deliveries import resend_corrections as corrections_of
+from gradewise.operators.links import samples_under_new_ids as same_samples
 from gradewise.plans import jobs
 from gradewise.sources.export import read_predictions, write_predictions as export_predictions
 from gradewise.sources.models import load_model as load_saved, save_model as save_to
@@ -132,8 +133,8 @@ def quarantine_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """The eleven readings of each usable training assay as one array of doubles."""
-    packed = mdl.assemble_features(read_table(spark, base_dir, TRAINING).select("assay_id", *FEATURES))
-    return packed.select("assay_id", vector_to_array(F.col(mdl.ASSEMBLED), "float64").alias("features"))
+    work = new_work_dir(spark, "assembled")
+    return jobs.assemble_table(spark, read_table(spark, base_dir, TRAINING), join_path(work, "rows"), join_path(work, "dropped"))
 
 
 def clean_headers(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -173,6 +174,11 @@ def latest_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_of(read_table(spark, base_dir, INCOMING))
 
 
+def samples_under_new_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Incoming samples that were sent again under a new id, also with one reading corrected, with the first of each group."""
+    return same_samples(read_table(spark, base_dir, INCOMING))
+
+
 def resend_corrections(spark: SparkSession, base_dir: str) -> DataFrame:
     """How often, and by how much, a resent delivery changes each reading or the grade."""
     return corrections_of(read_table(spark, base_dir, INCOMING))

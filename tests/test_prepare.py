@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from gradewise.functions.columns import FEATURES
 from gradewise.operators import prepare
+from gradewise.plans import jobs
 from helpers import assay, assays
 
 
@@ -81,3 +82,12 @@ def test_cleaning_is_idempotent_and_removes_every_quote(names):
     assert all('"' not in c for c in cleaned)
     assert [prepare.clean_name(c) for c in cleaned] == cleaned
     assert [c for c in cleaned] == [n.replace('"', "") for n in names]
+
+
+def test_assembling_reports_the_rows_it_leaves_out(spark, scratch):
+    good = [float(i) for i in range(len(FEATURES))]
+    rows = [assay(1, 5, good), assay(2, None, good), assay(3, 5, [None, *good[1:]]), assay(4, 5, [None, float("nan"), *good[2:]]), assay(5, 5, [*good[:-1], float("nan")])]
+    table = jobs.assemble_table(spark, assays(spark, rows), f"{scratch}/rows", f"{scratch}/dropped")
+    assert sorted(map(tuple, table.collect())) == [(1, good), (2, good)]
+    report = {tuple(r) for r in spark.read.parquet(f"{scratch}/dropped").collect()}
+    assert report == {("null_feature", FEATURES[0], 2), ("nan_feature", FEATURES[-1], 1)}
