@@ -1,7 +1,7 @@
 """Phrases whose words occur together more often than their parts would by chance.
 
-No phrase is more frequent than the hash it shares, so the first pass counts hashes of all phrases and leaves as candidates only
-those whose hash is frequent enough.  The candidates' texts make double-array tries of at most ``TRIE_PHRASES``
+No phrase is more frequent than its hash, so the first pass counts hashes of all phrases and leaves as candidates only those whose
+hash is frequent enough.  In a second pass one of the tasks that met a candidate names it.  The candidates make double-array tries of at most ``TRIE_PHRASES``
 phrases.  One trie at a time is broadcast, and all positions of a block of text walk through it together, a word
 further at each step; counting the states they end in gives each phrase's exact frequency.
 """
@@ -18,6 +18,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,7 +30,7 @@ WORDS, LEAST, TOP = 3, 10, 2000
 #: Share of a phrase's occurrences, in percent, that lie inside a longer phrase if the phrase is but a part of it.
 PART_PERCENT = 50
 UNDETERMINED = "und"
-#: Hashes broadcast at once (8 bytes each), and phrases in a trie (about 40 bytes each).
+#: Hashes broadcast at once (9 bytes each), and phrases in a trie (about 40 bytes each).
 HASHES, TRIE_PHRASES = 4_000_000, 1_000_000
 #: Parts in which the phrases of a language are ranked before they are ranked together.
 PARTS = 32
@@ -39,7 +40,7 @@ STOP = b"."
 #: Lower-cases letters and turns all that ends a piece of text into ``STOP``.
 NORMAL = bytes(STOP[0] if c in b".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 WORD_PATTERN = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
-STEP = np.uint64(0x9E3779B97F4A7C15)
+STEP, LAST = np.uint64(0x9E3779B97F4A7C15), np.uint64(2 ** 64 - 1)
 
 
 class Stream(NamedTuple):
@@ -68,7 +69,7 @@ def streams(batches: Iterable[pa.RecordBatch]) -> Iterator[Stream]:
 
 
 def phrase_hashes(stream: Stream) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each phrase of up to ``WORDS`` words: a 48-bit hash of it and its language, its place in the stream and its number of words."""
+    """Of each phrase of up to ``WORDS`` words: a hash of it and its language, its place in the stream and its number of words."""
     hashes = {w: xxhash.xxh3_64_intdigest(w) | 1 for w in set(stream.words)}
     hashes[STOP] = 0
     word = np.fromiter(map(hashes.__getitem__, stream.words), np.uint64, len(stream.words))
@@ -80,33 +81,36 @@ def phrase_hashes(stream: Stream) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             break
         key, inside = key[:n] * STEP + word[width:], inside[:n] & (word[width:] > 0)
         at = np.flatnonzero(inside)
-        found.append((mixed(key[at]) >> np.uint64(16), at, np.full(len(at), width + 1)))
+        found.append((mixed(key[at]), at, np.full(len(at), width + 1)))
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """48-bit numbers by byte, first bytes first: sorted ones then compress well."""
-    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 2:].T.tobytes()
+    """64-bit numbers by byte, first bytes first: sorted ones then compress well."""
+    return numbers.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _numbers(planes: bytes) -> np.ndarray:
-    out = np.zeros((len(planes) // 6, 8), np.uint8)
-    out[:, 2:] = np.frombuffer(planes, np.uint8).reshape(6, -1).T
-    return out.view(">u8").ravel().astype(np.uint64)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(8, -1).T).view(">u8").ravel().astype(np.uint64)
+
+
+def _own_number() -> int:
+    """A byte that stands for the running task in both passes over the texts."""
+    return TaskContext.get().partitionId() % 256
 
 
 def frequent_hashes(texts: DataFrame, least: int) -> DataFrame:
-    """``(bucket, n, hashes)``: the hashes that at least ``least`` phrases have, in rows of bounded size."""
+    """``(bucket, n, hashes, tasks)``: the hashes that at least ``least`` phrases have, and for each a task that met it."""
     buckets = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    edges = np.array([(k << 48) // buckets for k in range(1, buckets)], np.uint64)
+    edges = np.array([(k << 64) // buckets for k in range(1, buckets)], np.uint64)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for stream in streams(batches):
             hashes, counts = np.unique(phrase_hashes(stream)[0], return_counts=True)
             cuts = [0, *np.searchsorted(hashes, edges).tolist(), len(hashes)]
-            rows = [(b, _planes(hashes[i:j]), np.minimum(counts[i:j], 255).astype(np.uint8).tobytes()) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+            rows = [(b, _own_number(), _planes(hashes[i:j]), np.minimum(counts[i:j], 255).astype(np.uint8).tobytes()) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
             if rows:
-                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["bucket", "hashes", "counts"])
+                yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.int32(), pa.binary(), pa.binary()))], ["bucket", "task", "hashes", "counts"])
 
     def meet(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for bucket, rows in _by_bucket(frames):
@@ -114,11 +118,12 @@ def frequent_hashes(texts: DataFrame, least: int) -> DataFrame:
             order = np.argsort(hashes)
             hashes, counts = hashes[order], np.frombuffer(b"".join(rows["counts"]), np.uint8)[order].astype(np.int64)
             first = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
-            frequent = hashes[first][np.add.reduceat(counts, first) >= least]
-            yield pd.DataFrame({"bucket": [bucket], "n": [len(frequent)], "hashes": [_planes(frequent)]})
+            task = np.repeat(rows["task"].to_numpy(np.uint8), rows["counts"].map(len))[order]
+            first = first[np.add.reduceat(counts, first) >= least]
+            yield pd.DataFrame({"bucket": [bucket], "n": [len(first)], "hashes": [_planes(hashes[first])], "tasks": [task[first].tobytes()]})
 
-    dealt = texts.mapInArrow(deal, "bucket int, hashes binary, counts binary").repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
-    return dealt.mapInPandas(meet, "bucket int, n long, hashes binary")
+    dealt = texts.mapInArrow(deal, "bucket int, task int, hashes binary, counts binary").repartitionById(buckets, F.col("bucket")).sortWithinPartitions("bucket")
+    return dealt.mapInPandas(meet, "bucket int, n long, hashes binary, tasks binary")
 
 
 def _by_bucket(frames: Iterable[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame]]:
@@ -139,12 +144,15 @@ def candidates(texts: DataFrame, least: int) -> DataFrame:
     frequent = stored(frequent_hashes(texts, least))
     rounds = -(-(frequent.agg(F.sum("n")).first()[0] or 0) // HASHES)
 
-    def named(part: int) -> DataFrame:
-        rows = frequent.where(F.col("bucket") % rounds == part).select("hashes").collect()
-        wanted = texts.sparkSession.sparkContext.broadcast(np.sort(np.concatenate([_numbers(r[0]) for r in rows])))
+    def named(part: int, by_one: bool = True) -> DataFrame:
+        rows = frequent.where(F.col("bucket") % rounds == part).select("hashes", "tasks").collect()
+        every, tasks = np.concatenate([_numbers(r["hashes"]) for r in rows]), np.frombuffer(b"".join(r["tasks"] for r in rows), np.uint8)
+        order = np.argsort(every)
+        wanted = texts.sparkSession.sparkContext.broadcast((every[order], tasks[order]))
 
         def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hashes = np.append(wanted.value, np.uint64(1 << 63))
+            hashes, tasks = wanted.value
+            hashes = np.append(hashes[tasks == _own_number()] if by_one else hashes, LAST)
             told = np.zeros(len(hashes), bool)
             for stream in streams(batches):
                 key, at, width = phrase_hashes(stream)
@@ -153,7 +161,7 @@ def candidates(texts: DataFrame, least: int) -> DataFrame:
                 place = np.searchsorted(hashes, met)
                 new = (hashes[place] == met) & ~told[place]
                 told[place[new]] = True
-                new = np.append(met[new], np.uint64(1 << 63))
+                new = np.append(met[new], LAST)
                 here = np.flatnonzero(new[np.searchsorted(new, key)] == key)
                 here = here[np.unique(key[here], return_index=True)[1]]
                 at, width = at[here], width[here]
@@ -163,7 +171,8 @@ def candidates(texts: DataFrame, least: int) -> DataFrame:
 
         found = stored(texts.mapInArrow(name, "lang string, phrase binary").distinct())
         wanted.destroy()
-        return found
+        # Each hash has a name unless the texts were dealt to other tasks than in the first pass; then all tasks name what they meet.
+        return named(part, False) if by_one and found.count() < len(every) else found
 
     return reduce(DataFrame.union, [named(part) for part in range(rounds)], texts.select("lang", F.col("text").alias("phrase")).limit(0))
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -52,6 +53,13 @@ def test_phrases_match_plain_counting(spark, monkeypatch, bounds):
     assert got == expected(rows, 5, 40) and len({r[0] for r in got}) == 3
 
 
+def test_phrases_are_named_when_the_texts_move_to_other_tasks(spark, monkeypatch):
+    """As if each task had another number in the second pass."""
+    monkeypatch.setattr(c, "_own_number", lambda: hash(time.time()) % 256)
+    docs = spark.createDataFrame(texts(60), "lang string, text string").repartition(3)
+    assert sorted(map(tuple, c.collocations(docs, least=5, top=40).collect())) == expected(texts(60), 5, 40)
+
+
 def test_every_phrase_of_a_trie_is_found_and_no_other():
     rng = random.Random(3)
     phrases = sorted({b" ".join(rng.choice([b"%d" % i for i in range(900)]) for _ in range(rng.randint(1, 3))) for _ in range(4000)})
