@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gradewise.llm.common import blocks
+from gradewise.llm.tokens import forget_pieces
 from gradewise.sources.tables import read_table
 
 DIMENSIONS = 512
@@ -98,6 +99,7 @@ def _numbered(keys: np.ndarray, span: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    forget_pieces()
     for block in blocks(batches, "text", PART_BYTES):
         for start in range(0, block.num_rows, ROWS):
             yield block.slice(start, ROWS)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Callable, Iterable
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ class WordEncoder:
 
     def __init__(self, encode_new: Callable[[list[str]], Iterable[tuple[str, bytes]]]):
         self.encode_new, self.known = encode_new, {}
+        _ENCODERS.add(self)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
@@ -42,6 +44,15 @@ class WordEncoder:
         return found
 
 
+_ENCODERS: WeakSet[WordEncoder] = WeakSet()
+
+
+def forget_pieces() -> None:
+    """Free what earlier tasks of this worker remembered; a worker lives on from one stage to the next."""
+    for encoder in _ENCODERS:
+        encoder.known.clear()
+
+
 def list_array(rows: list[bytes]) -> pa.ListArray:
     """An Arrow array of integer lists from each row's 32-bit integers."""
     offsets = np.cumsum([0, *[len(x) // 4 for x in rows]]).astype(np.int32)
