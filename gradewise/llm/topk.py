@@ -22,6 +22,8 @@ from gradewise.sources.tables import read_table
 #: Vectors of a shard and queries of a block, on average.
 SHARD_ROWS, QUERY_ROWS = 4096, 512
 FIRST_DEPTH = 64
+#: The largest double that fits a long.
+LARGEST = float(2 ** 63 - 1024)
 
 
 def threshold_search(vectors: np.ndarray, ids: np.ndarray, queries: np.ndarray, own: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -61,7 +63,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
     """``(query_id, rank, vec_id, score)``: the ``k`` highest inner products of each query row with every other row.
 
     ``vectors`` has ``vec_id`` and ``embedding``; components become ``floor(scale * x)``, so scores are exact
-    integers.  Rows without id or vector, or with a null or non-finite component, take no part;
+    integers up to 2**53, above that rounded, and at most those of a long.  Rows without id or vector, or with a null or non-finite component, take no part;
     of rows that repeat an id, the one with the smallest vector counts.  Only vectors of equal length are
     compared, and a query with fewer than ``k`` partners gets them all.  Other columns are ignored.
     """
@@ -69,7 +71,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
     rows = (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull()).where(whole)
             .groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min("embedding").alias("embedding"))
             .select("vec_id", is_query.alias("asks"), F.size("embedding").alias("width"),
-                    F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).cast("int")).alias("v")))
+                    F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("v")))
     n_rows, n_asks = rows.agg(F.count("*"), F.count_if("asks")).first()
     shards, parts = -(-n_rows // SHARD_ROWS) or 1, -(-n_asks // QUERY_ROWS) or 1
     place = F.xxhash64("vec_id")
@@ -86,7 +88,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64) ->
         found = threshold_search(matrix[~asks], ids[~asks], matrix[asks], ids[asks], k)
         return pd.DataFrame({"query_id": np.repeat(ids[asks], [len(x) for x, _ in found]),
                              "vec_id": ids[~asks][np.concatenate([x for x, _ in found])],
-                             "score": np.concatenate([s for _, s in found]).astype(np.int64)})
+                             "score": np.clip(np.concatenate([s for _, s in found]), -LARGEST, LARGEST).astype(np.int64)})
 
     best = candidates.union(queries).groupBy("width", "shard", "part").applyInPandas(search, "query_id long, vec_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))

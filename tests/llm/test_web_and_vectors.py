@@ -118,6 +118,13 @@ def test_top_k_is_exact_with_ties(spark):
         assert got[q] == {k + 1: (i, scores[i]) for k, i in enumerate(best)}
 
 
+def test_very_large_components_have_scores_too(spark):
+    rows = [(0, [1e9, 1.0]), (1, [1e5, 0.5]), (2, [1e300, 0.0]), (3, [-1e300, 0.0])]
+    got = top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [2, 1, 3] and got[1].score == 64_000_000_000 * 6_400_000 + 64 * 32
+    assert got[0].score == -got[2].score == 2 ** 63 - 1024
+
+
 def test_stages_keep_clean_documents_and_the_columns(spark):
     docs = invented(250)
     copies = [(1000 + i, t) for i, t in docs[:5]]
