@@ -8,7 +8,6 @@ then take the label of the nearest decided block, and headings that of the block
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple

@@ -1,6 +1,5 @@
 """Fingerprints, quality rules, languages, tokens and packing on small invented documents."""
 
-import os
 import random
 import tracemalloc
 import zlib
@@ -8,7 +7,6 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
-from pyspark.sql import functions as F
 
 from gradewise.llm import bpe, language, packing, quality, simhash
 from gradewise.llm.tokens import tokenizer_file
