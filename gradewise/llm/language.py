@@ -22,8 +22,6 @@ from gradewise.llm.tokens import forget_pieces
 from gradewise.sources.tables import read_table
 
 DIMENSIONS = 512
-#: Texts a language's prototype is learned from, on average at most.
-TEXTS_PER_LANGUAGE = 2000
 #: Texts profiled at once, and their bytes; a letter takes some tens of bytes in working arrays.
 ROWS, PART_BYTES = 512, 2 << 20
 UNDETERMINED = "und"
@@ -105,25 +103,13 @@ def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield block.slice(start, ROWS)
 
 
-def labelled(docs: DataFrame, per_language: int) -> DataFrame:
-    """About ``per_language`` rows of each language with text, chosen by a hash of ``doc_id``, or all of a language with fewer."""
-    known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
-    chance = F.lit(1.0)
-    for lang, n in sizes.items():
-        if n > per_language:
-            chance = F.when(F.col("lang") == lang, per_language / n).otherwise(chance)
-    return known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < 1_000_000 * chance)
+def labelled(docs: DataFrame) -> DataFrame:
+    """The rows that have a language and a text."""
+    return docs.where("lang is not null and text is not null")
 
 
-def learn(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, np.ndarray]:
-    """Unit prototypes by language from ``docs(doc_id, text, lang)``.
-
-    About ``per_language`` texts of each language are read, chosen by a hash of ``doc_id``; a language with fewer
-    is learned from all of them.  Rows without text or language teach nothing.
-    """
-    sample = labelled(docs, per_language)
-
+def learn(docs: DataFrame) -> dict[str, np.ndarray]:
+    """Unit prototypes by language from all of ``docs(text, lang)``; rows without text or language teach nothing."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[str, np.ndarray] = {}
         for part in _parts(batches):
@@ -133,7 +119,7 @@ def learn(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> dict[str,
         if total:
             yield pa.record_batch({"lang": list(total), "v": [x.tolist() for x in total.values()]})
 
-    sums = sample.select("lang", "text").mapInArrow(run, "lang string, v array<double>").select("lang", F.posexplode("v"))
+    sums = labelled(docs).select("lang", "text").mapInArrow(run, "lang string, v array<double>").select("lang", F.posexplode("v"))
     found: dict[str, np.ndarray] = {}
     for r in sums.groupBy("lang", "pos").agg(F.sum("col").alias("x")).collect():
         found.setdefault(r["lang"], np.zeros(DIMENSIONS, np.float32))[r["pos"]] = r["x"]
@@ -168,15 +154,15 @@ def _size(text: Column) -> Column:
     return F.floor(F.log2(F.length(text) + 1)).alias("size")
 
 
-def in_known_language(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> DataFrame:
+def in_known_language(docs: DataFrame) -> DataFrame:
     """The rows of ``docs(doc_id, text, lang, ...)`` in one of the languages that its labelled texts teach, with all their columns.
 
     A text stays unless it scores clearly lower than all labelled texts of its language and length, or no higher than unrelated text.
     Texts without a letter go; one longer or shorter than all labelled ones is compared with unrelated text alone.
     """
-    prototypes, others = learn(docs, per_language), F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("others")
-    taught = predict(labelled(docs, per_language), prototypes, carry=("text", "lang")).where("lang = lang_pred")
-    limits = taught.groupBy("lang_pred", _size(F.col("text"))).agg((F.min("score") - MARGIN).alias("least"))
+    prototypes, others = learn(docs), F.struct(*[F.col(c) for c in docs.columns if c != "text"]).alias("others")
+    taught = predict(labelled(docs).select("doc_id", "text", "lang", _size(F.col("text"))), prototypes, carry=("lang", "size")).where("lang = lang_pred")
+    limits = taught.groupBy("lang_pred", "size").agg((F.min("score") - MARGIN).alias("least"))
     scored = predict(docs.select("doc_id", "text", others), prototypes, carry=("text", "others")).withColumn("size", _size(F.col("text")))
     kept = scored.join(F.broadcast(limits), ["lang_pred", "size"], "left").where(F.col("score") >= F.greatest(F.lit(CHANCE), F.coalesce("least", F.lit(0.0))))
     return kept.select(*["text" if c == "text" else f"others.{c}" for c in docs.columns])

@@ -80,6 +80,14 @@ def test_languages_are_told_apart(spark):
     assert language.predict(docs, language.learn(docs.limit(0))).first().lang_pred == "und"
 
 
+def test_every_labelled_text_teaches_its_language(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefghij ", k=20)) for _ in range(2500)]
+    learned = language.learn(spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)], "doc_id long, text string, lang string"))
+    total = language.profiles(texts)[0].sum(axis=0, dtype=np.float64)
+    assert np.allclose(learned["en"], total / np.linalg.norm(total), atol=1e-5)
+
+
 def test_profiles_sum_every_trigram_whatever_the_script(monkeypatch):
     rng = random.Random(6)
     make = lambda low, high, n: "".join(chr(rng.randint(low, high)) if rng.random() < 0.9 else " " for _ in range(n))
