@@ -128,7 +128,8 @@ def read_file_lines(spark: SparkSession, root: str, max_bytes: int | None = None
     # The names are taken before exploding: once per file, and exploded rows
     # never carry the file's whole line array.
     named = per_file.select("file_name", _clean_names(F.try_element_at("lines", F.lit(1)), sep).alias("names"), "lines")
-    return (named.select("file_name", "names", F.posexplode("lines").alias("pos", "line"))
+    # Without "outer", Spark splits each file once more to see if it has lines.
+    return (named.select("file_name", "names", F.posexplode_outer("lines").alias("pos", "line")).where(F.col("line").isNotNull())
             .select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "names"))
 
 
@@ -230,15 +231,25 @@ def _data_lines(lines: DataFrame, sep: str) -> DataFrame:
     return _with_names(lines, sep).withColumn("fields", F.split(_strip_one_cr(F.col("line")), _sep_regex(sep), -1))
 
 
-def _field(name: str, fields: str = "fields") -> Column:
-    pos = F.array_position(F.col("names"), F.lit(name)).cast("int")
-    return F.when(pos > 0, F.try_element_at(F.col(fields), pos))
+def _with_places(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add ``places``: where each of ``names`` stands in the line's header, 0 for none."""
+    return lines.withColumn("places", F.transform(F.array(*map(F.lit, names)), lambda name: F.array_position("names", name).cast("int")))
 
 
-def parse_number(field: Column) -> Column:
-    """A decimal number with white space around it or none; NULL for other text and for numbers beyond a double."""
-    value = F.when(field.rlike(DECIMAL_PATTERN), field.cast("double"))
-    return F.nullif(F.nullif(value, F.lit(float("inf"))), F.lit(float("-inf")))
+def _picked(values: str, place: int) -> Column:
+    """The value of the line under the name that is ``place``-th in ``places``, from 0; NULL without one."""
+    at = F.col("places")[place]
+    return F.when(at > 0, F.try_element_at(values, at))
+
+
+def parse_numbers(fields: Column) -> Column:
+    """Each field of a line as a decimal number, with white space around it or none; NULL for other text and for numbers beyond a double.
+
+    One short expression for all columns of a table: with one for each, the code that Spark generates for a
+    row outgrows what the JVM compiles, and runs many times slower.
+    """
+    values = F.transform(fields, lambda x: F.when(x.rlike(DECIMAL_PATTERN), x.cast("double")))
+    return F.transform(values, lambda x: F.when(F.abs(x) < float("inf"), x))
 
 
 def parse_integer(field: Column) -> Column:
@@ -256,10 +267,10 @@ def parse_lines(lines: DataFrame, features: Sequence[str] = FEATURES, label: str
     when the file has no label column.  Missing trailing fields are NULL,
     surplus fields are ignored and blank lines yield no row.
     """
-    data = _data_lines(lines, sep)
-    cols = [parse_number(_field(f)).alias(f) for f in features]
+    data = _with_places(_data_lines(lines, sep), [*features, *([] if label is None else [label])]).withColumn("numbers", parse_numbers(F.col("fields")))
+    cols = [_picked("numbers", i).alias(f) for i, f in enumerate(features)]
     if label is not None:
-        cols.append(parse_integer(_field(label)).alias(label))
+        cols.append(parse_integer(_picked("fields", len(features))).alias(label))
     return data.select("file_name", role_of(F.col("file_name")).alias("role"), *cols)
 
 
@@ -283,12 +294,22 @@ def column_names(spark: SparkSession, path: str, sep: str = ";") -> list[str]:
     return names
 
 
-def parse_grade(field: Column) -> Column:
-    """A whole number, also written like ``6.0``, as an integer."""
-    value = parse_number(field)
+def whole_number(value: Column) -> Column:
+    """A number like ``6.0`` as an integer; NULL for one that is not whole or beyond an integer."""
     return F.when(value == F.floor(value), value.try_cast("int"))
 
 
+def numeric_rows(lines: DataFrame, features: Sequence[str], label: str = LABEL, sep: str = ";", text: Sequence[str] = ()) -> DataFrame:
+    """Rows of the columns ``text``, ``features`` and ``label``; ``_filled_`` before a number's name tells if its field holds anything."""
+    names = [*features, label]
+    data = _with_names(lines, sep).withColumn("raw", quoted_fields(_strip_one_cr(F.col("line")), sep)).withColumn("fields", F.transform("raw", unquoted))
+    data = _with_places(data, [*names, *text]).withColumn("numbers", parse_numbers(F.col("fields")))
+    data = data.withColumn("filled", F.transform("fields", lambda x: x.rlike(r"\S")))
+    kept = [F.when(_picked("raw", i) != "", _picked("fields", i)).alias(c) for i, c in enumerate(text, len(names))]
+    return data.select(*kept, *[_picked("numbers", i).alias(f) for i, f in enumerate(features)], whole_number(_picked("numbers", len(features))).alias(label),
+                       *[_picked("filled", i).alias(f"_filled_{f}") for i, f in enumerate(names)])
+
+
 def write_numeric_table(spark: SparkSession, path: str, table_path: str, features: Sequence[str],
                         label: str = LABEL, sep: str = ";", text: Sequence[str] = ()) -> DataFrame:
     """Parse the file or flat folder at ``path`` into a Parquet table of the columns ``text``, ``features`` and ``label``.
@@ -297,12 +318,8 @@ def write_numeric_table(spark: SparkSession, path: str, table_path: str, feature
     number, and that of the label a whole one: others are counted while the table is written, in the same pass, and
     stop the job with an error naming the columns.  ``text`` columns are kept letter by letter.
     """
-    lines = _with_names(read_export_lines(spark, path, quoted=True, sep=sep), sep)
-    data = lines.withColumn("raw", quoted_fields(_strip_one_cr(F.col("line")), sep)).withColumn("fields", F.transform("raw", unquoted))
     names = [*features, label]
-    kept = [F.when(_field(c, "raw") != "", _field(c)).alias(c) for c in text]
-    parsed = data.select(*kept, *[parse_number(_field(f)).alias(f) for f in features], parse_grade(_field(label)).alias(label),
-                         *[(_trim_all(_field(f)) != "").alias(f"_filled_{f}") for f in names])
+    parsed = numeric_rows(read_export_lines(spark, path, quoted=True, sep=sep), features, label, sep, text)
     wrong = Observation()
     parsed = parsed.observe(wrong, *[F.count_if(F.col(f"_filled_{f}") & F.col(f).isNull()).alias(f) for f in names])
     parsed.select(*text, *names).write.mode("overwrite").parquet(table_path)

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import os
+import re
 
+import pytest
 
 from gradewise.functions.columns import FEATURES
 from gradewise.sources import delimited
@@ -151,3 +153,12 @@ def test_one_file_or_a_flat_folder_has_no_role(spark, scratch):
 def test_only_one_carriage_return_is_dropped(spark):
     lines = spark.createDataFrame([("f", 1, "a;b\r\r")], "file_name string, line_no int, line string")
     assert [r.clean_name for r in delimited.header_report(lines).orderBy("position").collect()] == ["a", "b\r"]
+
+
+@pytest.mark.parametrize("rows", [delimited.parse_lines, lambda lines: delimited.numeric_rows(lines, FEATURES, text=("lot",))])
+def test_code_generated_for_a_line_is_compiled(spark, scratch, capsys, rows):
+    """The JVM only interprets methods above 8000 bytes, which is many times slower."""
+    write(scratch, "lab/train/a.csv", [HEADER])
+    rows(delimited.read_file_lines(spark, scratch, quoted=True)).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= 8000
