@@ -15,7 +15,7 @@ cleaned column name:
    target column out by position with built-in array functions, into an
    explicit schema: no type is ever inferred.
 
-Everything runs as JVM expressions in codegen; no Python touches a line.
+Everything runs as JVM expressions; no Python touches a line.
 For files that all share one layout, :func:`read_delimited_table` is
 Spark's CSV reader with a declared schema.
 """
@@ -233,7 +233,7 @@ def _data_lines(lines: DataFrame, sep: str) -> DataFrame:
 
 def _with_places(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add ``places``: where each of ``names`` stands in the line's header, 0 for none."""
-    return lines.withColumn("places", F.transform(F.array(*map(F.lit, names)), lambda name: F.array_position("names", name).cast("int")))
+    return lines.withColumn("places", F.array(*[F.array_position("names", F.lit(name)).cast("int") for name in names]))
 
 
 def _picked(values: str, place: int) -> Column:
@@ -242,14 +242,18 @@ def _picked(values: str, place: int) -> Column:
     return F.when(at > 0, F.try_element_at(values, at))
 
 
-def parse_numbers(fields: Column) -> Column:
-    """Each field of a line as a decimal number, with white space around it or none; NULL for other text and for numbers beyond a double.
+def parse_cells(count: int) -> Column:
+    """The fields under the first ``count`` of ``places``, each as ``number`` and ``filled``, which tells if it holds anything.
 
-    One short expression for all columns of a table: with one for each, the code that Spark generates for a
+    ``number`` is a decimal number, with white space around it or none; it is NULL for other text and for numbers beyond a double.
+    This is one expression for all columns of a table: with one for each, the code that Spark generates for a
     row outgrows what the JVM compiles, and runs many times slower.
     """
-    values = F.transform(fields, lambda x: F.when(x.rlike(DECIMAL_PATTERN), x.cast("double")))
-    return F.transform(values, lambda x: F.when(F.abs(x) < float("inf"), x))
+    def cell(x: Column) -> Column:
+        number = F.when(x.rlike(DECIMAL_PATTERN) & (F.abs(x.cast("double")) < float("inf")), x.cast("double"))
+        return F.struct(number.alias("number"), x.rlike(r"\S").alias("filled"))
+
+    return F.transform(F.array(*[_picked("fields", i) for i in range(count)]), cell)
 
 
 def parse_integer(field: Column) -> Column:
@@ -267,8 +271,8 @@ def parse_lines(lines: DataFrame, features: Sequence[str] = FEATURES, label: str
     when the file has no label column.  Missing trailing fields are NULL,
     surplus fields are ignored and blank lines yield no row.
     """
-    data = _with_places(_data_lines(lines, sep), [*features, *([] if label is None else [label])]).withColumn("numbers", parse_numbers(F.col("fields")))
-    cols = [_picked("numbers", i).alias(f) for i, f in enumerate(features)]
+    data = _with_places(_data_lines(lines, sep), [*features, *([] if label is None else [label])]).withColumn("cells", parse_cells(len(features)))
+    cols = [F.col("cells")[i]["number"].alias(f) for i, f in enumerate(features)]
     if label is not None:
         cols.append(parse_integer(_picked("fields", len(features))).alias(label))
     return data.select("file_name", role_of(F.col("file_name")).alias("role"), *cols)
@@ -303,11 +307,10 @@ def numeric_rows(lines: DataFrame, features: Sequence[str], label: str = LABEL,
     """Rows of the columns ``text``, ``features`` and ``label``; ``_filled_`` before a number's name tells if its field holds anything."""
     names = [*features, label]
     data = _with_names(lines, sep).withColumn("raw", quoted_fields(_strip_one_cr(F.col("line")), sep)).withColumn("fields", F.transform("raw", unquoted))
-    data = _with_places(data, [*names, *text]).withColumn("numbers", parse_numbers(F.col("fields")))
-    data = data.withColumn("filled", F.transform("fields", lambda x: x.rlike(r"\S")))
+    data = _with_places(data, [*names, *text]).withColumn("cells", parse_cells(len(names)))
     kept = [F.when(_picked("raw", i) != "", _picked("fields", i)).alias(c) for i, c in enumerate(text, len(names))]
-    return data.select(*kept, *[_picked("numbers", i).alias(f) for i, f in enumerate(features)], whole_number(_picked("numbers", len(features))).alias(label),
-                       *[_picked("filled", i).alias(f"_filled_{f}") for i, f in enumerate(names)])
+    return data.select(*kept, *[F.col("cells")[i]["number"].alias(f) for i, f in enumerate(features)], whole_number(F.col("cells")[len(features)]["number"]).alias(label),
+                       *[F.col("cells")[i]["filled"].alias(f"_filled_{f}") for i, f in enumerate(names)])
 
 
 def write_numeric_table(spark: SparkSession, path: str, table_path: str, features: Sequence[str],

@@ -155,7 +155,7 @@ def test_only_one_carriage_return_is_dropped(spark):
     assert [r.clean_name for r in delimited.header_report(lines).orderBy("position").collect()] == ["a", "b\r"]
 
 
-@pytest.mark.parametrize("rows", [delimited.parse_lines, lambda lines: delimited.numeric_rows(lines, FEATURES, text=("lot",))])
+@pytest.mark.parametrize("rows", [delimited.parse_lines, lambda lines: delimited.numeric_rows(lines, FEATURES, text=("id", "lot", "note"))])
 def test_code_generated_for_a_line_is_compiled(spark, scratch, capsys, rows):
     """The JVM only interprets methods above 8000 bytes, which is many times slower."""
     write(scratch, "lab/train/a.csv", [HEADER])
