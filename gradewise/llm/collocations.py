@@ -1,9 +1,15 @@
 """Phrases whose words occur together more often than their parts would by chance.
 
-No phrase is more frequent than its hash, so the first pass counts hashes of all phrases and leaves as candidates only those whose
-hash is frequent enough.  In a second pass one of the tasks that met a candidate names it.  The candidates make double-array tries of at most ``TRIE_PHRASES``
-phrases.  One trie at a time is broadcast, and all positions of a block of text walk through it together, a word
-further at each step; counting the states they end in gives each phrase's exact frequency.
+No phrase is more frequent than its hash, so a first pass over the texts counts hashes of all phrases and leaves as candidates only those
+whose hash is frequent enough.  How they are counted exactly depends on how many they are, as with the two ways to join tables:
+
+* Up to ``TRIE_PHRASES``: in a second pass one of the tasks that met a candidate names it.  The candidates make a double-array trie, which is
+  broadcast, and all positions of a block of text walk through it together, a word further at each step; counting the states they end in
+  gives each phrase's frequency.
+* More: in a second pass every task counts the phrases that pass a filter of the frequent hashes, and the counts of each phrase are
+  summed after a shuffle.  The filter has a largest size; what it lets through in error only costs time.
+
+So the texts are read two or three times, however many phrases are frequent.
 """
 
 from __future__ import annotations
@@ -30,8 +36,11 @@ WORDS, LEAST, TOP = 3, 10, 2000
 #: Share of a phrase's occurrences, in percent, that lie inside a longer phrase if the phrase is but a part of it.
 PART_PERCENT = 50
 UNDETERMINED = "und"
-#: Hashes broadcast at once (9 bytes each), and phrases in a trie (about 40 bytes each).
+#: Hashes for which the filter grows (``FILTER_BITS`` each), and the most phrases in a trie (about 40 bytes each).
 HASHES, TRIE_PHRASES = 4_000_000, 1_000_000
+FILTER_BITS = 64
+#: Phrases that a task counts before it passes their counts on, and words whose numbers fit in a third of 64 bits.
+HELD, NUMBERED = 600_000, 1 << 20
 #: Parts in which the phrases of a language are ranked before they are ranked together.
 PARTS = 32
 #: Phrases whose counts travel in one row.
@@ -139,42 +148,118 @@ def _by_bucket(frames: Iterable[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFra
         yield int(held[0]["bucket"].iloc[0]), pd.concat(held)
 
 
-def candidates(texts: DataFrame, least: int) -> DataFrame:
-    """``(lang, phrase)``: every phrase of up to ``WORDS`` words that may occur ``least`` times, and few others."""
-    frequent = stored(frequent_hashes(texts, least))
-    rounds = -(-(frequent.agg(F.sum("n")).first()[0] or 0) // HASHES)
-
-    def named(part: int, by_one: bool = True) -> DataFrame:
-        rows = frequent.where(F.col("bucket") % rounds == part).select("hashes", "tasks").collect()
-        every, tasks = np.concatenate([_numbers(r["hashes"]) for r in rows]), np.frombuffer(b"".join(r["tasks"] for r in rows), np.uint8)
-        order = np.argsort(every)
-        wanted = texts.sparkSession.sparkContext.broadcast((every[order], tasks[order]))
-
-        def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hashes, tasks = wanted.value
-            hashes = np.append(hashes[tasks == _own_number()] if by_one else hashes, LAST)
-            told = np.zeros(len(hashes), bool)
-            for stream in streams(batches):
-                key, at, width = phrase_hashes(stream)
-                met = np.sort(key)
-                met = met[np.diff(met, prepend=~met[:1]) > 0]
-                place = np.searchsorted(hashes, met)
-                new = (hashes[place] == met) & ~told[place]
-                told[place[new]] = True
-                new = np.append(met[new], LAST)
-                here = np.flatnonzero(new[np.searchsorted(new, key)] == key)
-                here = here[np.unique(key[here], return_index=True)[1]]
-                at, width = at[here], width[here]
-                text_of = np.searchsorted(np.cumsum(stream.sizes), at, side="right").tolist()
-                yield pa.record_batch({"lang": pa.array([stream.langs[i] for i in text_of], pa.string()),
-                                       "phrase": pa.array([b" ".join(stream.words[i:i + n]) for i, n in zip(at.tolist(), width.tolist())], pa.binary())})
-
-        found = stored(texts.mapInArrow(name, "lang string, phrase binary").distinct())
-        wanted.destroy()
-        # Each hash has a name unless the texts were dealt to other tasks than in the first pass; then all tasks name what they meet.
-        return named(part, False) if by_one and found.count() < len(every) else found
-
-    return reduce(DataFrame.union, [named(part) for part in range(rounds)], texts.select("lang", F.col("text").alias("phrase")).limit(0))
+def candidates(texts: DataFrame, frequent: DataFrame, by_one: bool = True) -> DataFrame:
+    """``(lang, phrase)``: the phrases of the ``frequent`` hashes, which are few enough to be broadcast."""
+    rows = frequent.select("hashes", "tasks").collect()
+    every = np.concatenate([np.zeros(0, np.uint64), *[_numbers(r["hashes"]) for r in rows]])
+    order, owners = np.argsort(every), np.frombuffer(b"".join(r["tasks"] for r in rows), np.uint8)
+    wanted = texts.sparkSession.sparkContext.broadcast((every[order], owners[order]))
+
+    def name(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, tasks = wanted.value
+        hashes = np.append(hashes[tasks == _own_number()] if by_one else hashes, LAST)
+        told = np.zeros(len(hashes), bool)
+        for stream in streams(batches):
+            key, at, width = phrase_hashes(stream)
+            met = np.sort(key)
+            met = met[np.diff(met, prepend=~met[:1]) > 0]
+            place = np.searchsorted(hashes, met)
+            new = (hashes[place] == met) & ~told[place]
+            told[place[new]] = True
+            new = np.append(met[new], LAST)
+            here = np.flatnonzero(new[np.searchsorted(new, key)] == key)
+            here = here[np.unique(key[here], return_index=True)[1]]
+            at, width = at[here], width[here]
+            text_of = np.searchsorted(np.cumsum(stream.sizes), at, side="right").tolist()
+            yield pa.record_batch({"lang": pa.array([stream.langs[i] for i in text_of], pa.string()),
+                                   "phrase": pa.array([b" ".join(stream.words[i:i + n]) for i, n in zip(at.tolist(), width.tolist())], pa.binary())})
+
+    found = stored(texts.mapInArrow(name, "lang string, phrase binary").distinct())
+    wanted.destroy()
+    # Each hash has a name unless the texts were dealt to other tasks than in the first pass; then all tasks name what they meet.
+    return candidates(texts, frequent, False) if by_one and found.count() < len(every) else found
+
+
+def hash_filter(frequent: DataFrame, n: int) -> np.ndarray:
+    """A bit for each range of hashes, set if one of the ``n`` frequent hashes lies there, in bytes; their number is a power of two."""
+    bits = max(3, (FILTER_BITS * min(n, HASHES)).bit_length())
+
+    def part(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for hashes in map(_numbers, frame["hashes"]):
+                if len(hashes):
+                    place = (hashes >> np.uint64(64 - bits)).astype(np.int64)
+                    start = int(place[0]) >> 3
+                    here = np.zeros((int(place[-1]) >> 3) - start + 1 << 3, bool)
+                    here[place - 8 * start] = True
+                    yield pd.DataFrame({"start": [start], "bits": [np.packbits(here, bitorder="little").tobytes()]})
+
+    out = np.zeros(1 << bits - 3, np.uint8)
+    for start, data in frequent.select("hashes").mapInPandas(part, "start long, bits binary").toLocalIterator():
+        out[start:start + len(data)] |= np.frombuffer(data, np.uint8)
+    return out
+
+
+def passing(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Places of the ``hashes`` that the filter ``wanted`` lets through."""
+    place = hashes >> np.uint64(64 - 3 - (len(wanted).bit_length() - 1))
+    return np.flatnonzero(wanted[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
+
+
+def phrase_counts(stream: Stream, wanted: np.ndarray) -> Iterator[tuple[str, list[bytes], list[int]]]:
+    """``(lang, phrases, counts)`` of the phrases in ``stream`` that pass the filter; a phrase may come more than once."""
+    ends = np.cumsum(stream.sizes).tolist()
+    spans: dict[str, list[tuple[int, int]]] = {}
+    for lang, size, end in zip(stream.langs, stream.sizes, ends):
+        spans.setdefault(lang, []).append((end - size, end))
+    for lang, places in spans.items():
+        every = [w for i, j in places for w in stream.words[i:j]]
+        for first in range(0, len(every), NUMBERED):
+            words = every[first:first + NUMBERED + WORDS - 1]
+            key, at, width = phrase_hashes(Stream(words, [len(words)], [lang]))
+            here = passing(key, wanted)
+            here = here[at[here] < NUMBERED]
+            at, width = at[here], width[here]
+            # Phrases are told apart by the numbers of their words, not by hashes.
+            numbers = {w: i for i, w in enumerate(set(words), 1)}
+            number = np.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)), np.zeros(WORDS, np.int64))
+            spelled = number[at]
+            for k in range(1, WORDS):
+                spelled |= np.where(width > k, number[at + k], 0) << 21 * k
+            spelled, counts = np.unique(spelled, return_counts=True)
+            names = np.array([b"", *numbers], object)
+            parts = [names[spelled >> 21 * k & (1 << 21) - 1].tolist() for k in range(WORDS)]
+            yield lang, [b" ".join(x).rstrip(b" ") for x in zip(*parts)], counts.tolist()
+
+
+def met_frequencies(texts: DataFrame, frequent: DataFrame, n: int, least: int) -> DataFrame:
+    """``(lang, phrase, f)`` of the phrases that occur ``least`` times or more, counted where all counts of a phrase meet."""
+    wanted = texts.sparkSession.sparkContext.broadcast(hash_filter(frequent, n))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, dict[bytes, int]] = {}
+
+        def told() -> Iterator[pa.RecordBatch]:
+            for lang, counts in held.items():
+                names, numbers = list(counts), list(counts.values())
+                for i in range(0, len(names), CHUNK):
+                    part = names[i:i + CHUNK]
+                    yield pa.record_batch({"lang": pa.array([lang] * len(part), pa.string()), "phrase": pa.array(part, pa.binary()), "n": pa.array(numbers[i:i + CHUNK], pa.int64())})
+            held.clear()
+
+        for stream in streams(batches):
+            for lang, phrases, counts in phrase_counts(stream, wanted.value):
+                known = held.setdefault(lang, {})
+                before = map(known.get, phrases, repeat(0))
+                known.update(zip(phrases, map(int.__add__, before, counts)))
+            if sum(map(len, held.values())) > HELD:
+                yield from told()
+        yield from told()
+
+    met = texts.mapInArrow(count, "lang string, phrase binary, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("f"))
+    found = stored(met.where(F.col("f") >= least).withColumn("phrase", F.col("phrase").cast("string")))
+    wanted.destroy()
+    return found
 
 
 class Trie(NamedTuple):
@@ -276,43 +361,38 @@ def count_phrases(stream: Stream, trie: Trie) -> np.ndarray:
 
 def frequencies(texts: DataFrame, least: int = LEAST) -> DataFrame:
     """``(lang, phrase, f)`` of every phrase of up to ``WORDS`` words in ``texts(lang, text)`` that occurs ``least`` times or more."""
-    phrases = candidates(texts, least)
-    tries = -(-phrases.count() // TRIE_PHRASES)
+    frequent = stored(frequent_hashes(texts, least))
+    n = frequent.agg(F.sum("n")).first()[0] or 0
+    return met_frequencies(texts, frequent, n, least) if n > TRIE_PHRASES else trie_frequencies(texts, frequent, least)
 
+
+def trie_frequencies(texts: DataFrame, frequent: DataFrame, least: int) -> DataFrame:
+    """``(lang, phrase, f)`` of the phrases that occur ``least`` times or more, counted by a trie in every task."""
     def build(frame: pd.DataFrame) -> pd.DataFrame:
         langs, named = frame["lang"].tolist(), frame["phrase"].tolist()
         starts, data = range(0, len(frame), CHUNK), pickle.dumps(build_trie(langs, named))
         share = -(-len(data) // len(starts))
-        return pd.DataFrame({"trie": frame["trie"].iloc[0], "chunk": [i // CHUNK for i in starts], "langs": [langs[i:i + CHUNK] for i in starts],
+        return pd.DataFrame({"chunk": [i // CHUNK for i in starts], "langs": [langs[i:i + CHUNK] for i in starts],
                              "phrases": [named[i:i + CHUNK] for i in starts], "built": [data[k * share:(k + 1) * share] for k in range(len(starts))]})
 
-    dealt = phrases.withColumn("trie", F.pmod(F.xxhash64("lang", "phrase"), F.lit(max(1, tries))).cast("int"))
-    built = stored(dealt.groupBy("trie").applyInPandas(build, "trie int, chunk int, langs array<string>, phrases array<binary>, built binary"))
-
-    def counted(number: int) -> DataFrame:
-        data = b"".join(r[0] for r in built.where(F.col("trie") == number).orderBy("chunk").select("built").collect())
-        trie = texts.sparkSession.sparkContext.broadcast(data)
-
-        def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum(count_phrases(stream, _opened(trie.value)) for stream in streams(batches))
-            starts = range(0, np.size(total) if np.ndim(total) else 0, CHUNK)
-            yield pa.record_batch({"trie": pa.array([number] * len(starts), pa.int32()), "chunk": pa.array([i // CHUNK for i in starts], pa.int32()),
-                                   "counts": pa.array([total[i:i + CHUNK].astype(np.int64).tobytes() for i in starts], pa.binary())})
+    built = stored(candidates(texts, frequent).groupBy().applyInPandas(build, "chunk int, langs array<string>, phrases array<binary>, built binary"))
+    trie = texts.sparkSession.sparkContext.broadcast(b"".join(r[0] for r in built.orderBy("chunk").select("built").collect()))
 
-        counts = texts.mapInArrow(count, "trie int, chunk int, counts binary").groupBy("trie", "chunk")
-        found = stored(counts.applyInPandas(_summed, "trie int, chunk int, counts array<long>"))
-        trie.destroy()
-        return found
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(count_phrases(stream, _opened(trie.value)) for stream in streams(batches)) if trie.value else 0
+        starts = range(0, np.size(total) if np.ndim(total) else 0, CHUNK)
+        yield pa.record_batch({"chunk": pa.array([i // CHUNK for i in starts], pa.int32()),
+                               "counts": pa.array([total[i:i + CHUNK].astype(np.int64).tobytes() for i in starts], pa.binary())})
 
-    empty = built.select("trie", "chunk", F.array().cast("array<long>").alias("counts")).limit(0)
-    counts = reduce(DataFrame.union, [counted(k) for k in range(tries)], empty)
-    rows = built.select("trie", "chunk", "langs", "phrases").join(counts, ["trie", "chunk"]).select(F.inline(F.arrays_zip("langs", "phrases", "counts")))
+    counts = stored(texts.mapInArrow(count, "chunk int, counts binary").groupBy("chunk").applyInPandas(_summed, "chunk int, counts array<long>"))
+    trie.destroy()
+    rows = built.select("chunk", "langs", "phrases").join(counts, "chunk").select(F.inline(F.arrays_zip("langs", "phrases", "counts")))
     return rows.toDF("lang", "phrase", "f").withColumn("phrase", F.col("phrase").cast("string")).where(F.col("f") >= least)
 
 
 def _summed(frame: pd.DataFrame) -> pd.DataFrame:
     total = reduce(np.add, [np.frombuffer(x, np.int64) for x in frame["counts"]])
-    return pd.DataFrame({"trie": [frame["trie"].iloc[0]], "chunk": [frame["chunk"].iloc[0]], "counts": [total]})
+    return pd.DataFrame({"chunk": [frame["chunk"].iloc[0]], "counts": [total]})
 
 
 def collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> DataFrame:

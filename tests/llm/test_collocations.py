@@ -74,3 +74,18 @@ def test_every_phrase_of_a_trie_is_found_and_no_other():
 def test_no_texts_have_no_phrases(spark):
     docs = spark.createDataFrame([(None, None), ("en", "")], "lang string, text string")
     assert c.collocations(docs).count() == c.collocations(docs.limit(0)).count() == 0
+
+
+def test_texts_are_read_as_often_however_many_phrases_are_frequent(spark, monkeypatch):
+    for name, value in (("HASHES", 20), ("TRIE_PHRASES", 20)):
+        monkeypatch.setattr(c, name, value)
+    rows, read = texts(60), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    got = c.collocations(docs.mapInArrow(counted, docs.schema), least=5, top=40).collect()
+    assert sorted(map(tuple, got)) == expected(rows, 5, 40) and read.value <= 3 * len(rows)
