@@ -9,7 +9,8 @@ Stages, all stock Spark ML so any Spark job can load a saved model:
    constant feature scales to 0.
 3. ``LogisticRegression``: multinomial, with intercepts, no regularisation
    unless a penalty is given, at most 100 L-BFGS iterations, tolerance 1e-6.  Labels are used directly
-   as class slots ``0..max(label)``, so absent grades still own a slot.
+   as class slots ``0..max(label)``, so absent grades still own a slot.  Above ``NEWTON_ROWS`` rows the
+   same optimum is found by Newton's method, in about a tenth of the passes.
 
 Scoring is ``PipelineModel.transform``: JVM expressions in one codegen
 stage, no shuffle and no Python.
@@ -23,10 +24,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import StandardScaler, StandardScalerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import DenseMatrix, Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewise.functions.columns import FEATURES, LABEL, all_valid
+from gradewise.operators.newton import fit_softmax
 
 ASSEMBLED = "features"
 SCALED = "scaled_features"
@@ -38,6 +41,9 @@ PREDICTION = "prediction"
 # overhead than in arithmetic.
 ROWS_PER_FIT_PARTITION = 50_000
 
+# Rows above which the number of passes decides how long a fit takes.
+NEWTON_ROWS = 1_000_000
+
 
 def assembler(features: Sequence[str] = FEATURES) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol=ASSEMBLED, handleInvalid="error")
@@ -99,12 +105,40 @@ def check_labels(rows: DataFrame, label: str = LABEL) -> int:
     return n
 
 
+def classifier_with(unfitted: LogisticRegression, rows: DataFrame, coefficients, intercepts) -> LogisticRegressionModel:
+    """The fitted form of ``unfitted`` with given numbers: bounds on a fit of two rows leave it no others."""
+    slots, n_features = coefficients.shape
+    exact = DenseMatrix(slots, n_features, coefficients.ravel(order="F").tolist())
+    level = Vectors.dense(intercepts.tolist())
+    two = rows.sparkSession.createDataFrame(  # each feature has a deviation of 1
+        [(Vectors.dense([0.0] * n_features), 0), (Vectors.dense([2 ** 0.5] * n_features), slots - 1)], [SCALED, unfitted.getLabelCol()])
+    return unfitted.copy({unfitted.lowerBoundsOnCoefficients: exact, unfitted.upperBoundsOnCoefficients: exact,
+                          unfitted.lowerBoundsOnIntercepts: level, unfitted.upperBoundsOnIntercepts: level}).fit(two.coalesce(1))
+
+
+def fit_in_few_passes(rows: DataFrame, n_features: int, label: str, start: PipelineModel | None = None, **classifier_params) -> LogisticRegressionModel:
+    """Fit the classifier on very many ``rows`` of an array of scaled readings and a label."""
+    unfitted = classifier(label, **classifier_params)
+    known = stage_of(start, LogisticRegressionModel) if start else None
+    found = fit_softmax(rows, n_features, unfitted.getRegParam(), unfitted.getMaxIter(),
+                        (known.coefficientMatrix.toArray(), known.interceptVector.toArray()) if known else None)
+    return classifier_with(unfitted, rows, *found)
+
+
 def fit_grade_model(train: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL,
-                    **classifier_params) -> PipelineModel:
-    """Fit the three-stage unit on rows that are already filtered for fitting."""
+                    start: PipelineModel | None = None, **classifier_params) -> PipelineModel:
+    """Fit the three-stage unit on rows that are already filtered for fitting.
+
+    ``start``, a model of similar rows, shortens the fit of very many rows and does not change its result.
+    """
     rows = train.select(*features, label)
     n_rows = check_labels(rows, label)
-    return grade_pipeline(features, label, **classifier_params).fit(spread_for_fit(rows, n_rows=n_rows))
+    if n_rows <= NEWTON_ROWS:
+        return grade_pipeline(features, label, **classifier_params).fit(spread_for_fit(rows, n_rows=n_rows))
+    scaling = fit_scaler(rows, features)
+    scaled = F.array(*[F.col(f).cast("double") * F.lit(1 / s if s else 0.0) for f, s in zip(features, scaling.std.toArray().tolist())])
+    fitted = fit_in_few_passes(rows.select(scaled.alias(SCALED), F.col(label).cast("int").alias(label)), len(features), label, start, **classifier_params)
+    return PipelineModel(stages=[assembler(features), scaling, fitted])
 
 
 def assemble_features(df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -124,7 +158,12 @@ def fit_scaler(train: DataFrame, features: Sequence[str] = FEATURES) -> Standard
 
 def fit_classifier(scaled: DataFrame, label: str = LABEL, **classifier_params) -> LogisticRegressionModel:
     """Fit only the classifier on a DataFrame that has the ``scaled_features`` vector."""
-    return classifier(label, **classifier_params).fit(spread_for_fit(scaled.select(SCALED, label)))
+    rows = scaled.select(SCALED, label)
+    n_rows = rows.count()
+    if n_rows <= NEWTON_ROWS:
+        return classifier(label, **classifier_params).fit(spread_for_fit(rows, n_rows=n_rows))
+    arrays = rows.select(vector_to_array(SCALED, "float64").alias(SCALED), F.col(label).cast("int").alias(label))
+    return fit_in_few_passes(arrays, rows.first()[SCALED].size, label, **classifier_params)
 
 
 def stage_of(model: PipelineModel, kind: type):

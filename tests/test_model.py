@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import math
+import random
 
 import numpy as np
 import pytest
@@ -127,3 +128,22 @@ def test_default_selection_takes_every_numeric_column_and_names_the_first_other(
 
 def test_small_partitions_merge_to_as_many_as_the_rows_need(spark):
     assert mdl.spread_for_fit(spark.range(0, 4_000, numPartitions=100), rows_per_partition=50).rdd.getNumPartitions() == 80
+
+
+def test_few_passes_reach_the_optimum_of_very_many_rows(spark, monkeypatch):
+    """There, each grade's probabilities sum to its rows, and so do its readings weighted by them; also for a fit that starts from another."""
+    monkeypatch.setattr(mdl, "NEWTON_ROWS", 100)
+    rng = random.Random(5)
+    rows = [(rng.gauss(g, 2.0), rng.gauss(300 - g, 1.5), 7.0, g) for g in (4, 5, 5, 7) for _ in range(300)]
+    train, names = spark.createDataFrame(rows, "a double, b double, same double, quality int").repartition(3), ["a", "b", "same"]
+    first = mdl.fit_grade_model(train, names, max_iter=12)
+    for model in (first, mdl.fit_grade_model(train, names, start=first, max_iter=3)):
+        scored = [(r[0], r[1], r[2].toArray()) for r in mdl.score(model, train).select("b", "quality", "probability").collect()]
+        for slot in range(8):
+            assert abs(sum(p[slot] - (g == slot) for _, g, p in scored)) < 0.01
+            assert abs(sum((p[slot] - (g == slot)) * (b - 295) for b, g, p in scored)) < 0.05
+    penalised = mdl.fit_grade_model(train, names, start=first, penalty=0.1)
+    monkeypatch.setattr(mdl, "NEWTON_ROWS", 10_000)
+    plain = mdl.fit_grade_model(train, names, penalty=0.1)
+    a, b = ([r[0].toArray()[5] for r in mdl.score(m, train.coalesce(1).orderBy("a")).select("probability").collect()] for m in (penalised, plain))
+    assert max(abs(x - y) for x, y in zip(a, b)) < 0.005
