@@ -241,21 +241,27 @@ def tune_regularisation(spark: SparkSession, train: DataFrame, model_path: str,
     fold = F.coalesce(F.pmod("assay_id", F.lit(n_folds)), F.lit(0))
     rows = fit_rows(train, features, label, ()).select(*features, label, fold.alias("fold"))
 
-    def predictions(penalty: float, held_out: int) -> DataFrame:
-        fitted = fit_rows(rows.where(F.col("fold") != held_out), features, label, excluded)
-        model = fit_grade_model(fitted, features, label, penalty=penalty)
+    def fitted(penalty: float, held_out: int, start: PipelineModel | None = None) -> PipelineModel:
+        return fit_grade_model(fit_rows(rows.where(F.col("fold") != held_out), features, label, excluded), features, label, start, penalty=penalty)
+
+    def predictions(model: PipelineModel, penalty: float, held_out: int) -> DataFrame:
         scored = score_usable(model, rows.where(F.col("fold") == held_out))
         return scored.select(F.lit(penalty).alias("penalty"), label, "prediction")
 
-    runs = [(float(p), k) for p in penalties for k in range(n_folds)]
+    parts, leads = [], {}
     with ThreadPool(parallelism) as pool:
-        parts = pool.map(inheritable_thread_target(spark)(lambda run: predictions(*run)), runs)
+        lead = None
+        for penalty in map(float, penalties):
+            # Fits that differ little start from one another.
+            lead = leads[penalty] = fitted(penalty, 0, lead)
+            others = pool.map(inheritable_thread_target(spark)(lambda k: fitted(penalty, k, lead)), range(1, n_folds))
+            parts += [predictions(model, penalty, k) for k, model in enumerate([lead, *others])]
     scored = parts[0]
     for part in parts[1:]:
         scored = scored.unionByName(part)
     measured = metrics_by(scored, ["penalty"], label).collect()
     chosen = min(measured, key=lambda r: (-r.f1, r.penalty)).penalty
-    save_model(fit_grade_model(fit_rows(train, features, label, excluded), features, label, penalty=chosen), model_path)
+    save_model(fit_grade_model(fit_rows(train, features, label, excluded), features, label, leads[chosen], penalty=chosen), model_path)
     return spark.createDataFrame([(r.penalty, r.n_rows, r.accuracy, r.f1, r.penalty == chosen) for r in measured],
                                  "penalty double, n_rows bigint, accuracy double, f1 double, chosen boolean")
 
