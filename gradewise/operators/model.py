@@ -10,7 +10,7 @@ Stages, all stock Spark ML so any Spark job can load a saved model:
 3. ``LogisticRegression``: multinomial, with intercepts, no regularisation
    unless a penalty is given, at most 100 L-BFGS iterations, tolerance 1e-6.  Labels are used directly
    as class slots ``0..max(label)``, so absent grades still own a slot.  Above ``NEWTON_ROWS`` rows the
-   same optimum is found by Newton's method, in about a tenth of the passes.
+   same optimum is found by Newton's method, in a few passes.
 
 Scoring is ``PipelineModel.transform``: JVM expressions in one codegen
 stage, no shuffle and no Python.
@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewise.functions.columns import FEATURES, LABEL, all_valid
-from gradewise.operators.newton import fit_softmax
+from gradewise.operators.newton import Totals, class_totals, fit_softmax
 
 ASSEMBLED = "features"
 SCALED = "scaled_features"
@@ -116,11 +116,18 @@ def classifier_with(unfitted: LogisticRegression, rows: DataFrame, coefficients,
                           unfitted.lowerBoundsOnIntercepts: level, unfitted.upperBoundsOnIntercepts: level}).fit(two.coalesce(1))
 
 
-def fit_in_few_passes(rows: DataFrame, n_features: int, label: str, start: PipelineModel | None = None, **classifier_params) -> LogisticRegressionModel:
+def scaler_with(rows: DataFrame, features: Sequence[str], totals: Totals) -> StandardScalerModel:
+    """The scaling stage fitted on ``rows``, whose ``totals`` are known: two rows with the same means and deviations leave it no others."""
+    apart = totals.deviation / 2 ** 0.5
+    two = rows.sparkSession.createDataFrame([(totals.mean - apart).tolist(), (totals.mean + apart).tolist()], list(features))
+    return fit_scaler(two.coalesce(1), features)
+
+
+def fit_in_few_passes(rows: DataFrame, totals: Totals, label: str, start: PipelineModel | None = None, **classifier_params) -> LogisticRegressionModel:
     """Fit the classifier on very many ``rows`` of an array of scaled readings and a label."""
     unfitted = classifier(label, **classifier_params)
     known = stage_of(start, LogisticRegressionModel) if start else None
-    found = fit_softmax(rows, n_features, unfitted.getRegParam(), unfitted.getMaxIter(),
+    found = fit_softmax(rows, totals, unfitted.getRegParam(), unfitted.getMaxIter(),
                         (known.coefficientMatrix.toArray(), known.interceptVector.toArray()) if known else None)
     return classifier_with(unfitted, rows, *found)
 
@@ -135,9 +142,12 @@ def fit_grade_model(train: DataFrame, features: Sequence[str] = FEATURES, label:
     n_rows = check_labels(rows, label)
     if n_rows <= NEWTON_ROWS:
         return grade_pipeline(features, label, **classifier_params).fit(spread_for_fit(rows, n_rows=n_rows))
-    scaling = fit_scaler(rows, features)
-    scaled = F.array(*[F.col(f).cast("double") * F.lit(1 / s if s else 0.0) for f, s in zip(features, scaling.std.toArray().tolist())])
-    fitted = fit_in_few_passes(rows.select(scaled.alias(SCALED), F.col(label).cast("int").alias(label)), len(features), label, start, **classifier_params)
+    totals = class_totals(rows.withColumn(label, F.col(label).cast("int")), [F.col(f) for f in features], label)
+    scaling = scaler_with(rows, features, totals)
+    factors = [1 / s if s else 0.0 for s in scaling.std.toArray().tolist()]
+    scaled = F.array(*[F.col(f).cast("double") * F.lit(s) for f, s in zip(features, factors)])
+    fitted = fit_in_few_passes(rows.select(scaled.alias(SCALED), F.col(label).cast("int").alias(label)),
+                               totals._replace(mean=totals.mean * factors), label, start, **classifier_params)
     return PipelineModel(stages=[assembler(features), scaling, fitted])
 
 
@@ -163,7 +173,8 @@ def fit_classifier(scaled: DataFrame, label: str = LABEL, **classifier_params) -
     if n_rows <= NEWTON_ROWS:
         return classifier(label, **classifier_params).fit(spread_for_fit(rows, n_rows=n_rows))
     arrays = rows.select(vector_to_array(SCALED, "float64").alias(SCALED), F.col(label).cast("int").alias(label))
-    return fit_in_few_passes(arrays, rows.first()[SCALED].size, label, **classifier_params)
+    totals = class_totals(arrays, [F.col(SCALED)[j] for j in range(rows.first()[SCALED].size)], label)
+    return fit_in_few_passes(arrays, totals, label, **classifier_params)
 
 
 def stage_of(model: PipelineModel, kind: type):

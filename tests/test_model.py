@@ -147,3 +147,17 @@ def test_few_passes_reach_the_optimum_of_very_many_rows(spark, monkeypatch):
     plain = mdl.fit_grade_model(train, names, penalty=0.1)
     a, b = ([r[0].toArray()[5] for r in mdl.score(m, train.coalesce(1).orderBy("a")).select("probability").collect()] for m in (penalised, plain))
     assert max(abs(x - y) for x, y in zip(a, b)) < 0.005
+
+
+def test_very_many_rows_are_read_a_few_times_however_many_steps_the_fit_takes(spark, monkeypatch):
+    monkeypatch.setattr(mdl, "NEWTON_ROWS", 100)
+    rng, read = random.Random(6), spark.sparkContext.accumulator(0)
+
+    def seen(row):
+        read.add(1)
+        return row
+
+    rows = [(rng.gauss(g, 1.0), rng.gauss(0, 1.0), g) for g in (4, 5, 6) for _ in range(200)]
+    train = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2).map(seen), "a double, b double, quality int")
+    mdl.fit_grade_model(train, ["a", "b"])
+    assert len(rows) <= read.value <= 4 * len(rows)
